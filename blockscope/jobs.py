@@ -11,11 +11,14 @@ values inside the chain's covered period (2019-01-01 to 2019-03-31 UTC).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockscope.catalog import ChainSource
-from blockscope.functions.time import day_bounds
-from blockscope.operators import chain, cleaning, metrics
-from blockscope.plans import maintenance
+from blockscope.functions.time import day_bounds, utc_date
+from blockscope.operators import chain, cleaning, metrics, tokens
+from blockscope.plans import lake, maintenance
+from blockscope.session import fresh_dir
+from blockscope.sources import rpc
 from blockscope.plans.tables import BLOCK_TABLE, DAY_TABLE, Warehouse
 
 #: Example parameters for the parameterised jobs.
@@ -38,7 +41,6 @@ def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def block_range_for_day(spark: SparkSession, root: str, ds: str = EXAMPLE_DAY) -> DataFrame:
-    from pyspark.sql import functions as F
     start, end = day_bounds(ds)
     rng = metrics.block_range_frame(ChainSource(spark, root).blocks, start, end)
     return rng.select(F.lit(ds).cast("date").alias("ds"), F.lit(start).cast("bigint").alias("start_ts"),
@@ -168,3 +170,83 @@ def failed_transactions_by_day(spark: SparkSession, root: str) -> DataFrame:
 def miner_fees_by_day(spark: SparkSession, root: str) -> DataFrame:
     src = ChainSource(spark, root)
     return chain.miner_fees_by_day(src.blocks, src.transactions, src.receipts)
+
+
+# -- tokens and contracts -------------------------------------------------------------------
+def extract_token_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.extract_token_transfers(ChainSource(spark, root).logs)
+
+
+def token_balances(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.token_balances(extract_token_transfers(spark, root))
+
+
+def top_token_holders(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.top_token_holders(token_balances(spark, root))
+
+
+def token_transfer_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.token_transfer_volume_by_day(extract_token_transfers(spark, root), ChainSource(spark, root).blocks)
+
+
+def extract_contracts(spark: SparkSession, root: str) -> DataFrame:
+    src = ChainSource(spark, root)
+    return tokens.extract_contracts(src.receipts, src.contract_code)
+
+
+def extract_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.extract_tokens(extract_token_transfers(spark, root), ChainSource(spark, root).token_metadata)
+
+
+def contract_creations_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.contract_creations_by_day(extract_contracts(spark, root), ChainSource(spark, root).blocks)
+
+
+# -- saved node responses -------------------------------------------------------------------
+def extract_blocks_from_rpc(spark: SparkSession, root: str) -> DataFrame:
+    """Decode block headers and write them as date-partitioned Parquet; return the files read back."""
+    decoded = rpc.with_block_date(rpc.extract_blocks(ChainSource(spark, root).rpc_responses))
+    path = fresh_dir(spark, "rpc-blocks")
+    lake.write_by_date(decoded, path)
+    cols = [c for c in decoded.columns if c != "block_date"]
+    return spark.read.parquet(path).select(*cols)
+
+
+def extract_transactions_from_rpc(spark: SparkSession, root: str) -> DataFrame:
+    """Decode nested transactions and write them under the UTC date of their block's header."""
+    src = ChainSource(spark, root)
+    txs = rpc.extract_transactions(src.rpc_responses)
+    dates = rpc.extract_blocks(src.rpc_responses).select(
+        F.col("hash").alias("block_hash"), utc_date(F.col("timestamp")).alias("block_date"))
+    path = fresh_dir(spark, "rpc-transactions")
+    lake.write_by_date(txs.join(dates, "block_hash", "left"), path)
+    return spark.read.parquet(path).select(*txs.columns)
+
+
+def extract_receipts_from_rpc(spark: SparkSession, root: str) -> DataFrame:
+    return rpc.extract_receipts(ChainSource(spark, root).rpc_responses)
+
+
+def extract_logs_from_rpc(spark: SparkSession, root: str) -> DataFrame:
+    return rpc.extract_logs(ChainSource(spark, root).rpc_responses)
+
+
+def rpc_response_errors(spark: SparkSession, root: str) -> DataFrame:
+    return rpc.response_errors(ChainSource(spark, root).rpc_responses)
+
+
+def rpc_export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    src = ChainSource(spark, root)
+    return rpc.reconcile(rpc.extract_blocks(src.rpc_responses), rpc.extract_transactions(src.rpc_responses),
+                         src.blocks, src.transactions)
+
+
+# -- lake layouts ---------------------------------------------------------------------------
+def export_transactions_by_day(spark: SparkSession, root: str) -> DataFrame:
+    src = ChainSource(spark, root)
+    return lake.export_transactions_by_day(spark, src.transactions, src.blocks, fresh_dir(spark, "export"))
+
+
+def clustered_layout_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    src = ChainSource(spark, root)
+    return lake.clustered_layout_rewrite(spark, src.transactions, src.blocks, fresh_dir(spark, "clustered"))
