@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from blockscope.catalog import ChainSource
 from blockscope.functions.time import day_bounds, utc_date
-from blockscope.operators import chain, cleaning, metrics, tokens
-from blockscope.plans import lake, maintenance
+from blockscope.operators import approx, chain, cleaning, market, metrics, tokens
+from blockscope.plans import lake, loading, maintenance
 from blockscope.session import fresh_dir
-from blockscope.sources import rpc
+from blockscope.sources import landing, quality, rpc
+from blockscope.sources import market as market_files
 from blockscope.plans.tables import BLOCK_TABLE, DAY_TABLE, Warehouse
 
 #: Example parameters for the parameterised jobs.
@@ -250,3 +251,118 @@ def export_transactions_by_day(spark: SparkSession, root: str) -> DataFrame:
 def clustered_layout_rewrite(spark: SparkSession, root: str) -> DataFrame:
     src = ChainSource(spark, root)
     return lake.clustered_layout_rewrite(spark, src.transactions, src.blocks, fresh_dir(spark, "clustered"))
+
+
+# -- landing-area loads -----------------------------------------------------------------------
+def load_transactions_csv(spark: SparkSession, root: str, max_errors: int | None = None) -> DataFrame:
+    """Load landed transaction files into ``ethereum.transactions``; rejects go to the quarantine table."""
+    return loading.load_landing(Warehouse(spark), ChainSource(spark, root).export_lines, "transactions", max_errors)
+
+
+def load_blocks_csv(spark: SparkSession, root: str, max_errors: int | None = None) -> DataFrame:
+    return loading.load_landing(Warehouse(spark), ChainSource(spark, root).export_lines, "blocks", max_errors)
+
+
+def load_logs_json(spark: SparkSession, root: str, max_errors: int | None = None) -> DataFrame:
+    return loading.load_landing(Warehouse(spark), ChainSource(spark, root).export_lines, "logs", max_errors)
+
+
+def quarantine_export_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return loading.quarantine_all(Warehouse(spark), ChainSource(spark, root).export_lines)
+
+
+def recent_load_errors(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
+    run_id = loading.new_run_id()
+    bad = loading.quarantine_all(Warehouse(spark), ChainSource(spark, root).export_lines, run_id)
+    return landing.recent_load_errors(bad, n, run_id)
+
+
+def merge_landing_transactions(spark: SparkSession, root: str) -> DataFrame:
+    src = ChainSource(spark, root)
+    return loading.merge_landing_transactions(Warehouse(spark), src.transactions, src.export_lines)
+
+
+def chain_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    src = ChainSource(spark, root)
+    return quality.constraint_violations({n: getattr(src, n) for n in ("blocks", "transactions", "receipts", "logs")})
+
+
+# -- market downloads -------------------------------------------------------------------------
+def load_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_market(Warehouse(spark), ChainSource(spark, root).market_lines, "coinmarketcap")
+
+
+def load_network_history(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_market(Warehouse(spark), ChainSource(spark, root).market_lines, "coinmetrics")
+
+
+def load_shiller_pe(spark: SparkSession, root: str) -> DataFrame:
+    return loading.load_market(Warehouse(spark), ChainSource(spark, root).market_lines, "multpl")
+
+
+def market_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return market_files.load_summary(ChainSource(spark, root).market_lines)
+
+
+def market_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    lines = ChainSource(spark, root).market_lines
+    return (market_files.series_gaps(market_files.load(lines, "coinmarketcap"), "day", "price_history")
+            .unionByName(market_files.series_gaps(market_files.load(lines, "coinmetrics"), "day", "network_history"))
+            .unionByName(market_files.series_gaps(market_files.load(lines, "multpl"), "month", "shiller_pe",
+                                                  monthly=True)))
+
+
+def _prices(spark: SparkSession, root: str) -> DataFrame:
+    return market_files.load(ChainSource(spark, root).market_lines, "coinmarketcap")
+
+
+def _network(spark: SparkSession, root: str) -> DataFrame:
+    return market_files.load(ChainSource(spark, root).market_lines, "coinmetrics")
+
+
+def _shiller(spark: SparkSession, root: str) -> DataFrame:
+    return market_files.load(ChainSource(spark, root).market_lines, "multpl")
+
+
+def daily_metrics_with_price(spark: SparkSession, root: str) -> DataFrame:
+    return market.daily_metrics_with_price(daily_metrics(spark, root), _prices(spark, root))
+
+
+def daily_metrics_with_network_history(spark: SparkSession, root: str) -> DataFrame:
+    return market.daily_metrics_with_network_history(daily_metrics(spark, root), _network(spark, root))
+
+
+def daily_metrics_with_shiller_pe(spark: SparkSession, root: str) -> DataFrame:
+    return market.daily_metrics_with_shiller_pe(daily_metrics(spark, root), _shiller(spark, root))
+
+
+def monthly_metrics_with_pe(spark: SparkSession, root: str) -> DataFrame:
+    return market.monthly_metrics_with_pe(daily_metrics(spark, root), _prices(spark, root), _shiller(spark, root))
+
+
+def price_returns_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return market.price_returns_volatility(_prices(spark, root))
+
+
+def network_value_to_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return market.network_value_to_transactions(daily_metrics(spark, root), _prices(spark, root),
+                                                _network(spark, root))
+
+
+def metcalfe_regression(spark: SparkSession, root: str) -> DataFrame:
+    return market.metcalfe_regression(daily_active_addresses(spark, root), _prices(spark, root))
+
+
+def whale_transfers(spark: SparkSession, root: str, min_wei: int = 10 ** 21) -> DataFrame:
+    src = ChainSource(spark, root)
+    return market.whale_transfers(src.transactions, src.blocks, _prices(spark, root), min_wei)
+
+
+# -- estimates and samples --------------------------------------------------------------------
+approx_daily_active_addresses = _tx_blocks(approx.approx_daily_active_addresses)
+approx_gas_price_percentiles = _tx_blocks(approx.approx_gas_price_percentiles)
+sample_transactions = _tx_blocks(approx.sample_transactions)
+
+
+def approx_top_receivers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_receivers(ChainSource(spark, root).transactions)

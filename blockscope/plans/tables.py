@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockscope.schemas import BLOCK_METRICS, DAILY_METRICS, NETWORK_HISTORY, PRICE_HISTORY, SHILLER_PE
+from blockscope.schemas import (BLOCK_METRICS, BLOCKS, DAILY_METRICS, LOAD_ERRORS, LOGS, NETWORK_HISTORY,
+                                PRICE_HISTORY, SHILLER_PE, TRANSACTIONS)
 from blockscope.session import fresh_dir, shared_dir
 
 #: Namespaces of the published tables.
@@ -64,6 +65,12 @@ NETWORK_TABLE = TableSpec("coinmetrics.ethereum_usd_price_history", NETWORK_HIST
                           sort_by=("day",))
 SHILLER_TABLE = TableSpec("multpl.shiller_pe", SHILLER_PE, ("month",), sort_by=("month",))
 
+#: Loaded chain tables and the quarantine of rejected input lines.
+TRANSACTIONS_TABLE = TableSpec("ethereum.transactions", TRANSACTIONS, ("hash",), sort_by=("block_number",))
+BLOCKS_TABLE = TableSpec("ethereum.blocks", BLOCKS, ("hash",), sort_by=("timestamp",))
+LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"), sort_by=("block_number",))
+LOAD_ERRORS_TABLE = TableSpec("ethereum.load_errors", LOAD_ERRORS, ())
+
 
 class Warehouse:
     """Published tables below one shared folder, exposed as catalog views.
@@ -172,3 +179,11 @@ class Warehouse:
          .insertInto(backing, overwrite=True))
         self.spark.catalog.refreshTable(backing)
         return n
+
+    def append(self, spec: TableSpec, df: DataFrame) -> None:
+        """Add rows to the table (creating it when absent)."""
+        self.ensure(spec)
+        backing = self.backing(spec)
+        cols = self.spark.table(backing).columns
+        self._with_partition(spec, df).select(*cols).write.insertInto(backing)
+        self.spark.catalog.refreshTable(backing)
