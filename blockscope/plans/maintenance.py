@@ -85,31 +85,38 @@ def touched_days(blocks: DataFrame, new_blocks: DataFrame, new_transactions: Dat
     return by_header.unionByName(by_tx).distinct()
 
 
-def repair(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, cutoff) -> list[_dt.datetime]:
-    """Absorb rows that arrived at or after ``cutoff`` by recomputing exactly the days they touch.
+def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_transactions: DataFrame,
+                new_blocks: DataFrame) -> list:
+    """Recompute exactly the days that new rows touch, from all stored rows.
 
     Block rows are recomputed for every block of a touched day and every block
-    that received a late transaction; then each touched day is recomputed from
-    its headers and the updated block table. Returns the touched days.
+    that received a new transaction; then each touched day is recomputed from
+    its headers and the updated block table. Only the touched days' headers
+    and the affected block-number range of transactions are read. Returns the
+    touched days (as UTC midnights).
     """
     wh.create_tables(BLOCK_TABLE, DAY_TABLE)
-    days = sorted(r["day"] for r in touched_days(
-        blocks, arrived_since(blocks, cutoff), arrived_since(transactions, cutoff)).collect())
-    if not days:
-        return []
-    day_keys = [d.date() if isinstance(d, _dt.datetime) else d for d in days]
-    spans = [day_bounds(d.isoformat()) for d in day_keys]
+    days = sorted(r["day"] for r in touched_days(blocks, new_blocks, new_transactions).collect())
+    new_numbers = new_transactions.select(F.col("block_number").alias("number")).where(F.col("number").isNotNull())
     in_days = F.lit(False)
-    for start, end in spans:
+    for d in days:
+        start, end = day_bounds(d.date().isoformat())
         in_days = in_days | F.col("timestamp").between(F.lit(start), F.lit(end))
     day_blocks = blocks.where(in_days)
-    numbers = (day_blocks.select("number")
-               .unionByName(arrived_since(transactions, cutoff).select(F.col("block_number").alias("number")))
-               .distinct().checkpoint(eager=True))
+    numbers = day_blocks.select("number").unionByName(new_numbers).distinct().checkpoint(eager=True)
     bounds = numbers.agg(F.min("number").alias("lo"), F.max("number").alias("hi")).first()
-    tx = transactions.where(F.col("block_number").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-    tx = tx.join(numbers.withColumnRenamed("number", "block_number"), "block_number", "left_semi")
+    if bounds["lo"] is None:
+        return days
+    in_range = F.col("block_number").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    tx = transactions.where(in_range).join(numbers.withColumnRenamed("number", "block_number"), "block_number",
+                                           "left_semi")
     wh.upsert(BLOCK_TABLE, block_metrics(tx))
-    stored = wh.read(BLOCK_TABLE).where(F.col("block_number").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-    wh.upsert(DAY_TABLE, daily_metrics(day_blocks, stored))
+    if days:
+        stored = wh.read(BLOCK_TABLE).where(in_range)
+        wh.upsert(DAY_TABLE, daily_metrics(day_blocks, stored))
     return days
+
+
+def repair(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, cutoff) -> list:
+    """Absorb rows that arrived at or after ``cutoff`` by recomputing exactly the days they touch."""
+    return repair_rows(wh, transactions, blocks, arrived_since(transactions, cutoff), arrived_since(blocks, cutoff))

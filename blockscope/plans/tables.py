@@ -66,8 +66,12 @@ NETWORK_TABLE = TableSpec("coinmetrics.ethereum_usd_price_history", NETWORK_HIST
 SHILLER_TABLE = TableSpec("multpl.shiller_pe", SHILLER_PE, ("month",), sort_by=("month",))
 
 #: Loaded chain tables and the quarantine of rejected input lines.
-TRANSACTIONS_TABLE = TableSpec("ethereum.transactions", TRANSACTIONS, ("hash",), sort_by=("block_number",))
-BLOCKS_TABLE = TableSpec("ethereum.blocks", BLOCKS, ("hash",), sort_by=("timestamp",))
+TRANSACTIONS_TABLE = TableSpec(
+    "ethereum.transactions", TRANSACTIONS, ("hash",), "block_bucket",
+    lambda wh: F.floor(F.col("block_number") / F.lit(wh.block_bucket)).cast("bigint"), ("block_number",))
+BLOCKS_TABLE = TableSpec(
+    "ethereum.blocks", BLOCKS, ("hash",), "block_bucket",
+    lambda wh: F.floor(F.col("number") / F.lit(wh.block_bucket)).cast("bigint"), ("number",))
 LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"), sort_by=("block_number",))
 LOAD_ERRORS_TABLE = TableSpec("ethereum.load_errors", LOAD_ERRORS, ())
 
@@ -84,6 +88,7 @@ class Warehouse:
         self.spark = spark
         self.root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
         self.block_bucket = block_bucket
+        self._current: dict[str, str] = {}
         shared_dir(spark)
 
     # -- catalog -----------------------------------------------------------------
@@ -95,7 +100,13 @@ class Warehouse:
         return self.spark.catalog.tableExists(spec.name)
 
     def backing(self, spec: TableSpec) -> str:
-        """Name of the backing table the view currently points at."""
+        """Name of the backing table the view currently points at.
+
+        Tracked by this warehouse; for views published by another session the
+        view's table property is read instead.
+        """
+        if spec.name in self._current:
+            return self._current[spec.name]
         props = self.spark.sql(f"SHOW TBLPROPERTIES {spec.name} ('blockscope.backing')").collect()
         return props[0]["value"]
 
@@ -152,18 +163,27 @@ class Warehouse:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {spec.name} TBLPROPERTIES ('blockscope.backing' = '{backing}') "
             f"AS SELECT {cols} FROM {backing}")
+        self._current[spec.name] = backing
         return self.snapshot(spec)
 
-    def upsert(self, spec: TableSpec, df: DataFrame) -> int:
+    def upsert(self, spec: TableSpec, df: DataFrame, prefer: Column | None = None) -> int:
         """Replace stored rows whose key is in ``df`` and add the others; returns rows staged.
 
-        Keys absent from ``df`` keep their stored rows, and an empty ``df``
-        changes nothing. The staged rows are checkpointed once, so the write
-        does not recompute them and does not read the partitions it replaces.
+        With ``prefer``, a key keeps whichever of its stored and new rows has
+        the largest ``prefer`` value (for raw rows: the latest delivery), so a
+        replayed or late batch never overwrites newer data. Keys absent from
+        ``df`` keep their stored rows, and an empty ``df`` changes nothing. The
+        staged rows are checkpointed once, so the write does not recompute them
+        and does not read the partitions it replaces.
         """
+        from blockscope.operators.cleaning import pick_per_key
+
         self.ensure(spec)
         backing = self.backing(spec)
-        staged = self._with_partition(spec, df).checkpoint(eager=True)
+        staged = self._with_partition(spec, df)
+        if prefer is not None:
+            staged = pick_per_key(staged, list(spec.key), prefer, latest=True)
+        staged = staged.checkpoint(eager=True)
         n = staged.count()
         if n == 0:
             return 0
@@ -172,8 +192,13 @@ class Warehouse:
         if spec.partition:
             touched = [r[0] for r in staged.select(spec.partition).distinct().collect()]
             stored = table.where(F.col(spec.partition).isin(touched))
-        kept = stored.join(staged.select(*spec.key), list(spec.key), "left_anti")
-        merged = kept.unionByName(staged.select(*table.columns))
+        keys = staged.select(*spec.key)
+        kept = stored.join(keys, list(spec.key), "left_anti")
+        fresh = staged.select(*table.columns)
+        if prefer is not None:
+            matched = stored.join(keys, list(spec.key), "left_semi")
+            fresh = pick_per_key(matched.unionByName(fresh), list(spec.key), prefer, latest=True)
+        merged = kept.unionByName(fresh.select(*table.columns))
         merged = self._laid_out(spec, merged).checkpoint(eager=True)
         (merged.select(*table.columns).write.option("partitionOverwriteMode", "dynamic")
          .insertInto(backing, overwrite=True))

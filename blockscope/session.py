@@ -43,9 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     the setting is absent and the session runs in local mode, a private folder
     is created and registered; on a cluster the setting is required.
     """
-    configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
