@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blockscope.catalog import ChainSource
 from blockscope.functions.time import day_bounds, utc_date
 from blockscope.operators import approx, chain, cleaning, market, metrics, tokens
-from blockscope.plans import lake, loading, maintenance
+from blockscope.plans import lake, loading, maintenance, sql
 from blockscope.session import fresh_dir
 from blockscope.sources import landing, quality, rpc
 from blockscope.sources import market as market_files
@@ -366,3 +366,19 @@ sample_transactions = _tx_blocks(approx.sample_transactions)
 
 def approx_top_receivers(spark: SparkSession, root: str) -> DataFrame:
     return approx.top_receivers(ChainSource(spark, root).transactions)
+
+
+# -- ad hoc SQL -------------------------------------------------------------------------------
+def analyst_sql(spark: SparkSession, root: str, text: str = sql.DAILY_VALUE_USD_SQL,
+                first_day: str = EXAMPLE_FIRST_DAY, **params) -> DataFrame:
+    """Publish the aggregate and market tables, expose the raw tables, then run ``text`` with parameters."""
+    import datetime as _dt
+
+    src = ChainSource(spark, root)
+    wh = Warehouse(spark)
+    maintenance.refresh(wh, src.transactions, src.blocks)
+    for source in ("coinmarketcap", "coinmetrics", "multpl"):
+        loading.load_market(wh, src.market_lines, source)
+    sql.expose_raw_tables(spark, root, wh.root)
+    day = _dt.datetime.fromisoformat(first_day)
+    return sql.run_sql(spark, text, first_day=day, **params)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from blockscope.functions.time import epoch_to_timestamp, utc_day
 from blockscope.functions.units import exact_mean, wei_to_eth
-from blockscope.operators.cleaning import (canonical_blocks, first_deliveries, header_times,
+from blockscope.operators.cleaning import (CANONICAL_BLOCKS_SQL, canonical_blocks, first_deliveries, header_times,
                                            latest_headers, with_header_day)
 from blockscope.schemas import WEI
+from blockscope.sql_snippets import FIRST_DELIVERIES, HEADER_TIMES, LATEST_HEADERS, day_of, eth_of, ts_of
 
 SESSION_GAP_SECONDS = 1800
 RUN_HOUR_UTC = 2
@@ -329,3 +330,185 @@ def miner_fees_by_day(blocks: DataFrame, transactions: DataFrame, receipts: Data
         F.count(F.lit(1)).alias("tx_count"), F.sum("fee_wei").alias("fees_wei"))
     return agg.select("day", "miner", F.col("tx_count").cast("bigint"), F.col("fees_wei").cast(WEI),
                       wei_to_eth(F.col("fees_wei")).alias("fees_eth"))
+
+
+# Reference SQL (DuckDB) over the raw views.
+
+_TX_DAY = f"""(SELECT x.*, {day_of('h.t')} AS day, h.t AS block_time
+    FROM transactions x JOIN {HEADER_TIMES} h ON h.number = x.block_number)"""
+_FIRST_DAY = f"""(SELECT x.*, {day_of('h.t')} AS day, h.t AS block_time
+    FROM {FIRST_DELIVERIES} x JOIN {HEADER_TIMES} h ON h.number = x.block_number)"""
+
+DAILY_ACTIVE_ADDRESSES_SQL = f"""
+WITH tx AS {_TX_DAY},
+a AS (SELECT day, from_address AS addr FROM tx WHERE from_address IS NOT NULL
+      UNION SELECT day, to_address FROM tx WHERE to_address IS NOT NULL),
+s AS (SELECT day, COUNT(DISTINCT from_address) AS senders, COUNT(DISTINCT to_address) AS receivers FROM tx GROUP BY day)
+SELECT s.day, s.senders::BIGINT AS senders, s.receivers::BIGINT AS receivers, n.active::BIGINT AS active
+FROM s JOIN (SELECT day, COUNT(*) AS active FROM a GROUP BY day) n USING (day)
+"""
+
+ADDRESS_FIRST_SEEN_SQL = f"""
+WITH roles AS (
+    SELECT from_address AS address, block_number, 1 AS s, 0 AS r, CASE WHEN nonce = 0 THEN 1 ELSE 0 END AS z
+    FROM transactions WHERE from_address IS NOT NULL
+    UNION ALL
+    SELECT to_address, block_number, 0, 1, 0 FROM transactions WHERE to_address IS NOT NULL),
+first AS (SELECT address, MIN(block_number) AS fb, MAX(z) AS z FROM roles GROUP BY address),
+role_at AS (SELECT f.address, MAX(r.s) AS s, MAX(r.r) AS r FROM first f
+            JOIN roles r ON r.address = f.address AND r.block_number = f.fb GROUP BY f.address)
+SELECT f.address, f.fb AS first_block,
+       CASE WHEN ra.s = 1 AND ra.r = 1 THEN 'both' WHEN ra.s = 1 THEN 'sender' ELSE 'receiver' END AS role,
+       {ts_of('h.t')} AS first_time, f.z = 1 AS sent_nonce_zero
+FROM first f JOIN role_at ra USING (address) LEFT JOIN {HEADER_TIMES} h ON h.number = f.fb
+"""
+
+DAILY_FIRST_SEEN_ADDRESSES_SQL = f"""
+WITH afs AS ({ADDRESS_FIRST_SEEN_SQL}),
+seen AS (SELECT CAST(CAST(first_time AS DATE) AS TIMESTAMP) AS day, COUNT(*) AS first_seen,
+                COUNT(*) FILTER (WHERE role = 'receiver') AS fsr
+         FROM afs WHERE first_time IS NOT NULL GROUP BY 1),
+zero AS (SELECT day, COUNT(DISTINCT from_address) AS n FROM {_TX_DAY} WHERE nonce = 0 GROUP BY day)
+SELECT COALESCE(s.day, z.day) AS day, COALESCE(s.first_seen, 0)::BIGINT AS first_seen,
+       COALESCE(s.fsr, 0)::BIGINT AS first_seen_receivers_only, COALESCE(z.n, 0)::BIGINT AS nonce_zero_senders
+FROM seen s FULL JOIN zero z ON s.day = z.day
+"""
+
+TOP_RECEIVERS_BY_DAY_SQL = f"""
+WITH tx AS (SELECT day, hash, lower(to_address) AS a FROM {_TX_DAY} WHERE to_address IS NOT NULL),
+counts AS (SELECT day, a, COUNT(DISTINCT hash) AS c FROM tx GROUP BY day, a),
+tot AS (SELECT day, COUNT(DISTINCT hash) AS n FROM tx GROUP BY day),
+vals AS (SELECT day, lower(to_address) AS a, SUM(value) AS v FROM {_FIRST_DAY}
+         WHERE to_address IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY c DESC, a ASC) AS rk FROM counts)
+SELECT r.day, r.rk::INTEGER AS rank, r.a AS to_address, r.c::BIGINT AS tx_count,
+       COALESCE(v.v, 0)::DECIMAL(38,0) AS value_wei, r.c / t.n::DOUBLE AS share
+FROM ranked r JOIN tot t USING (day) LEFT JOIN vals v USING (day, a)
+WHERE r.rk <= 10
+"""
+
+ADDRESS_DAILY_FLOWS_SQL = f"""
+WITH f AS (SELECT day, lower(from_address) AS fa, lower(to_address) AS ta, value FROM {_FIRST_DAY}),
+legs AS (SELECT fa AS address, day, 1 AS st, 0 AS rt, value AS ws, 0::DECIMAL(38,0) AS wr FROM f WHERE fa IS NOT NULL
+         UNION ALL SELECT ta, day, 0, 1, 0::DECIMAL(38,0), value FROM f WHERE ta IS NOT NULL)
+SELECT address, day, SUM(st)::BIGINT AS sent_tx, SUM(rt)::BIGINT AS received_tx,
+       SUM(ws)::DECIMAL(38,0) AS wei_sent, SUM(wr)::DECIMAL(38,0) AS wei_received,
+       (SUM(wr) - SUM(ws))::DECIMAL(38,0) AS net_wei
+FROM legs GROUP BY address, day
+"""
+
+SENDER_ACTIVITY_SESSIONS_SQL = f"""
+WITH t AS (SELECT hash, from_address, to_address, block_time AS t FROM {_FIRST_DAY} WHERE from_address IS NOT NULL),
+g AS (SELECT *, t - LAG(t) OVER (PARTITION BY from_address ORDER BY t, hash) AS gap FROM t),
+s AS (SELECT *, SUM(CASE WHEN gap IS NULL OR gap > 1800 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY from_address ORDER BY t, hash ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT from_address, {ts_of('MIN(t)')} AS session_start, {ts_of('MAX(t)')} AS session_end,
+       COUNT(*)::BIGINT AS tx_count, COUNT(DISTINCT to_address)::BIGINT AS distinct_receivers
+FROM s GROUP BY from_address, sid
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH first AS (SELECT hash, MIN(ingested_at) AS fi, arg_min(block_number, ingested_at) AS bn
+               FROM transactions GROUP BY hash),
+d AS (SELECT {day_of('h.t')} AS day, fi FROM first JOIN {HEADER_TIMES} h ON h.number = first.bn)
+SELECT day, COUNT(*)::BIGINT AS tx_total,
+       COUNT(*) FILTER (WHERE fi > day + INTERVAL 26 HOUR)::BIGINT AS tx_late,
+       COUNT(*) FILTER (WHERE fi > day + INTERVAL 26 HOUR) / COUNT(*)::DOUBLE AS late_share,
+       MAX(fi) AS last_arrival
+FROM d GROUP BY day
+"""
+
+DECODE_CALL_METHODS_SQL = f"""
+WITH c AS (SELECT lower(to_address) AS to_address,
+                  CASE WHEN length(input) >= 10 THEN lower(substr(input, 3, 8)) ELSE 'none' END AS selector,
+                  lower(from_address) AS sender
+           FROM {FIRST_DELIVERIES} WHERE to_address IS NOT NULL)
+SELECT to_address, selector, COUNT(*)::BIGINT AS tx_count, COUNT(DISTINCT sender)::BIGINT AS senders
+FROM c GROUP BY to_address, selector
+"""
+
+DAILY_DIFFICULTY_MEDIAN_SQL = f"""
+WITH p AS (SELECT * FROM (
+    SELECT difficulty AS d, {day_of('timestamp')} AS day,
+           row_number() OVER (PARTITION BY number, hash ORDER BY ingested_at DESC NULLS LAST) AS rn
+    FROM blocks) WHERE rn = 1),
+r AS (SELECT day, d, row_number() OVER (PARTITION BY day ORDER BY d) AS i, COUNT(d) OVER (PARTITION BY day) AS n
+      FROM p WHERE d IS NOT NULL),
+med AS (SELECT day, d AS median FROM r WHERE i = (n + 1) // 2)
+SELECT p.day, COUNT(*)::BIGINT AS headers, ANY_VALUE(med.median)::DECIMAL(38,0) AS median_difficulty_true,
+       (SUM(p.d)::HUGEINT // COUNT(p.d))::DECIMAL(38,0) AS mean_difficulty
+FROM p LEFT JOIN med USING (day) GROUP BY p.day
+"""
+
+MINER_SHARE_BY_DAY_SQL = f"""
+WITH h AS (SELECT miner, gas_used, {day_of('timestamp')} AS day FROM {LATEST_HEADERS})
+SELECT day, miner, COUNT(*)::BIGINT AS blocks,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY day)::DOUBLE AS share, SUM(gas_used)::BIGINT AS gas_used
+FROM h GROUP BY day, miner
+"""
+
+BLOCK_INTERVAL_STATS_SQL = f"""
+WITH c AS ({CANONICAL_BLOCKS_SQL}),
+l AS (SELECT number, timestamp, LAG(number) OVER (ORDER BY number) AS pn,
+             LAG(timestamp) OVER (ORDER BY number) AS pt FROM c)
+SELECT {day_of('timestamp')} AS day, COUNT(*)::BIGINT AS headers,
+       SUM(timestamp - pt) / SUM(number - pn)::DOUBLE AS mean_block_seconds, MAX(timestamp - pt)::BIGINT AS max_seconds,
+       COUNT(*) FILTER (WHERE number - pn > 1)::BIGINT AS number_gaps,
+       COUNT(*) FILTER (WHERE timestamp - pt <= 0)::BIGINT AS out_of_order
+FROM l WHERE pn IS NOT NULL GROUP BY 1
+"""
+
+LOAD_COMPLETENESS_BY_BLOCK_SQL = f"""
+WITH h AS (SELECT number, COUNT(*) AS header_rows, MAX(transaction_count) AS header_count, MIN(timestamp) AS t
+           FROM blocks GROUP BY number),
+l AS (SELECT block_number, COUNT(DISTINCT hash) AS loaded FROM transactions GROUP BY block_number),
+j AS (SELECT COALESCE(h.number, l.block_number) AS block_number,
+             CASE WHEN h.t IS NOT NULL THEN {day_of('h.t')} END AS day,
+             COALESCE(h.header_rows, 0)::BIGINT AS header_rows, h.header_count::BIGINT AS header_count,
+             COALESCE(l.loaded, 0)::BIGINT AS loaded_count
+      FROM h FULL JOIN l ON h.number = l.block_number),
+s AS (SELECT *, CASE WHEN header_count IS NULL THEN 'missing_header' WHEN loaded_count < header_count THEN 'partial'
+                     WHEN loaded_count > header_count THEN 'excess' WHEN header_rows > 1 THEN 'repeated_header' END AS status
+      FROM j)
+SELECT * FROM s WHERE status IS NOT NULL
+"""
+
+_RECEIPT_PER_HASH = """(SELECT transaction_hash AS hash, gas_used AS g, status AS st, block_number AS rb FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_hash ORDER BY gas_used, status, block_number) AS rn
+    FROM receipts) WHERE rn = 1)"""
+
+_FEES = f"""(SELECT f.hash, f.block_number, f.value, r.st, (r.g::HUGEINT * f.gas_price::HUGEINT)::DECIMAL(38,0) AS fee
+    FROM {FIRST_DELIVERIES} f JOIN {_RECEIPT_PER_HASH} r USING (hash))"""
+
+GAS_FEES_BY_DAY_SQL = f"""
+SELECT {day_of('h.t')} AS day, COUNT(*)::BIGINT AS tx_with_receipt, SUM(fee)::DECIMAL(38,0) AS fees_wei,
+       {eth_of('SUM(fee)')} AS fees_eth, COALESCE(SUM(fee) FILTER (WHERE st = 0), 0)::DECIMAL(38,0) AS failed_fees_wei
+FROM {_FEES} x JOIN {HEADER_TIMES} h ON h.number = x.block_number GROUP BY 1
+"""
+
+FAILED_TRANSACTIONS_BY_DAY_SQL = f"""
+WITH r AS (SELECT r.*, f.value FROM {_RECEIPT_PER_HASH} r LEFT JOIN {FIRST_DELIVERIES} f USING (hash))
+SELECT {day_of('h.t')} AS day, COUNT(*)::BIGINT AS receipts, COUNT(*) FILTER (WHERE st = 0)::BIGINT AS failed,
+       COUNT(*) FILTER (WHERE st IS NULL)::BIGINT AS unknown_status,
+       COUNT(*) FILTER (WHERE st = 0) / COUNT(*)::DOUBLE AS failed_share,
+       COALESCE(SUM(g) FILTER (WHERE st = 0), 0)::BIGINT AS failed_gas,
+       COALESCE(SUM(value) FILTER (WHERE st = 0), 0)::DECIMAL(38,0) AS failed_value_wei
+FROM r JOIN {HEADER_TIMES} h ON h.number = r.rb GROUP BY 1
+"""
+
+MINER_FEES_BY_DAY_SQL = f"""
+WITH c AS ({CANONICAL_BLOCKS_SQL})
+SELECT {day_of('c.timestamp')} AS day, c.miner, COUNT(*)::BIGINT AS tx_count, SUM(fee)::DECIMAL(38,0) AS fees_wei,
+       {eth_of('SUM(fee)')} AS fees_eth
+FROM {_FEES} x JOIN c ON c.number = x.block_number GROUP BY 1, 2
+"""
+
+
+def rolling_7d_metrics_sql(daily_sql: str) -> str:
+    return f"""
+WITH d AS ({daily_sql})
+SELECT day, COUNT(*) OVER w::BIGINT AS days_present, SUM(transactions_cnt) OVER w::BIGINT AS transactions_7d,
+       SUM(value_transferred_wei) OVER w::DECIMAL(38,0) AS value_transferred_wei_7d,
+       SUM(gas_used) OVER w::BIGINT AS gas_used_7d, (SUM(transactions_cnt) OVER w) / 7.0 AS avg_transactions_7d
+FROM d WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""

@@ -105,3 +105,25 @@ FROM (SELECT *, COUNT(*) OVER (PARTITION BY hash)::BIGINT AS copies,
       FROM transactions)
 WHERE rn = 1
 """
+
+CANONICAL_BLOCKS_SQL = """
+WITH b AS (SELECT *, coalesce(ingested_at, TIMESTAMP '0001-01-01') AS o FROM blocks),
+latest AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY number, hash ORDER BY o DESC) AS rn FROM b) WHERE rn = 1),
+counts AS (SELECT number, hash, COUNT(*) AS c FROM b GROUP BY number, hash),
+child AS (SELECT DISTINCT number - 1 AS number, parent_hash AS hash FROM blocks),
+carried AS (SELECT DISTINCT block_number AS number, block_hash AS hash FROM transactions),
+scored AS (
+    SELECT l.*, k.c, CASE WHEN ch.hash IS NULL THEN 0 ELSE 1 END AS pc, CASE WHEN ca.hash IS NULL THEN 0 ELSE 1 END AS tc
+    FROM latest l JOIN counts k USING (number, hash)
+    LEFT JOIN child ch ON ch.number = l.number AND ch.hash = l.hash
+    LEFT JOIN carried ca ON ca.number = l.number AND ca.hash = l.hash),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY number ORDER BY pc DESC, tc DESC,
+                                 CASE WHEN pc + tc = 0 THEN o END DESC NULLS LAST, hash ASC) AS r,
+           SUM(c) OVER (PARTITION BY number) AS header_rows, COUNT(*) OVER (PARTITION BY number) - 1 AS rival_hashes
+    FROM scored)
+SELECT number, hash, parent_hash, miner, difficulty, total_difficulty, size, gas_used, timestamp, transaction_count,
+       ingested_at, header_rows::BIGINT AS header_rows, rival_hashes::BIGINT AS rival_hashes
+FROM ranked WHERE r = 1
+"""

@@ -146,3 +146,62 @@ def contract_creations_by_day(contracts: DataFrame, blocks: DataFrame) -> DataFr
         F.count(F.when(F.col("bytecode").isNull(), 1)).alias("no_code"),
         F.count(F.when(F.col("bytecode") == "0x", 1)).alias("empty_code"))
     return agg.select("day", *[F.col(c).cast("bigint") for c in ("created", "erc20_like", "no_code", "empty_code")])
+
+
+# Reference SQL (DuckDB) over the raw views. Balances need exact 256-bit sums, which DuckDB cannot
+# express, so they are checked against integer arithmetic in the tests instead.
+EXTRACT_TOKEN_TRANSFERS_SQL = f"""
+WITH t AS (SELECT * FROM logs
+           WHERE len(topics) = 3 AND lower(topics[1]) = '{TRANSFER_TOPIC}'
+             AND regexp_full_match(data, '0x[0-9a-fA-F]{{64}}')),
+one AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY block_number) AS rn FROM t)
+    WHERE rn = 1)
+SELECT address AS token_address, '0x' || lower(right(topics[2], 40)) AS from_address,
+       '0x' || lower(right(topics[3], 40)) AS to_address,
+       CASE WHEN ('0x' || substr(data, 3, 32))::UHUGEINT = 0
+             AND ('0x' || substr(data, 35, 32))::UHUGEINT <= 99999999999999999999999999999999999999::UHUGEINT
+            THEN ('0x' || substr(data, 35, 32))::UHUGEINT::DECIMAL(38,0) END AS value,
+       lower(data) AS value_hex, transaction_hash, log_index, block_number
+FROM one
+"""
+
+EXTRACT_CONTRACTS_SQL = """
+WITH c AS (SELECT contract_address AS address, MIN(block_number) AS block_number FROM receipts
+           WHERE contract_address IS NOT NULL GROUP BY 1),
+code AS (SELECT address, arg_max(bytecode, fetched_at) AS bytecode FROM contract_code GROUP BY 1)
+SELECT c.address, c.block_number, code.bytecode,
+       COALESCE(contains(lower(code.bytecode), '18160ddd') AND contains(lower(code.bytecode), '70a08231')
+                AND contains(lower(code.bytecode), 'a9059cbb') AND contains(lower(code.bytecode), '23b872dd')
+                AND contains(lower(code.bytecode), '095ea7b3') AND contains(lower(code.bytecode), 'dd62ed3e'),
+                false) AS is_erc20
+FROM c LEFT JOIN code USING (address)
+"""
+
+EXTRACT_TOKENS_SQL = f"""
+WITH t AS ({EXTRACT_TOKEN_TRANSFERS_SQL}),
+s AS (SELECT token_address AS address, MIN(block_number) AS first_block, COUNT(*) AS transfers FROM t GROUP BY 1),
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY address ORDER BY fetched_at DESC) AS rn
+                     FROM token_metadata) WHERE rn = 1)
+SELECT s.address, s.first_block, s.transfers::BIGINT AS transfers, m.name, m.symbol, m.decimals, m.total_supply
+FROM s LEFT JOIN m USING (address)
+"""
+
+TOKEN_TRANSFER_VOLUME_BY_DAY_SQL = f"""
+WITH t AS ({EXTRACT_TOKEN_TRANSFERS_SQL}),
+h AS (SELECT number, MIN(timestamp) AS ts FROM blocks GROUP BY number)
+SELECT token_address, (TIMESTAMP '1970-01-01' + TO_DAYS(CAST(FLOOR(h.ts / 86400) AS INTEGER))) AS day,
+       COUNT(*)::BIGINT AS transfers, COUNT(DISTINCT from_address)::BIGINT AS senders,
+       COUNT(DISTINCT to_address)::BIGINT AS receivers, SUM(value)::DECIMAL(38,0) AS amount_raw,
+       COUNT(*) FILTER (WHERE value IS NULL)::BIGINT AS oversized
+FROM t JOIN h ON h.number = t.block_number GROUP BY 1, 2
+"""
+
+CONTRACT_CREATIONS_BY_DAY_SQL = f"""
+WITH c AS ({EXTRACT_CONTRACTS_SQL}),
+h AS (SELECT number, MIN(timestamp) AS ts FROM blocks GROUP BY number)
+SELECT (TIMESTAMP '1970-01-01' + TO_DAYS(CAST(FLOOR(h.ts / 86400) AS INTEGER))) AS day, COUNT(*)::BIGINT AS created,
+       COUNT(*) FILTER (WHERE is_erc20)::BIGINT AS erc20_like, COUNT(*) FILTER (WHERE bytecode IS NULL)::BIGINT AS no_code,
+       COUNT(*) FILTER (WHERE bytecode = '0x')::BIGINT AS empty_code
+FROM c JOIN h ON h.number = c.block_number GROUP BY 1
+"""

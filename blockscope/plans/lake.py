@@ -73,3 +73,15 @@ def clustered_layout_rewrite(spark: SparkSession, transactions: DataFrame, block
     write_clustered(transactions, f"{root}/transactions", "block_number")
     write_clustered(blocks, f"{root}/blocks", "timestamp")
     return spark.read.schema(TRANSACTIONS).parquet(f"{root}/transactions")
+
+
+# Reference SQL (DuckDB): what the exported and re-read files must hold.
+EXPORT_TRANSACTIONS_BY_DAY_SQL = """
+SELECT x.hash, x.nonce, x.block_hash, x.block_number, x.transaction_index, x.from_address, x.to_address, x.value,
+       x.gas, x.gas_price, x.input,
+       CAST(TIMESTAMP '1970-01-01' + TO_DAYS(CAST(FLOOR(h.t / 86400) AS INTEGER)) AS DATE) AS block_date
+FROM transactions x LEFT JOIN (SELECT number, MIN(timestamp) AS t FROM blocks GROUP BY number) h
+  ON h.number = x.block_number
+"""
+
+CLUSTERED_LAYOUT_REWRITE_SQL = "SELECT * FROM transactions"

@@ -120,3 +120,48 @@ def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_t
 def repair(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, cutoff) -> list:
     """Absorb rows that arrived at or after ``cutoff`` by recomputing exactly the days they touch."""
     return repair_rows(wh, transactions, blocks, arrived_since(transactions, cutoff), arrived_since(blocks, cutoff))
+
+
+# Reference SQL (DuckDB) for the published day table after each kind of run.
+def _before(table: str, cutoff: str) -> str:
+    return f"(SELECT * FROM {table} WHERE ingested_at < TIMESTAMP '{cutoff}')"
+
+
+def block_range_sql(start: int, end: int) -> str:
+    return (f"(SELECT MIN(number) FROM blocks WHERE timestamp >= {start})",
+            f"(SELECT MAX(number) FROM blocks WHERE timestamp <= {end})")
+
+
+def block_range_for_day_sql(ds: str) -> str:
+    start, end = day_bounds(ds)
+    lo, hi = block_range_sql(start, end)
+    return (f"SELECT DATE '{ds}' AS ds, {start}::BIGINT AS start_ts, {end}::BIGINT AS end_ts, "
+            f"{lo}::BIGINT AS lo, {hi}::BIGINT AS hi")
+
+
+def block_metrics_window_sql(start: int, end: int) -> str:
+    from blockscope.operators.metrics import block_metrics_sql
+    lo, hi = block_range_sql(start, end)
+    return block_metrics_sql(f"(SELECT * FROM transactions WHERE block_number BETWEEN {lo} AND {hi})")
+
+
+def daily_metrics_window_sql(start: int, end: int, blocks: str = "blocks", transactions: str = "transactions") -> str:
+    from blockscope.operators.metrics import daily_metrics_sql
+    return daily_metrics_sql(f"(SELECT * FROM {blocks} WHERE timestamp BETWEEN {start} AND {end})", transactions)
+
+
+def upserted_days_sql(cutoff: str, start: int, end: int) -> str:
+    """Day table of a refresh over rows before ``cutoff``, with the window's days recomputed over all rows."""
+    from blockscope.operators.metrics import daily_metrics_sql
+    prior = daily_metrics_sql(_before("blocks", cutoff), _before("transactions", cutoff))
+    fresh = daily_metrics_window_sql(start, end)
+    return (f"WITH prior AS ({prior}), fresh AS ({fresh}) "
+            f"SELECT * FROM prior WHERE day NOT IN (SELECT day FROM fresh) UNION ALL SELECT * FROM fresh")
+
+
+def increment_sql(ds: str, cutoff: str) -> str:
+    return upserted_days_sql(cutoff, *day_bounds(ds))
+
+
+def backfill_sql(first_ds: str, last_ds: str, cutoff: str) -> str:
+    return upserted_days_sql(cutoff, *range_bounds(first_ds, last_ds))

@@ -13,6 +13,7 @@ database transaction is: after a crash mid-commit, rerun the same increment
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -88,6 +89,7 @@ class Warehouse:
         self.spark = spark
         self.root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
         self.block_bucket = block_bucket
+        self.id = hashlib.sha1(self.root.encode()).hexdigest()[:8]
         self._current: dict[str, str] = {}
         shared_dir(spark)
 
@@ -97,18 +99,32 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{ns}.db'")
 
     def exists(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(spec.name)
+        """True when this warehouse (same root) has published the table.
+
+        A view of the same name published by a warehouse with another root is
+        not adopted; publishing here repoints the view.
+        """
+        if spec.name in self._current:
+            return True
+        if not self.spark.catalog.tableExists(spec.name):
+            return False
+        props = self.spark.sql(f"SHOW TBLPROPERTIES {spec.name} ('blockscope.backing')").collect()
+        backing = props[0]["value"] if props else ""
+        if f"__w{self.id}_" in backing and self.spark.catalog.tableExists(backing):
+            self._current[spec.name] = backing
+            return True
+        return False
 
     def backing(self, spec: TableSpec) -> str:
         """Name of the backing table the view currently points at.
 
-        Tracked by this warehouse; for views published by another session the
-        view's table property is read instead.
+        Tracked by this warehouse; for a view published earlier under the same
+        root (another session with a persistent catalog) the view's table
+        property is read instead.
         """
-        if spec.name in self._current:
+        if spec.name in self._current or self.exists(spec):
             return self._current[spec.name]
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {spec.name} ('blockscope.backing')").collect()
-        return props[0]["value"]
+        raise LookupError(f"{spec.name} is not published in warehouse {self.root}")
 
     def ensure(self, spec: TableSpec) -> None:
         """Create the table, empty, when it does not exist yet."""
@@ -123,8 +139,8 @@ class Warehouse:
 
     # -- reads -------------------------------------------------------------------
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table as readers see it now (through the view)."""
-        return self.spark.table(spec.name)
+        """The table's current content in this warehouse (its current backing version)."""
+        return self.snapshot(spec)
 
     def snapshot(self, spec: TableSpec) -> DataFrame:
         """The current backing version, unaffected by later replacements."""
@@ -153,7 +169,7 @@ class Warehouse:
         self.create_namespaces()
         db, table = spec.name.split(".")
         version = f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
-        backing = f"{db}.{table}__{version}"
+        backing = f"{db}.{table}__w{self.id}_{version}"
         path = f"{self.root}/{db}/{table}/{version}"
         writer = self._laid_out(spec, self._with_partition(spec, df)).write.format("parquet").mode("error")
         if spec.partition:

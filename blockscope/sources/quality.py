@@ -49,3 +49,22 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         part = stacked.unionByName(keyed)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _constraint_violations_sql() -> str:
+    parts = []
+    for table, cols in NOT_NULL.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+                         f"COUNT(*) FILTER (WHERE {c} IS NULL)::BIGINT AS violations, NULL::BIGINT AS extra_rows "
+                         f"FROM {table}")
+        key = UNIQUE_KEY[table]
+        present = " AND ".join(f"{c} IS NOT NULL" for c in key)
+        parts.append(f"SELECT '{table}', '{','.join(key)}', 'unique_key', COUNT(*)::BIGINT, "
+                     f"COALESCE(SUM(n - 1), 0)::BIGINT FROM (SELECT {', '.join(key)}, COUNT(*) AS n FROM {table} "
+                     f"WHERE {present} GROUP BY {', '.join(key)} HAVING COUNT(*) > 1)")
+    return "\nUNION ALL\n".join(parts)
+
+
+#: Reference SQL (DuckDB) for :func:`constraint_violations` over the four raw chain tables.
+CHAIN_CONSTRAINT_VIOLATIONS_SQL = _constraint_violations_sql()

@@ -173,3 +173,29 @@ def hourly_block_stats_stream(spark: SparkSession, wh: Warehouse, landing_path:
 
     run_available(file_stream(spark, landing_path, BLOCKS, files_per_batch), batch, checkpoint)
     return wh.snapshot(HOURLY_TABLE)
+
+
+# Reference SQL (DuckDB): the final state each stream must converge to over the whole input.
+STREAM_DEDUPE_TRANSACTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY hash ORDER BY ingested_at ASC NULLS LAST) AS rn FROM transactions)
+WHERE rn = 1
+"""
+
+HOURLY_BLOCK_STATS_SQL = """
+WITH h AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY hash ORDER BY ingested_at DESC NULLS LAST) AS rn FROM blocks) WHERE rn = 1)
+SELECT TIMESTAMP '1970-01-01' + TO_SECONDS(CAST(timestamp - timestamp % 3600 AS BIGINT)) AS window_start,
+       TIMESTAMP '1970-01-01' + TO_SECONDS(CAST(timestamp - timestamp % 3600 + 3600 AS BIGINT)) AS window_end,
+       COUNT(*)::BIGINT AS blocks, SUM(transaction_count)::BIGINT AS header_transactions,
+       MAX(gas_used)::BIGINT AS max_gas_used
+FROM h GROUP BY 1, 2
+"""
+
+
+def maintained_day_table_sql() -> str:
+    """Day metrics over transactions and blocks de-duplicated by hash, latest delivery kept."""
+    from blockscope.operators.metrics import daily_metrics_sql
+    latest = ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY hash "
+              "ORDER BY ingested_at DESC NULLS LAST) AS rn FROM {t}) WHERE rn = 1)")
+    return daily_metrics_sql(latest.format(t="blocks"), latest.format(t="transactions"))
