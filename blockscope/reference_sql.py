@@ -25,6 +25,9 @@ REFERENCE_SQL: dict[str, str] = {
     "increment_aggregates": maintenance.increment_sql(jobs.EXAMPLE_DAY, jobs.EXAMPLE_CUTOFF),
     "backfill_aggregates": maintenance.backfill_sql(jobs.EXAMPLE_FIRST_DAY, jobs.EXAMPLE_LAST_DAY,
                                                     jobs.EXAMPLE_BACKFILL_CUTOFF),
+    # On data whose timestamps rise with block number, one increment per date ends in the same day table.
+    "replay_daily_increments": maintenance.backfill_sql(jobs.EXAMPLE_FIRST_DAY, jobs.EXAMPLE_LAST_DAY,
+                                                        jobs.EXAMPLE_BACKFILL_CUTOFF),
     "repair_late_days": _DAILY,
     "dedupe_transactions": cleaning.DEDUPE_TRANSACTIONS_SQL,
     "canonical_blocks": cleaning.CANONICAL_BLOCKS_SQL,
