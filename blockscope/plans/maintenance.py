@@ -21,8 +21,8 @@ def refresh(wh: Warehouse, transactions: DataFrame, blocks: DataFrame) -> DataFr
     """Rebuild both tables from all history and swap each in whole; returns the published day table.
 
     Transactions are scanned once: the day table joins the stored block table.
+    Publishing creates either table when it does not exist yet.
     """
-    wh.create_tables(BLOCK_TABLE, DAY_TABLE)
     wh.replace(BLOCK_TABLE, block_metrics(transactions))
     wh.replace(DAY_TABLE, daily_metrics(blocks, wh.read(BLOCK_TABLE)))
     return wh.snapshot(DAY_TABLE)

@@ -44,6 +44,8 @@ class TableSpec:
     partition: str | None = None
     partition_expr: Callable[["Warehouse"], Column] | None = None
     sort_by: tuple[str, ...] = field(default_factory=tuple)
+    #: Range-partition writes on the sort key (large tables); otherwise one task per partition value.
+    range_layout: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -69,11 +71,13 @@ SHILLER_TABLE = TableSpec("multpl.shiller_pe", SHILLER_PE, ("month",), sort_by=(
 #: Loaded chain tables and the quarantine of rejected input lines.
 TRANSACTIONS_TABLE = TableSpec(
     "ethereum.transactions", TRANSACTIONS, ("hash",), "block_bucket",
-    lambda wh: F.floor(F.col("block_number") / F.lit(wh.block_bucket)).cast("bigint"), ("block_number",))
+    lambda wh: F.floor(F.col("block_number") / F.lit(wh.block_bucket)).cast("bigint"), ("block_number",),
+    range_layout=True)
 BLOCKS_TABLE = TableSpec(
     "ethereum.blocks", BLOCKS, ("hash",), "block_bucket",
-    lambda wh: F.floor(F.col("number") / F.lit(wh.block_bucket)).cast("bigint"), ("number",))
-LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"), sort_by=("block_number",))
+    lambda wh: F.floor(F.col("number") / F.lit(wh.block_bucket)).cast("bigint"), ("number",), range_layout=True)
+LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"), sort_by=("block_number",),
+                       range_layout=True)
 LOAD_ERRORS_TABLE = TableSpec("ethereum.load_errors", LOAD_ERRORS, ())
 
 
@@ -91,12 +95,16 @@ class Warehouse:
         self.block_bucket = block_bucket
         self.id = hashlib.sha1(self.root.encode()).hexdigest()[:8]
         self._current: dict[str, str] = {}
+        self._namespaces_ready = False
         shared_dir(spark)
 
     # -- catalog -----------------------------------------------------------------
     def create_namespaces(self) -> None:
+        if self._namespaces_ready:
+            return
         for ns in NAMESPACES:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{ns}.db'")
+        self._namespaces_ready = True
 
     def exists(self, spec: TableSpec) -> bool:
         """True when this warehouse (same root) has published the table.
@@ -154,11 +162,17 @@ class Warehouse:
         return out
 
     def _laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Range-partition by the sort key so files hold disjoint, sorted key ranges."""
+        """Lay rows out so files hold disjoint, sorted key ranges.
+
+        Large tables are range-partitioned on the sort key (Spark samples the
+        key to pick boundaries); small ones get one task per partition value.
+        """
         if not spec.sort_by:
             return df
         order = ([spec.partition] if spec.partition else []) + list(spec.sort_by)
-        return df.repartitionByRange(*spec.sort_by).sortWithinPartitions(*order)
+        if spec.range_layout or not spec.partition:
+            return df.repartitionByRange(*spec.sort_by).sortWithinPartitions(*order)
+        return df.repartition(spec.partition).sortWithinPartitions(*order)
 
     def replace(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the whole new content of the table.
@@ -189,8 +203,7 @@ class Warehouse:
         the largest ``prefer`` value (for raw rows: the latest delivery), so a
         replayed or late batch never overwrites newer data. Keys absent from
         ``df`` keep their stored rows, and an empty ``df`` changes nothing. The
-        staged rows are checkpointed once, so the write does not recompute them
-        and does not read the partitions it replaces.
+        staged rows are checkpointed once, so the later steps do not recompute them.
         """
         from blockscope.operators.cleaning import pick_per_key
 
@@ -200,13 +213,17 @@ class Warehouse:
         if prefer is not None:
             staged = pick_per_key(staged, list(spec.key), prefer, latest=True)
         staged = staged.checkpoint(eager=True)
-        n = staged.count()
+        if spec.partition:
+            per_part = staged.groupBy(spec.partition).count().collect()
+            n = sum(r["count"] for r in per_part)
+            touched = [r[0] for r in per_part]
+        else:
+            n = staged.count()
         if n == 0:
             return 0
         table = self.spark.table(backing)
         stored = table
         if spec.partition:
-            touched = [r[0] for r in staged.select(spec.partition).distinct().collect()]
             stored = table.where(F.col(spec.partition).isin(touched))
         keys = staged.select(*spec.key)
         kept = stored.join(keys, list(spec.key), "left_anti")
@@ -215,7 +232,13 @@ class Warehouse:
             matched = stored.join(keys, list(spec.key), "left_semi")
             fresh = pick_per_key(matched.unionByName(fresh), list(spec.key), prefer, latest=True)
         merged = kept.unionByName(fresh.select(*table.columns))
-        merged = self._laid_out(spec, merged).checkpoint(eager=True)
+        if not spec.partition:
+            # An unpartitioned table is small: publish the merged rows as a new version.
+            self.replace(spec, merged.checkpoint(eager=True).select(*spec.columns))
+            return n
+        merged = self._laid_out(spec, merged)
+        # Dynamic overwrite stages the new files and swaps partitions only at job commit, so reading
+        # the partitions being replaced within the same job is safe.
         (merged.select(*table.columns).write.option("partitionOverwriteMode", "dynamic")
          .insertInto(backing, overwrite=True))
         self.spark.catalog.refreshTable(backing)
