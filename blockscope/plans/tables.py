@@ -207,12 +207,15 @@ class Warehouse:
         """
         from blockscope.operators.cleaning import pick_per_key
 
-        self.ensure(spec)
-        backing = self.backing(spec)
+        self.create_namespaces()
         staged = self._with_partition(spec, df)
         if prefer is not None:
             staged = pick_per_key(staged, list(spec.key), prefer, latest=True)
         staged = staged.checkpoint(eager=True)
+        if not self.exists(spec):
+            self.replace(spec, staged.select(*spec.columns))
+            return staged.count()
+        backing = self.backing(spec)
         if spec.partition:
             per_part = staged.groupBy(spec.partition).count().collect()
             n = sum(r["count"] for r in per_part)
@@ -245,8 +248,10 @@ class Warehouse:
         return n
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
-        """Add rows to the table (creating it when absent)."""
-        self.ensure(spec)
+        """Add rows to the table (creating it with these rows when absent)."""
+        if not self.exists(spec):
+            self.replace(spec, df)
+            return
         backing = self.backing(spec)
         cols = self.spark.table(backing).columns
         self._with_partition(spec, df).select(*cols).write.insertInto(backing)
