@@ -268,7 +268,10 @@ def load_logs_json(spark: SparkSession, root: str, max_errors: int | None = None
 
 
 def quarantine_export_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return loading.quarantine_all(Warehouse(spark), ChainSource(spark, root).export_lines)
+    """Quarantine every rejected landing line; returns them (the quarantine table also keeps the type)."""
+    bad = loading.quarantine_all(Warehouse(spark), ChainSource(spark, root).export_lines)
+    return bad.select("starttime", "filename", "line_number", "colname", "pos", "raw_line", "raw_field_value",
+                      "err_reason")
 
 
 def recent_load_errors(spark: SparkSession, root: str, n: int = 200) -> DataFrame:

@@ -10,7 +10,7 @@ from blockscope import jobs
 from blockscope.functions.time import day_bounds
 from blockscope.operators import chain, cleaning, metrics, tokens
 from blockscope.plans import lake, maintenance
-from blockscope.sources import quality
+from blockscope.sources import landing, quality
 from blockscope.streaming import jobs as stream_jobs
 
 _DAILY = metrics.daily_metrics_sql()
@@ -55,6 +55,10 @@ REFERENCE_SQL: dict[str, str] = {
     "export_transactions_by_day": lake.EXPORT_TRANSACTIONS_BY_DAY_SQL,
     "clustered_layout_rewrite": lake.CLUSTERED_LAYOUT_REWRITE_SQL,
     "chain_constraint_violations": quality.CHAIN_CONSTRAINT_VIOLATIONS_SQL,
+    "load_transactions_csv": landing.LOAD_TRANSACTIONS_CSV_SQL,
+    "load_blocks_csv": landing.LOAD_BLOCKS_CSV_SQL,
+    "load_logs_json": landing.LOAD_LOGS_JSON_SQL,
+    "quarantine_export_rejects": landing.QUARANTINE_EXPORT_REJECTS_SQL,
     "maintain_aggregates_stream": stream_jobs.maintained_day_table_sql(),
     "stream_dedupe_transactions": stream_jobs.STREAM_DEDUPE_TRANSACTIONS_SQL,
     "hourly_block_stats_stream": stream_jobs.HOURLY_BLOCK_STATS_SQL,
