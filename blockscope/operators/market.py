@@ -118,3 +118,78 @@ def whale_transfers(transactions: DataFrame, blocks: DataFrame, prices: DataFram
     return tx.select("hash", "block_number", epoch_to_timestamp(F.col("block_time")).alias("block_time"),
                      "from_address", "to_address", "value", eth.alias("value_eth"),
                      round_half_up(eth * F.col("close"), 6).alias("value_usd"))
+
+
+# Reference SQL (DuckDB) over the raw views, given the day table and market loaders' SQL.
+def _round6(x: str) -> str:
+    return f"ROUND({x}, 6)::DECIMAL(38,6)"
+
+
+def daily_metrics_with_price_sql(daily: str, prices: str) -> str:
+    return f"""SELECT d.day, d.transactions_cnt, d.unique_senders, d.value_transferred_eth, p.close, p.market_cap,
+       {_round6('d.value_transferred_eth * p.close')} AS value_transferred_usd
+FROM ({daily}) d LEFT JOIN ({prices}) p ON p.day = d.day"""
+
+
+def daily_metrics_with_network_history_sql(daily: str, network: str) -> str:
+    return f"""SELECT d.day, d.transactions_cnt, d.blocks_cnt, n.tx_count, n.block_count, n.active_addresses, n.nvt,
+       d.transactions_cnt - n.tx_count AS tx_count_gap, d.blocks_cnt - n.block_count AS block_count_gap
+FROM ({daily}) d LEFT JOIN ({network}) n ON n.day = d.day"""
+
+
+def daily_metrics_with_shiller_pe_sql(daily: str, shiller: str) -> str:
+    return f"""SELECT d.day, CAST(date_trunc('month', d.day) AS TIMESTAMP) AS month, d.transactions_cnt,
+       d.value_transferred_wei, s.value AS shiller_pe
+FROM ({daily}) d LEFT JOIN ({shiller}) s ON s.month = CAST(date_trunc('month', d.day) AS TIMESTAMP)"""
+
+
+def monthly_metrics_with_pe_sql(daily: str, prices: str, shiller: str) -> str:
+    return f"""WITH m AS (SELECT CAST(date_trunc('month', day) AS TIMESTAMP) AS month, COUNT(*)::BIGINT AS days_with_data,
+              SUM(blocks_cnt)::BIGINT AS blocks_cnt, SUM(transactions_cnt)::BIGINT AS transactions_cnt,
+              SUM(value_transferred_wei)::DECIMAL(38,0) AS value_transferred_wei,
+              SUM(value_transferred_eth)::DECIMAL(38,6) AS value_transferred_eth
+       FROM ({daily}) GROUP BY 1),
+c AS (SELECT CAST(date_trunc('month', day) AS TIMESTAMP) AS month, SUM((close * 1000000)::HUGEINT) AS s,
+             COUNT(close) AS n FROM ({prices}) GROUP BY 1)
+SELECT m.*, (((2 * c.s + c.n) // (2 * c.n))::DECIMAL(30,0) * 0.000001)::DECIMAL(38,6) AS avg_close,
+       sp.value AS shiller_pe
+FROM m LEFT JOIN c USING (month) LEFT JOIN ({shiller}) sp USING (month)"""
+
+
+def price_returns_volatility_sql(prices: str) -> str:
+    return f"""WITH p AS ({prices}),
+r AS (SELECT p.day, p.close,
+             CASE WHEN p.close > 0 AND q.close > 0 THEN ln(p.close::DOUBLE / q.close::DOUBLE) END AS log_return
+      FROM p LEFT JOIN p q ON q.day = p.day - INTERVAL 1 DAY)
+SELECT day, close, log_return,
+       CASE WHEN COUNT(log_return) OVER w >= 2 THEN stddev_samp(log_return) OVER w END AS volatility_30d
+FROM r WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW)"""
+
+
+def network_value_to_transactions_sql(daily: str, prices: str, network: str) -> str:
+    return f"""WITH j AS (SELECT d.day, p.market_cap::DOUBLE AS market_cap,
+                  d.value_transferred_eth::DOUBLE * p.close::DOUBLE AS transferred_usd
+           FROM ({daily}) d JOIN ({prices}) p ON p.day = d.day)
+SELECT j.day, j.market_cap, j.transferred_usd,
+       CASE WHEN j.transferred_usd <> 0 THEN j.market_cap / j.transferred_usd END AS nvt_chain,
+       n.nvt::DOUBLE AS nvt_reported
+FROM j LEFT JOIN ({network}) n ON n.day = j.day"""
+
+
+def metcalfe_regression_sql(active: str, prices: str) -> str:
+    return f"""WITH j AS (SELECT ln(a.active::DOUBLE) AS x, ln(p.market_cap::DOUBLE) AS y
+           FROM ({active}) a JOIN ({prices}) p ON p.day = a.day WHERE a.active > 0 AND p.market_cap > 0)
+SELECT COUNT(*)::BIGINT AS n_days,
+       CASE WHEN COUNT(*) >= 2 AND MIN(x) < MAX(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN COUNT(*) >= 2 AND MIN(x) < MAX(x) THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN COUNT(*) >= 2 AND MIN(x) < MAX(x) THEN regr_r2(y, x) END AS r_squared
+FROM j"""
+
+
+def whale_transfers_sql(prices: str, min_wei: int = 10 ** 21) -> str:
+    from blockscope.sql_snippets import FIRST_DELIVERIES, HEADER_TIMES, day_of, eth_of, ts_of
+    return f"""SELECT f.hash, f.block_number, {ts_of('h.t')} AS block_time, f.from_address, f.to_address, f.value,
+       {eth_of('f.value')} AS value_eth, {_round6(eth_of('f.value') + ' * p.close')} AS value_usd
+FROM {FIRST_DELIVERIES} f LEFT JOIN {HEADER_TIMES} h ON h.number = f.block_number
+LEFT JOIN ({prices}) p ON p.day = {day_of('h.t')}
+WHERE f.value >= {min_wei}"""

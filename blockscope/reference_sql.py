@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from blockscope import jobs
 from blockscope.functions.time import day_bounds
-from blockscope.operators import chain, cleaning, metrics, tokens
+from blockscope.operators import chain, cleaning, market, metrics, tokens
 from blockscope.plans import lake, maintenance
 from blockscope.sources import landing, quality
+from blockscope.sources import market as market_files
 from blockscope.streaming import jobs as stream_jobs
 
 _DAILY = metrics.daily_metrics_sql()
@@ -59,6 +60,23 @@ REFERENCE_SQL: dict[str, str] = {
     "load_blocks_csv": landing.LOAD_BLOCKS_CSV_SQL,
     "load_logs_json": landing.LOAD_LOGS_JSON_SQL,
     "quarantine_export_rejects": landing.QUARANTINE_EXPORT_REJECTS_SQL,
+    "load_price_history": market_files.LOAD_PRICE_HISTORY_SQL,
+    "load_network_history": market_files.LOAD_NETWORK_HISTORY_SQL,
+    "load_shiller_pe": market_files.LOAD_SHILLER_PE_SQL,
+    "market_load_summary": market_files.MARKET_LOAD_SUMMARY_SQL,
+    "market_series_gaps": market_files.MARKET_SERIES_GAPS_SQL,
+    "daily_metrics_with_price": market.daily_metrics_with_price_sql(_DAILY, market_files.LOAD_PRICE_HISTORY_SQL),
+    "daily_metrics_with_network_history": market.daily_metrics_with_network_history_sql(
+        _DAILY, market_files.LOAD_NETWORK_HISTORY_SQL),
+    "daily_metrics_with_shiller_pe": market.daily_metrics_with_shiller_pe_sql(_DAILY, market_files.LOAD_SHILLER_PE_SQL),
+    "monthly_metrics_with_pe": market.monthly_metrics_with_pe_sql(_DAILY, market_files.LOAD_PRICE_HISTORY_SQL,
+                                                                  market_files.LOAD_SHILLER_PE_SQL),
+    "price_returns_volatility": market.price_returns_volatility_sql(market_files.LOAD_PRICE_HISTORY_SQL),
+    "network_value_to_transactions": market.network_value_to_transactions_sql(
+        _DAILY, market_files.LOAD_PRICE_HISTORY_SQL, market_files.LOAD_NETWORK_HISTORY_SQL),
+    "metcalfe_regression": market.metcalfe_regression_sql(chain.DAILY_ACTIVE_ADDRESSES_SQL,
+                                                          market_files.LOAD_PRICE_HISTORY_SQL),
+    "whale_transfers": market.whale_transfers_sql(market_files.LOAD_PRICE_HISTORY_SQL),
     "maintain_aggregates_stream": stream_jobs.maintained_day_table_sql(),
     "stream_dedupe_transactions": stream_jobs.STREAM_DEDUPE_TRANSACTIONS_SQL,
     "hourly_block_stats_stream": stream_jobs.HOURLY_BLOCK_STATS_SQL,
