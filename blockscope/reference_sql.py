@@ -10,7 +10,7 @@ from blockscope import jobs
 from blockscope.functions.time import day_bounds
 from blockscope.operators import chain, cleaning, market, metrics, tokens
 from blockscope.plans import lake, maintenance
-from blockscope.sources import landing, quality
+from blockscope.sources import landing, quality, rpc
 from blockscope.sources import market as market_files
 from blockscope.streaming import jobs as stream_jobs
 
@@ -60,6 +60,14 @@ REFERENCE_SQL: dict[str, str] = {
     "load_blocks_csv": landing.LOAD_BLOCKS_CSV_SQL,
     "load_logs_json": landing.LOAD_LOGS_JSON_SQL,
     "quarantine_export_rejects": landing.QUARANTINE_EXPORT_REJECTS_SQL,
+    "merge_landing_transactions": landing.MERGE_LANDING_TRANSACTIONS_SQL,
+    "stream_load_landing_files": landing.STREAM_LOAD_LANDING_FILES_SQL,
+    "extract_blocks_from_rpc": rpc.EXTRACT_BLOCKS_FROM_RPC_SQL,
+    "extract_transactions_from_rpc": rpc.EXTRACT_TRANSACTIONS_FROM_RPC_SQL,
+    "extract_receipts_from_rpc": rpc.EXTRACT_RECEIPTS_FROM_RPC_SQL,
+    "extract_logs_from_rpc": rpc.EXTRACT_LOGS_FROM_RPC_SQL,
+    "rpc_response_errors": rpc.RPC_RESPONSE_ERRORS_SQL,
+    "rpc_export_reconciliation": rpc.RPC_EXPORT_RECONCILIATION_SQL,
     "load_price_history": market_files.LOAD_PRICE_HISTORY_SQL,
     "load_network_history": market_files.LOAD_NETWORK_HISTORY_SQL,
     "load_shiller_pe": market_files.LOAD_SHILLER_PE_SQL,

@@ -158,3 +158,107 @@ def reconcile(rpc_blocks: DataFrame, rpc_transactions: DataFrame, blocks: DataFr
 def with_block_date(df: DataFrame, seconds_col: str = "timestamp") -> DataFrame:
     """Add the UTC ``block_date`` used to lay extracted rows out in date folders."""
     return df.withColumn("block_date", utc_date(F.col(seconds_col)))
+
+
+# Reference SQL (DuckDB) over the raw ``rpc_responses`` view.
+def _sql_long(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '0[xX][0-9a-fA-F]+') THEN TRY_CAST('0x' || substr({x}, 3) AS BIGINT) END"
+
+
+def _sql_wide(x: str) -> str:
+    v = f"TRY_CAST('0x' || substr({x}, 3) AS UHUGEINT)"
+    return (f"CASE WHEN regexp_full_match({x}, '0[xX][0-9a-fA-F]+') AND {v} <= "
+            f"99999999999999999999999999999999999999::UHUGEINT THEN {v}::DECIMAL(38,0) END")
+
+
+_CLASSIFIED = """(SELECT *, CASE
+    WHEN NOT COALESCE(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body ELSE '0' END) = 'OBJECT', false)
+        THEN 'unparseable'
+    WHEN list_contains(json_keys(body), 'error') THEN 'error'
+    WHEN COALESCE(json_type(body, '$.result'), 'NULL') <> 'OBJECT' THEN 'null_result' END AS problem,
+    CASE WHEN COALESCE(json_valid(body), false) THEN body ELSE '{}' END AS jb
+  FROM rpc_responses)"""
+
+
+def _usable(method: str) -> str:
+    return f"(SELECT request_id, fetched_at, json_extract(jb, '$.result') AS r FROM {_CLASSIFIED} " \
+           f"WHERE method = '{method}' AND problem IS NULL)"
+
+
+def _s(path: str, src: str = "r") -> str:
+    return f"json_extract_string({src}, '$.{path}')"
+
+
+_BLOCK_ROWS = f"""(SELECT * EXCLUDE (rn) FROM (
+    SELECT r, row_number() OVER (PARTITION BY {_s('hash')} ORDER BY request_id) AS rn FROM {_usable(BLOCK_METHOD)})
+    WHERE rn = 1)"""
+
+EXTRACT_BLOCKS_FROM_RPC_SQL = f"""
+SELECT {_sql_long(_s('number'))} AS number, {_s('hash')} AS hash, {_s('parentHash')} AS parent_hash,
+       {_s('nonce')} AS nonce, {_s('miner')} AS miner, {_sql_wide(_s('difficulty'))} AS difficulty,
+       {_sql_wide(_s('totalDifficulty'))} AS total_difficulty, {_sql_long(_s('size'))} AS size,
+       {_s('extraData')} AS extra_data, {_sql_long(_s('gasLimit'))} AS gas_limit,
+       {_sql_long(_s('gasUsed'))} AS gas_used, {_sql_long(_s('timestamp'))} AS timestamp,
+       COALESCE(json_array_length(r, '$.transactions'), 0)::BIGINT AS transaction_count
+FROM {_BLOCK_ROWS}
+"""
+
+_RPC_TX = f"""(SELECT * EXCLUDE (rn) FROM (
+    SELECT t, row_number() OVER (PARTITION BY {_s('hash', 't')}) AS rn
+    FROM (SELECT UNNEST(json_extract(r, '$.transactions[*]')) AS t FROM {_usable(BLOCK_METHOD)}))
+    WHERE rn = 1)"""
+
+EXTRACT_TRANSACTIONS_FROM_RPC_SQL = f"""
+SELECT {_s('hash', 't')} AS hash, {_sql_long(_s('nonce', 't'))} AS nonce, {_s('blockHash', 't')} AS block_hash,
+       {_sql_long(_s('blockNumber', 't'))} AS block_number,
+       {_sql_long(_s('transactionIndex', 't'))} AS transaction_index, {_s('from', 't')} AS from_address,
+       {_s('to', 't')} AS to_address, {_sql_wide(_s('value', 't'))} AS value, {_s('value', 't')} AS value_hex,
+       {_sql_long(_s('gas', 't'))} AS gas, {_sql_long(_s('gasPrice', 't'))} AS gas_price, {_s('input', 't')} AS input
+FROM {_RPC_TX}
+"""
+
+_RECEIPT_ROWS = f"""(SELECT * EXCLUDE (rn) FROM (
+    SELECT r, row_number() OVER (PARTITION BY {_s('transactionHash')} ORDER BY request_id) AS rn
+    FROM {_usable(RECEIPT_METHOD)}) WHERE rn = 1)"""
+
+EXTRACT_RECEIPTS_FROM_RPC_SQL = f"""
+SELECT {_s('transactionHash')} AS transaction_hash, {_sql_long(_s('transactionIndex'))} AS transaction_index,
+       {_s('blockHash')} AS block_hash, {_sql_long(_s('blockNumber'))} AS block_number,
+       {_sql_long(_s('cumulativeGasUsed'))} AS cumulative_gas_used, {_sql_long(_s('gasUsed'))} AS gas_used,
+       {_s('contractAddress')} AS contract_address, {_sql_long(_s('status'))}::INTEGER AS status,
+       COALESCE(json_array_length(r, '$.logs'), 0)::BIGINT AS log_count
+FROM {_RECEIPT_ROWS}
+"""
+
+EXTRACT_LOGS_FROM_RPC_SQL = f"""
+SELECT {_s('transactionHash', 'l')} AS transaction_hash, {_sql_long(_s('logIndex', 'l'))} AS log_index,
+       {_sql_long(_s('transactionIndex', 'l'))} AS transaction_index, {_s('blockHash', 'l')} AS block_hash,
+       {_sql_long(_s('blockNumber', 'l'))} AS block_number, {_s('address', 'l')} AS address, {_s('data', 'l')} AS data,
+       COALESCE(CAST(json_extract(l, '$.topics') AS VARCHAR[]), []::VARCHAR[]) AS topics
+FROM (SELECT UNNEST(json_extract(r, '$.logs[*]')) AS l FROM {_RECEIPT_ROWS})
+"""
+
+RPC_RESPONSE_ERRORS_SQL = f"""
+SELECT request_id, arg_min(method, fetched_at) AS method, MIN(fetched_at) AS fetched_at,
+       arg_min(problem, fetched_at) AS problem,
+       arg_min(CASE WHEN problem = 'error' THEN TRY_CAST(json_extract_string(jb, '$.error.code') AS BIGINT) END,
+               fetched_at) AS error_code,
+       arg_min(CASE WHEN problem = 'error' THEN json_extract_string(jb, '$.error.message') END, fetched_at)
+           AS error_message
+FROM {_CLASSIFIED} WHERE problem IS NOT NULL GROUP BY request_id
+"""
+
+RPC_EXPORT_RECONCILIATION_SQL = f"""
+WITH d AS ({EXTRACT_BLOCKS_FROM_RPC_SQL}),
+t AS ({EXTRACT_TRANSACTIONS_FROM_RPC_SQL}),
+h AS (SELECT d.number, d.hash, COUNT(b.number) AS header_rows,
+             MAX(CASE WHEN b.hash = d.hash THEN 1 ELSE 0 END) AS m
+      FROM d LEFT JOIN blocks b ON b.number = d.number GROUP BY d.number, d.hash),
+l AS (SELECT block_hash, COUNT(DISTINCT hash) AS loaded FROM transactions GROUP BY block_hash),
+x AS (SELECT block_hash, COUNT(*) AS missing FROM t WHERE hash NOT IN (SELECT hash FROM transactions)
+      GROUP BY block_hash)
+SELECT d.number, d.hash, h.header_rows::BIGINT AS header_rows,
+       CASE WHEN h.header_rows > 0 THEN h.m = 1 END AS hash_match, d.transaction_count AS rpc_tx_count,
+       COALESCE(l.loaded, 0)::BIGINT AS loaded_tx, COALESCE(x.missing, 0)::BIGINT AS missing_tx
+FROM d JOIN h ON h.hash = d.hash LEFT JOIN l ON l.block_hash = d.hash LEFT JOIN x ON x.block_hash = d.hash
+"""

@@ -8,7 +8,8 @@ from blockscope import jobs
 from blockscope.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same, duck
 
-STREAMING = {"maintain_aggregates_stream", "stream_dedupe_transactions", "hourly_block_stats_stream"}
+STREAMING = {"maintain_aggregates_stream", "stream_dedupe_transactions", "hourly_block_stats_stream",
+             "stream_load_landing_files"}
 BATCH = sorted(n for n in REFERENCE_SQL if n not in STREAMING)
 
 
