@@ -85,6 +85,18 @@ def touched_days(blocks: DataFrame, new_blocks: DataFrame, new_transactions: Dat
     return by_header.unionByName(by_tx).distinct()
 
 
+def day_spans(days: list[_dt.date]) -> list[tuple[int, int]]:
+    """Merge sorted UTC dates into inclusive epoch-second spans of consecutive days."""
+    spans: list[tuple[int, int]] = []
+    for d in sorted(set(days)):
+        start, end = day_bounds(d.isoformat())
+        if spans and spans[-1][1] + 1 == start:
+            spans[-1] = (spans[-1][0], end)
+        else:
+            spans.append((start, end))
+    return spans
+
+
 def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_transactions: DataFrame,
                 new_blocks: DataFrame) -> list:
     """Recompute exactly the days that new rows touch, from all stored rows.
@@ -99,8 +111,7 @@ def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_t
     days = sorted(r["day"] for r in touched_days(blocks, new_blocks, new_transactions).collect())
     new_numbers = new_transactions.select(F.col("block_number").alias("number")).where(F.col("number").isNotNull())
     in_days = F.lit(False)
-    for d in days:
-        start, end = day_bounds(d.date().isoformat())
+    for start, end in day_spans([d.date() for d in days]):
         in_days = in_days | F.col("timestamp").between(F.lit(start), F.lit(end))
     day_blocks = blocks.where(in_days)
     numbers = day_blocks.select("number").unionByName(new_numbers).distinct().checkpoint(eager=True)
