@@ -140,6 +140,10 @@ def daily_difficulty_median(spark: SparkSession, root: str) -> DataFrame:
     return chain.daily_difficulty_median(ChainSource(spark, root).blocks)
 
 
+def miner_empty_block_share(spark: SparkSession, root: str) -> DataFrame:
+    return chain.miner_empty_block_share(ChainSource(spark, root).blocks)
+
+
 def miner_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return chain.miner_share_by_day(ChainSource(spark, root).blocks)
 
@@ -186,6 +190,10 @@ def top_token_holders(spark: SparkSession, root: str) -> DataFrame:
     return tokens.top_token_holders(token_balances(spark, root))
 
 
+def token_holder_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.token_holder_concentration(token_balances(spark, root))
+
+
 def token_transfer_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     return tokens.token_transfer_volume_by_day(extract_token_transfers(spark, root), ChainSource(spark, root).blocks)
 

@@ -512,3 +512,24 @@ SELECT day, COUNT(*) OVER w::BIGINT AS days_present, SUM(transactions_cnt) OVER
        SUM(gas_used) OVER w::BIGINT AS gas_used_7d, (SUM(transactions_cnt) OVER w) / 7.0 AS avg_transactions_7d
 FROM d WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
 """
+
+
+def miner_empty_block_share(blocks: DataFrame) -> DataFrame:
+    """Per (day, miner): distinct headers mined, how many carry no transactions, and that share.
+
+    A pool that mines many empty blocks collects rewards without including
+    transactions; headers are distinct hashes with their latest-ingested row.
+    """
+    h = latest_headers(blocks).select("miner", "transaction_count", utc_day(F.col("timestamp")).alias("day"))
+    agg = h.groupBy("day", "miner").agg(F.count(F.lit(1)).alias("headers"),
+                                        F.count(F.when(F.col("transaction_count") == 0, 1)).alias("empty_headers"))
+    return agg.select("day", "miner", F.col("headers").cast("bigint"), F.col("empty_headers").cast("bigint"),
+                      (F.col("empty_headers") / F.col("headers")).cast("double").alias("empty_share"))
+
+
+MINER_EMPTY_BLOCK_SHARE_SQL = f"""
+SELECT {day_of('timestamp')} AS day, miner, COUNT(*)::BIGINT AS headers,
+       COUNT(*) FILTER (WHERE transaction_count = 0)::BIGINT AS empty_headers,
+       COUNT(*) FILTER (WHERE transaction_count = 0) / COUNT(*)::DOUBLE AS empty_share
+FROM {LATEST_HEADERS} GROUP BY 1, 2
+"""

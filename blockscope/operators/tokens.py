@@ -205,3 +205,23 @@ SELECT (TIMESTAMP '1970-01-01' + TO_DAYS(CAST(FLOOR(h.ts / 86400) AS INTEGER)))
        COUNT(*) FILTER (WHERE bytecode = '0x')::BIGINT AS empty_code
 FROM c JOIN h ON h.number = c.block_number GROUP BY 1
 """
+
+
+def token_holder_concentration(balances: DataFrame, k: int = 10) -> DataFrame:
+    """How concentrated each token's supply is among its positive holders.
+
+    ``hhi`` is the Herfindahl index (sum of squared shares, 1 for a single
+    holder, near 0 for a wide spread) and ``top_share`` the share held by the
+    ``k`` largest holders. Shares are taken over positive balances as doubles.
+    """
+    pos = (balances.where(~F.col("balance").startswith("-") & (F.col("balance") != "0"))
+           .select("token_address", "holder", "balance", F.col("balance").cast("double").alias("_b")))
+    totals = pos.groupBy("token_address").agg(F.count(F.lit(1)).alias("holders"), F.sum("_b").alias("_total"))
+    shares = pos.join(totals, "token_address").withColumn("_s", F.col("_b") / F.col("_total"))
+    hhi = shares.groupBy("token_address").agg(F.sum(F.col("_s") * F.col("_s")).alias("hhi"))
+    w = Window.partitionBy("token_address").orderBy(F.length("balance").desc(), F.col("balance").desc(),
+                                                    F.col("holder").asc())
+    top = (shares.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+           .groupBy("token_address").agg(F.sum("_s").alias("top_share")))
+    return (totals.join(hhi, "token_address").join(top, "token_address")
+            .select("token_address", F.col("holders").cast("bigint"), "hhi", "top_share"))

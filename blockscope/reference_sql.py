@@ -42,6 +42,7 @@ REFERENCE_SQL: dict[str, str] = {
     "decode_call_methods": chain.DECODE_CALL_METHODS_SQL,
     "daily_difficulty_median": chain.DAILY_DIFFICULTY_MEDIAN_SQL,
     "miner_share_by_day": chain.MINER_SHARE_BY_DAY_SQL,
+    "miner_empty_block_share": chain.MINER_EMPTY_BLOCK_SHARE_SQL,
     "block_interval_stats": chain.BLOCK_INTERVAL_STATS_SQL,
     "load_completeness_by_block": chain.LOAD_COMPLETENESS_BY_BLOCK_SQL,
     "rolling_7d_metrics": chain.rolling_7d_metrics_sql(_DAILY),

@@ -63,3 +63,21 @@ def test_wide_amounts_self_transfers_and_mints(spark):
     holders = top_token_holders(token_balances(transfers)).orderBy("rank").collect()
     assert [h["holder"] for h in holders] == [a, b]
     assert holders[0]["holders_total"] == 2
+
+
+def test_holder_concentration_matches_brute_force(spark, sf001):
+    transfers = extract_token_transfers(read_table(spark, sf001, "logs"))
+    balances = _brute_balances(transfers.collect())
+    by_token = defaultdict(list)
+    for (token, _), (bal, _) in balances.items():
+        if int(bal) > 0:
+            by_token[token].append(int(bal))
+    from blockscope.operators.tokens import token_holder_concentration
+    got = {r["token_address"]: r for r in token_holder_concentration(token_balances(transfers)).collect()}
+    assert got.keys() == by_token.keys()
+    for token, values in by_token.items():
+        total = float(sum(values))
+        shares = sorted((v / total for v in values), reverse=True)
+        assert got[token]["holders"] == len(values)
+        assert abs(got[token]["hhi"] - sum(s * s for s in shares)) < 1e-9
+        assert abs(got[token]["top_share"] - sum(shares[:10])) < 1e-9
