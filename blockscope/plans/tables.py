@@ -256,3 +256,24 @@ class Warehouse:
         cols = self.spark.table(backing).columns
         self._with_partition(spec, df).select(*cols).write.insertInto(backing)
         self.spark.catalog.refreshTable(backing)
+
+    def drop(self, spec: TableSpec) -> None:
+        """Unpublish the table: drop its view and the backing versions this warehouse registered.
+
+        Backing tables are external, so their files stay where they were
+        written; nothing outside the catalog is deleted.
+        """
+        self.spark.sql(f"DROP VIEW IF EXISTS {spec.name}")
+        db, table = spec.name.split(".")
+        prefix = f"{table}__w{self.id}_"
+        for t in self.spark.catalog.listTables(db):
+            if t.name.startswith(prefix):
+                self.spark.sql(f"DROP TABLE IF EXISTS {db}.{t.name}")
+        self._current.pop(spec.name, None)
+
+    def create_like(self, spec: TableSpec, name: str) -> TableSpec:
+        """An empty staging table with the target's schema, key and layout, published as ``name``."""
+        staging = TableSpec(name, spec.schema, spec.key, spec.partition, spec.partition_expr, spec.sort_by,
+                            spec.range_layout)
+        self.replace(staging, self.spark.createDataFrame([], spec.schema))
+        return staging

@@ -96,3 +96,16 @@ def test_stale_key_survives_increment_until_refresh(spark, chain):
     assert wh.read(BLOCK_TABLE).where(F.col("block_number") == some_block).count() == 1
     maintenance.refresh(wh, without, blocks)
     assert wh.read(BLOCK_TABLE).where(F.col("block_number") == some_block).count() == 0
+
+
+def test_create_like_and_drop(spark, chain):
+    tx, _ = chain
+    wh = Warehouse(spark)
+    staging = wh.create_like(BLOCK_TABLE, "ethereum.aggregate_transaction_metrics_by_block_tmp")
+    assert spark.table(staging.name).count() == 0
+    assert spark.table(staging.name).schema == spark.createDataFrame([], BLOCK_TABLE.schema).schema
+    wh.upsert(staging, block_metrics(tx))
+    assert wh.read(staging).count() == block_metrics(tx).count()
+    wh.drop(staging)
+    assert not spark.catalog.tableExists(staging.name)
+    assert not wh.exists(staging)
