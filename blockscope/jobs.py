@@ -29,6 +29,7 @@ EXAMPLE_FIRST_DAY = "2019-02-20"
 EXAMPLE_LAST_DAY = "2019-02-28"
 EXAMPLE_BACKFILL_CUTOFF = "2019-02-20 00:00:00"
 EXAMPLE_REPAIR_CUTOFF = "2019-03-15 00:00:00"
+EXAMPLE_LOAD_RUN = 1
 
 
 # -- the two aggregate tables ---------------------------------------------------------------
@@ -320,9 +321,9 @@ def quarantine_export_rejects(spark: SparkSession, root: str) -> DataFrame:
                       "err_reason")
 
 
-def recent_load_errors(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
+def recent_load_errors(spark: SparkSession, root: str, n: int = 200,
+                       run_id: int = EXAMPLE_LOAD_RUN) -> DataFrame:
     """The 200 newest load errors of a quarantine run under the report's column names."""
-    run_id = loading.new_run_id()
     bad = loading.quarantine_all(Warehouse(spark), ChainSource(spark, root).export_lines, run_id)
     return landing.recent_load_errors(bad, n, run_id)
 

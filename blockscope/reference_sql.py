@@ -61,6 +61,7 @@ REFERENCE_SQL: dict[str, str] = {
     "load_blocks_csv": landing.LOAD_BLOCKS_CSV_SQL,
     "load_logs_json": landing.LOAD_LOGS_JSON_SQL,
     "quarantine_export_rejects": landing.QUARANTINE_EXPORT_REJECTS_SQL,
+    "recent_load_errors": landing.recent_load_errors_sql(jobs.EXAMPLE_LOAD_RUN),
     "merge_landing_transactions": landing.MERGE_LANDING_TRANSACTIONS_SQL,
     "stream_load_landing_files": landing.STREAM_LOAD_LANDING_FILES_SQL,
     "extract_blocks_from_rpc": rpc.EXTRACT_BLOCKS_FROM_RPC_SQL,
