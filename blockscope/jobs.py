@@ -247,7 +247,7 @@ def extract_blocks_from_rpc(spark: SparkSession, root: str) -> DataFrame:
     """Decode block headers and write them as date-partitioned Parquet; return the files read back."""
     decoded = rpc.with_block_date(rpc.extract_blocks(ChainSource(spark, root).rpc_responses))
     path = fresh_dir(spark, "rpc-blocks")
-    lake.write_by_date(decoded, path)
+    lake.write_by_date(decoded, path, order_cols=("number",))
     cols = [c for c in decoded.columns if c != "block_date"]
     return spark.read.parquet(path).select(*cols)
 
@@ -259,7 +259,7 @@ def extract_transactions_from_rpc(spark: SparkSession, root: str) -> DataFrame:
     dates = rpc.extract_blocks(src.rpc_responses).select(
         F.col("hash").alias("block_hash"), utc_date(F.col("timestamp")).alias("block_date"))
     path = fresh_dir(spark, "rpc-transactions")
-    lake.write_by_date(txs.join(dates, "block_hash", "left"), path)
+    lake.write_by_date(txs.join(dates, "block_hash", "left"), path, order_cols=("block_number", "hash"))
     return spark.read.parquet(path).select(*txs.columns)
 
 

@@ -10,13 +10,21 @@ from blockscope.operators.cleaning import header_times
 from blockscope.schemas import TRANSACTIONS
 
 
+#: Cap on rows per written file, so a very busy date is split into several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_by_date(df: DataFrame, path: str, fmt: str = "parquet", date_col: str = "block_date",
-                  **options: str) -> None:
+                  order_cols: tuple[str, ...] = (), **options: str) -> None:
     """Write ``df`` as one folder per ``date_col`` value, replacing only the dates present in ``df``.
 
-    Rows are shuffled by date first so each date folder gets few, large files.
+    Rows are range-partitioned on the date and then ``order_cols``, so each
+    date folder gets few, large files with sorted, nearly disjoint ranges, and
+    a date holding a large share of all rows is split over several tasks
+    instead of landing in one.
     """
-    writer = (df.repartition(date_col).write.mode("overwrite").format(fmt)
+    laid = df.repartitionByRange(date_col, *order_cols).sortWithinPartitions(date_col, *order_cols)
+    writer = (laid.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
               .option("partitionOverwriteMode", "dynamic").partitionBy(date_col))
     for key, value in options.items():
         writer = writer.option(key, value)
@@ -52,26 +60,30 @@ def export_transactions_by_day(spark: SparkSession, transactions: DataFrame, blo
                                     F.col("day").cast("date").alias("block_date"))
     out = transactions.select(*EXPORTED_TRANSACTION_COLUMNS).join(h, "block_number", "left").select(
         *EXPORTED_TRANSACTION_COLUMNS, "block_date")
-    write_by_date(out, path, "csv", **CSV_OPTIONS)
+    write_by_date(out, path, "csv", order_cols=("block_number", "hash"), **CSV_OPTIONS)
     return read_by_date(spark, path, EXPORTED_TRANSACTIONS, "csv", **CSV_OPTIONS)
 
 
-def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None) -> None:
-    """Lay rows out so each file holds a disjoint, sorted range of ``key``.
+def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None,
+                    tiebreak: str | None = None) -> None:
+    """Lay rows out so each file holds a sorted, nearly disjoint range of ``key``.
 
     Parquet keeps per-file and per-row-group min/max statistics, so a range
-    filter on ``key`` skips every file outside the range.
+    filter on ``key`` skips every file outside the range. ``tiebreak`` (a
+    column with many values) lets the range partitioner split a single hot
+    ``key`` value over several files instead of one task.
     """
     parts = [files] if files else []
-    (df.repartitionByRange(*parts, F.col(key)).sortWithinPartitions(key)
-     .write.mode("errorifexists").parquet(path))
+    cols = [key] + ([tiebreak] if tiebreak else [])
+    (df.repartitionByRange(*parts, *[F.col(c) for c in cols]).sortWithinPartitions(*cols)
+     .write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
 
 
 def clustered_layout_rewrite(spark: SparkSession, transactions: DataFrame, blocks: DataFrame,
                              root: str) -> DataFrame:
     """Rewrite transactions clustered by block number and blocks by timestamp; return transactions read back."""
-    write_clustered(transactions, f"{root}/transactions", "block_number")
-    write_clustered(blocks, f"{root}/blocks", "timestamp")
+    write_clustered(transactions, f"{root}/transactions", "block_number", tiebreak="hash")
+    write_clustered(blocks, f"{root}/blocks", "timestamp", tiebreak="hash")
     return spark.read.schema(TRANSACTIONS).parquet(f"{root}/transactions")
 
 

@@ -171,7 +171,9 @@ class Warehouse:
             return df
         order = ([spec.partition] if spec.partition else []) + list(spec.sort_by)
         if spec.range_layout or not spec.partition:
-            return df.repartitionByRange(*spec.sort_by).sortWithinPartitions(*order)
+            # The key breaks ties, so one hot sort value can still be split across tasks.
+            ranged = list(spec.sort_by) + [k for k in spec.key if k not in spec.sort_by]
+            return df.repartitionByRange(*ranged).sortWithinPartitions(*order, *ranged[len(spec.sort_by):])
         return df.repartition(spec.partition).sortWithinPartitions(*order)
 
     def replace(self, spec: TableSpec, df: DataFrame) -> DataFrame:
