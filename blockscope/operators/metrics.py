@@ -18,29 +18,68 @@ from blockscope.functions.units import exact_mean, wei_to_eth
 from blockscope.schemas import BLOCK_METRICS, DAILY_METRICS, WEI, column_names
 
 
-def block_metrics(transactions: DataFrame) -> DataFrame:
+#: Largest block, in transaction rows, whose distinct values are gathered as one in-memory set.
+SET_ROWS_BOUND = 100_000
+
+#: Most oversized blocks handled by name; beyond that every block takes the shuffle-based path.
+MAX_OVERSIZED_BLOCKS = 10_000
+
+
+def _distinct_counts(tx: DataFrame, by_sets: bool) -> DataFrame:
+    new_sender = F.when(F.col("nonce") == 0, F.col("from_address"))
+    if by_sets:
+        return tx.groupBy("block_number").agg(
+            F.size(F.collect_set("hash")).alias("transactions_cnt"),
+            F.size(F.collect_set(new_sender)).alias("new_addresses"),
+            F.size(F.collect_set("from_address")).alias("unique_senders"),
+            F.size(F.collect_set("to_address")).alias("unique_receivers"))
+    return tx.groupBy("block_number").agg(
+        F.count_distinct("hash").alias("transactions_cnt"), F.count_distinct(new_sender).alias("new_addresses"),
+        F.count_distinct("from_address").alias("unique_senders"),
+        F.count_distinct("to_address").alias("unique_receivers"))
+
+
+def block_metrics(transactions: DataFrame, set_rows_bound: int = SET_ROWS_BOUND) -> DataFrame:
     """Roll transactions up to one row of eight metrics per block number.
 
     Rows are used as given: a repeated transaction counts once in the distinct
-    counts and every time in sums and the average gas price. Catalyst plans the
-    four exact distinct counts with one expand step whose first shuffle is keyed
-    by (block, value), so a very large block is spread over many tasks; sums are
-    combined map-side before the shuffle.
+    counts and every time in sums and the average gas price.
+
+    Sums and row counts per block are combined map-side and checkpointed once.
+    The four exact distinct counts then take one of two plans: a block with at
+    most ``set_rows_bound`` rows (every real block: its size is bounded by the
+    gas limit) gathers its values as in-memory sets, one shuffle and no row
+    expansion; a larger block, should one exist, goes through Catalyst's
+    expand plan, whose first shuffle is keyed by (block, value), so even a
+    block holding a large share of all rows is spread over many tasks.
     """
+    from blockscope.session import shared_dir
+
     tx = transactions.select("block_number", "hash", "nonce", "from_address", "to_address",
                              "value", "gas", "gas_price")
-    agg = tx.groupBy("block_number").agg(
-        F.count_distinct("hash").alias("transactions_cnt"),
-        F.count_distinct(F.when(F.col("nonce") == 0, F.col("from_address"))).alias("new_addresses"),
-        F.count_distinct("from_address").alias("unique_senders"),
-        F.count_distinct("to_address").alias("unique_receivers"),
+    shared_dir(tx.sparkSession)
+    sums = tx.groupBy("block_number").agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.sum("value").alias("value_transferred_wei"),
         F.sum("gas").alias("total_gas_provided"),
         F.sum(F.col("gas_price").cast(WEI)).alias("_gas_price_sum"),
         F.count("gas_price").alias("_gas_price_n"),
-    )
+    ).checkpoint(eager=True)
+    oversized = [r[0] for r in sums.where(F.col("_rows") > set_rows_bound).select("block_number")
+                 .limit(MAX_OVERSIZED_BLOCKS + 1).collect()]
+    if len(oversized) > MAX_OVERSIZED_BLOCKS:
+        counts = _distinct_counts(tx, by_sets=False)
+    elif oversized:
+        hot = F.col("block_number").isin(oversized)
+        counts = (_distinct_counts(tx.where(~hot | F.col("block_number").isNull()), by_sets=True)
+                  .unionByName(_distinct_counts(tx.where(hot), by_sets=False)))
+    else:
+        counts = _distinct_counts(tx, by_sets=True)
+    agg = sums.join(counts, sums["block_number"].eqNullSafe(counts["block_number"])).drop(counts["block_number"])
     return agg.select(
-        "block_number", "transactions_cnt", "new_addresses", "unique_senders", "unique_receivers",
+        "block_number",
+        *[F.col(c).cast("bigint").alias(c) for c in ("transactions_cnt", "new_addresses", "unique_senders",
+                                                    "unique_receivers")],
         F.col("value_transferred_wei").cast(WEI).alias("value_transferred_wei"),
         wei_to_eth(F.col("value_transferred_wei")).alias("value_transferred_eth"),
         "total_gas_provided",
