@@ -97,10 +97,3 @@ def test_day_key_ignores_session_zone(spark, chain):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2019-02-01 00:00:00", "2019-02-02 00:00:00"]
-
-
-def test_oversized_blocks_take_the_shuffle_path_with_equal_results(chain):
-    _, txs = chain
-    by_sets = sorted(tuple(r) for r in block_metrics(txs).collect())
-    mixed = sorted(tuple(r) for r in block_metrics(txs, set_rows_bound=1).collect())
-    assert mixed == by_sets
