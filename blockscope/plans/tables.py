@@ -4,11 +4,12 @@ Each published table is a view in the session catalog (``ethereum.*`` and the
 market namespaces) over a versioned backing table. Replacement writes a
 complete new version and then repoints the view in one catalog operation, so
 readers see the old or the new table and a failed build leaves the old one
-readable. Upserts rewrite only the partitions their keys fall in, with
-dynamic partition overwrite; the rows of a touched partition that were not
-recomputed are carried forward. A partition rewrite is not atomic the way a
-database transaction is: after a crash mid-commit, rerun the same increment
-(it is idempotent) to restore the touched partitions.
+readable. Upserts rewrite only the partitions their keys fall in: the new and
+the carried rows of those partitions go to a fresh folder, and only when that
+folder is complete are the catalog's partition locations pointed at it. No
+stored file is overwritten or deleted, so a crash at any moment loses no row,
+and the session's overwrite mode plays no part. Partitions are switched one by
+one; after a crash between two switches, rerun the same (idempotent) upsert.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ class TableSpec:
     sort_by: tuple[str, ...] = field(default_factory=tuple)
     #: Range-partition writes on the sort key (large tables); otherwise one task per partition value.
     range_layout: bool = False
+    #: The key fixes the partition, so a key's stored row can only lie where its new row goes.
+    key_fixes_partition: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -56,11 +59,12 @@ BLOCK_TABLE = TableSpec(
     "ethereum.aggregate_transaction_metrics_by_block", BLOCK_METRICS, ("block_number",),
     "block_bucket",
     lambda wh: F.floor(F.col("block_number") / F.lit(wh.block_bucket)).cast("bigint"),
-    ("block_number",))
+    ("block_number",), key_fixes_partition=True)
 
 DAY_TABLE = TableSpec(
     "ethereum.aggregate_metrics_by_day", DAILY_METRICS, ("day",),
-    "day_month", lambda wh: F.trunc(F.col("day").cast("date"), "month"), ("day",))
+    "day_month", lambda wh: F.trunc(F.col("day").cast("date"), "month"), ("day",),
+    key_fixes_partition=True)
 
 PRICE_TABLE = TableSpec("coinmarketcap.ethereum_usd_price_history", PRICE_HISTORY, ("day",),
                         sort_by=("day",))
@@ -81,6 +85,12 @@ LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"),
 LOAD_ERRORS_TABLE = TableSpec("ethereum.load_errors", LOAD_ERRORS, ())
 
 
+def _is_one_of(column: Column, values: set) -> Column:
+    """Membership in a small set of values that may include null."""
+    known = column.isin([v for v in values if v is not None])
+    return known | column.isNull() if None in values else known
+
+
 class Warehouse:
     """Published tables below one shared folder, exposed as catalog views.
 
@@ -217,20 +227,23 @@ class Warehouse:
         if not self.exists(spec):
             self.replace(spec, staged.select(*spec.columns))
             return staged.count()
-        backing = self.backing(spec)
+        table = self.spark.table(self.backing(spec))
         if spec.partition:
             per_part = staged.groupBy(spec.partition).count().collect()
             n = sum(r["count"] for r in per_part)
-            touched = [r[0] for r in per_part]
+            touched = {r[0] for r in per_part}
         else:
             n = staged.count()
         if n == 0:
             return 0
-        table = self.spark.table(backing)
+        keys = staged.select(*spec.key)
         stored = table
         if spec.partition:
-            stored = table.where(F.col(spec.partition).isin(touched))
-        keys = staged.select(*spec.key)
+            if not spec.key_fixes_partition:
+                moved = (table.select(spec.partition, *spec.key).join(keys, list(spec.key), "left_semi")
+                         .select(spec.partition).distinct())
+                touched |= {r[0] for r in moved.collect()}
+            stored = table.where(_is_one_of(F.col(spec.partition), touched))
         kept = stored.join(keys, list(spec.key), "left_anti")
         fresh = staged.select(*table.columns)
         if prefer is not None:
@@ -241,14 +254,33 @@ class Warehouse:
             # An unpartitioned table is small: publish the merged rows as a new version.
             self.replace(spec, merged.checkpoint(eager=True).select(*spec.columns))
             return n
-        merged = self._laid_out(spec, merged)
-        # Dynamic overwrite stages the new files and swaps partitions only at job commit, so reading
-        # the partitions being replaced within the same job is safe.
-        (merged.select(*table.columns).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(backing, overwrite=True))
-        self.spark.catalog.refreshTable(backing)
+        self.replace_partitions(spec, merged, touched)
         return n
 
+    def replace_partitions(self, spec: TableSpec, rows: DataFrame, values: set) -> None:
+        """Make ``rows`` the whole content of the partitions named in ``values``.
+
+        ``rows`` may read the partitions it replaces. They are written to a
+        fresh folder first; then each partition's location is switched, and a
+        partition left without rows is unregistered.
+        """
+        backing = self.backing(spec)
+        db, table = spec.name.split(".")
+        path = f"{self.root}/{db}/{table}/p{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
+        columns = self.spark.table(backing).schema
+        self._laid_out(spec, rows.select(*columns.names)).write.partitionBy(spec.partition).parquet(path)
+        filled = {r[0] for r in self.spark.read.schema(columns).parquet(path)
+                  .select(spec.partition).distinct().collect()}
+        for value in values | filled:
+            part = f"PARTITION ({spec.partition} = {'NULL' if value is None else repr(str(value))})"
+            if value in filled:
+                folder = f"{path}/{spec.partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+                self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
+                self.spark.sql(f"ALTER TABLE {backing} {part} SET LOCATION '{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {backing} DROP IF EXISTS {part}")
+        self.spark.catalog.refreshTable(backing)
+
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows to the table (creating it with these rows when absent)."""
         if not self.exists(spec):

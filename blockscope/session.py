@@ -27,7 +27,6 @@ def build_session(master: str = "local[*]", app: str = "blockscope",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in extra.items():
         builder = builder.config(key, value)

@@ -102,11 +102,7 @@ def dedupe_first_seen(spark: SparkSession, wh: Warehouse, landing_path: str, che
                                 latest=False)
         seen = wh.read(FIRST_SEEN_TABLE).where(F.col("batch_id") < F.lit(batch_id)).select("hash")
         fresh = earliest.join(seen, "hash", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        fresh = fresh.checkpoint(eager=True)
-        backing = wh.backing(FIRST_SEEN_TABLE)
-        (fresh.select(*spark.table(backing).columns).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(backing, overwrite=True))
-        spark.catalog.refreshTable(backing)
+        wh.replace_partitions(FIRST_SEEN_TABLE, fresh, {batch_id})
 
     run_available(file_stream(spark, landing_path, TRANSACTIONS, files_per_batch), batch, checkpoint)
     return wh.snapshot(FIRST_SEEN_TABLE).select(*cols)

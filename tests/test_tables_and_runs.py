@@ -109,3 +109,47 @@ def test_create_like_and_drop(spark, chain):
     wh.drop(staging)
     assert not spark.catalog.tableExists(staging.name)
     assert not wh.exists(staging)
+
+
+def test_upsert_moves_a_key_between_partitions_without_the_dynamic_overwrite_setting(spark):
+    """A hash re-delivered for a block in another partition is stored once; carried rows stay."""
+    import decimal
+
+    from blockscope.plans.tables import TRANSACTIONS_TABLE, Warehouse
+    from blockscope.schemas import TRANSACTIONS
+    import datetime as dt
+
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").upper() == "STATIC"
+
+    def row(tx_hash, block, hour):
+        one = decimal.Decimal(1)
+        return (tx_hash, 0, "0xb", block, 0, "0xa", "0xc", one, 1, 1, "0x", dt.datetime(2019, 1, 1, hour))
+
+    wh = Warehouse(spark, block_bucket=10)
+    wh.upsert(TRANSACTIONS_TABLE, spark.createDataFrame([row("h1", 1, 1), row("h2", 2, 1), row("h3", 55, 1)],
+                                                        TRANSACTIONS))
+    wh.upsert(TRANSACTIONS_TABLE, spark.createDataFrame([row("h1", 31, 2), row("h3", 56, 2)], TRANSACTIONS))
+    stored = {(r["hash"], r["block_number"]) for r in wh.read(TRANSACTIONS_TABLE).collect()}
+    assert stored == {("h1", 31), ("h2", 2), ("h3", 56)}
+    wh.upsert(TRANSACTIONS_TABLE, spark.createDataFrame([row("h2", 33, 3)], TRANSACTIONS))
+    stored = {(r["hash"], r["block_number"]) for r in wh.read(TRANSACTIONS_TABLE).collect()}
+    assert stored == {("h1", 31), ("h2", 33), ("h3", 56)}
+
+
+def test_a_failed_partition_write_loses_no_stored_row(spark):
+    """An upsert whose write fails midway leaves every stored row readable, and a rerun completes it."""
+    import pytest
+    from pyspark.sql import functions as F
+
+    from blockscope.plans.tables import BLOCK_TABLE, Warehouse
+
+    wh = Warehouse(spark, block_bucket=10)
+    columns = [f.name for f in BLOCK_TABLE.schema.fields]
+    rows = spark.range(30).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in BLOCK_TABLE.schema.fields])
+    wh.upsert(BLOCK_TABLE, rows)
+    broken = rows.withColumn(columns[1], F.raise_error(F.lit("lost executor")).cast("bigint"))
+    with pytest.raises(Exception):
+        wh.replace_partitions(BLOCK_TABLE, wh._with_partition(BLOCK_TABLE, broken), {0, 1})
+    assert wh.read(BLOCK_TABLE).count() == 30
+    wh.upsert(BLOCK_TABLE, rows.where("block_number < 3"))
+    assert wh.read(BLOCK_TABLE).count() == 30
