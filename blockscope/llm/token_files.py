@@ -8,8 +8,10 @@ ids of a few documents without reading a whole row group.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,8 +37,8 @@ _SPACES = byte_table(WORD_BREAKS)
 _LETTERS = byte_table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 _MARKS = byte_table(b".,;:!?#*$%&|<>()[]{}\"-_=+/@~^")
 
-#: Encoded pieces that a task remembers at most; beyond it, it starts anew.
-REMEMBERED = 400_000
+#: Encoded pieces that a worker process remembers, also from one task to the next.
+REMEMBERED = 300_000
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -63,27 +65,42 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _numbers(self, distinct: list[bytes]) -> np.ndarray:
-        """The place of each piece in the table of known ids, after encoding the new ones."""
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        new = [p for p in distinct if p not in self.known]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+    def _encoded(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given pieces and the pieces' lengths, in blocks that keep little in memory."""
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(pieces), 8192):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                [p.decode() for p in pieces[start:start + 8192]], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _table(self, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and bounds of known and new pieces, and the place of each given piece among them.
+
+        The first ``REMEMBERED`` pieces are kept for later slices; they are mostly the frequent ones.
+        """
+        get, count = self.known.get, len(self.known)
+        at = np.fromiter((get(p, -1) for p in distinct), np.int64, len(distinct))
+        fresh = np.flatnonzero(at < 0)
+        at[fresh] = count + np.arange(len(fresh))
+        new = [distinct[i] for i in fresh.tolist()]
+        ids, lengths = self._encoded(new)
+        table = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        room = min(max(0, REMEMBERED - count), len(new))
+        if room:
+            self.known.update(zip(new[:room], range(count, count + room)))
+            self.ends = table[1][:count + room + 1].copy()
+            self.ids = table[0][:self.ends[-1]].copy()
+        return *table, at
 
     def encode(self, column: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice and the n + 1 bounds of its rows; every row closes with ``end_id`` if given."""
@@ -96,16 +113,23 @@ class PieceEncoder:
         starts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
-        codes = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
-        count = (self.ends[1:] - self.ends[:-1])[codes]
+        known, ends, at = self._table(pieces.dictionary.to_pylist())
+        codes = at[pieces.indices.to_numpy()]
+        count = (ends[1:] - ends[:-1])[codes]
         total = np.concatenate([[0], np.cumsum(count)])
-        flat = self.ids[np.repeat(self.ends[codes] - total[:-1], count) + np.arange(total[-1])]
+        flat = known[np.repeat(ends[codes] - total[:-1], count) + np.arange(total[-1])]
         rows = total[np.searchsorted(starts, bounds)]
         if end_id is None:
             return flat, rows
         return np.insert(flat, rows[1:], np.int32(end_id)), rows + np.arange(len(rows))
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """This process's encoder, which later tasks find with its pieces."""
+    return PieceEncoder(tokenizer_file)
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int | None) -> None:
     """Encode every whole text and write ``SCHEMA`` to ``folder`` in ascending order of ``doc_id``.
 
@@ -113,7 +137,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     other, ordered by a hash of their text. The tokenizer file must lie at the same path on every worker.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = PieceEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, before = piece_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         for rows in text_slices(batches):
             ids, ends = encoder.encode(rows.column("text"), end_id)
             yield pa.RecordBatch.from_arrays(
