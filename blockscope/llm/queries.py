@@ -91,4 +91,4 @@ def cut_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that repeat an earlier one, exactly or nearly, with both places."""
-    return passages.repeated_passages(table(spark, root, "documents"))
+    return passages.repeated_passages(spark, table(spark, root, "documents"))
