@@ -249,7 +249,7 @@ def extract_blocks_from_rpc(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "rpc-blocks")
     lake.write_by_date(decoded, path, order_cols=("number",))
     cols = [c for c in decoded.columns if c != "block_date"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(decoded.schema).parquet(path).select(*cols)
 
 
 def extract_transactions_from_rpc(spark: SparkSession, root: str) -> DataFrame:
@@ -259,8 +259,9 @@ def extract_transactions_from_rpc(spark: SparkSession, root: str) -> DataFrame:
     dates = rpc.extract_blocks(src.rpc_responses).select(
         F.col("hash").alias("block_hash"), utc_date(F.col("timestamp")).alias("block_date"))
     path = fresh_dir(spark, "rpc-transactions")
-    lake.write_by_date(txs.join(dates, "block_hash", "left"), path, order_cols=("block_number", "hash"))
-    return spark.read.parquet(path).select(*txs.columns)
+    dated = txs.join(dates, "block_hash", "left")
+    lake.write_by_date(dated, path, order_cols=("block_number", "hash"))
+    return spark.read.schema(dated.schema).parquet(path).select(*txs.columns)
 
 
 def extract_receipts_from_rpc(spark: SparkSession, root: str) -> DataFrame:

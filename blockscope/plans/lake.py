@@ -40,8 +40,13 @@ def read_by_date(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
-#: CSV settings for exported files: a header line per file, empty field = null, "" = empty text.
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "escape": '"'}
+#: CSV settings for exported files: a header line per file, empty field = null, "" = empty text, text kept exactly.
+_EXACT_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = {**_EXACT_TEXT, "nullValue": "", "emptyValue": '""'}
+
+#: Readers replace an empty field by the null marker first, so the marker must be a text that no field holds.
+CSV_READ_OPTIONS = {**_EXACT_TEXT, "nullValue": "\x00null\x00", "emptyValue": "", "multiLine": "true"}
 
 EXPORTED_TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields if f.name != "ingested_at"]
 EXPORTED_TRANSACTIONS = T.StructType(
@@ -60,8 +65,8 @@ def export_transactions_by_day(spark: SparkSession, transactions: DataFrame, blo
                                     F.col("day").cast("date").alias("block_date"))
     out = transactions.select(*EXPORTED_TRANSACTION_COLUMNS).join(h, "block_number", "left").select(
         *EXPORTED_TRANSACTION_COLUMNS, "block_date")
-    write_by_date(out, path, "csv", order_cols=("block_number", "hash"), **CSV_OPTIONS)
-    return read_by_date(spark, path, EXPORTED_TRANSACTIONS, "csv", **CSV_OPTIONS)
+    write_by_date(out, path, "csv", order_cols=("block_number", "hash"), **CSV_WRITE_OPTIONS)
+    return read_by_date(spark, path, EXPORTED_TRANSACTIONS, "csv", **CSV_READ_OPTIONS)
 
 
 def write_clustered(df: DataFrame, path: str, key: str, files: int | None = None,

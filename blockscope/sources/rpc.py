@@ -46,18 +46,18 @@ def _envelope(result_type: T.DataType) -> T.StructType:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``problem``: null for a usable body, else 'unparseable', 'error' or 'null_result'."""
     keys = F.json_object_keys("body")
-    result_is_object = F.json_object_keys(F.get_json_object("body", "$.result")).isNotNull()
     problem = (F.when(keys.isNull(), "unparseable")
                .when(F.array_contains(keys, "error"), "error")
                .when(~F.array_contains(keys, "result") | F.get_json_object("body", "$.result").isNull(),
-                     "null_result")
-               .when(~result_is_object, "null_result"))
+                     "null_result"))
     return responses.withColumn("problem", problem)
 
 
 def usable(responses: DataFrame, method: str, result_schema: T.StructType) -> DataFrame:
     """Responses of ``method`` whose body is a JSON object with a non-null object ``result``, parsed."""
-    r = classify_responses(responses.where(F.col("method") == method)).where(F.col("problem").isNull())
+    result_is_object = F.json_object_keys(F.get_json_object("body", "$.result")).isNotNull()
+    r = (classify_responses(responses.where(F.col("method") == method))
+         .where(F.col("problem").isNull() & result_is_object))
     return r.withColumn("_p", F.from_json("body", _envelope(result_schema))).select(
         "request_id", "fetched_at", F.col("_p.result").alias("result"))
 
