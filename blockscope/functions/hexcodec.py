@@ -15,6 +15,7 @@ from blockscope.schemas import WEI
 
 _HEX_QUANTITY = r"^0[xX][0-9a-fA-F]+$"
 _TWO_32 = 4294967296
+_TO_THE_END = 2 ** 31 - 1
 
 
 def _col(c) -> Column:
@@ -28,7 +29,7 @@ def is_hex_quantity(text) -> Column:
 
 def _digits(text) -> Column:
     """Lower-case hex digits without the prefix and leading zeros ('' for zero)."""
-    return F.regexp_replace(F.lower(F.substring(_col(text), 3, 1 << 20)), "^0+", "")
+    return F.regexp_replace(F.lower(F.substring(_col(text), 3, _TO_THE_END)), "^0+", "")
 
 
 def hex_to_decimal(text) -> Column:
@@ -61,13 +62,15 @@ def hex_to_long(text) -> Column:
 def hex_limbs(text, limbs: int = 8) -> Column:
     """A hex quantity of up to ``8 * limbs`` digits → array of 32-bit limbs, least significant first.
 
+    Larger quantities give null.
+
     Lets exact sums of 256-bit amounts run as ``limbs`` ordinary decimal sums;
     the carries are resolved once per group afterwards.
     """
     t = _col(text)
-    digits = F.lower(F.substring(t, 3, 1 << 20))
+    digits = _digits(t)
     padded = F.lpad(digits, 8 * limbs, "0")
-    return F.array(*[
+    return F.when(F.length(digits) <= 8 * limbs, F.array(*[
         F.conv(F.substring(padded, 8 * (limbs - 1 - i) + 1, 8), 16, 10).cast("bigint")
         for i in range(limbs)
-    ])
+    ]))

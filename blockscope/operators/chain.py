@@ -28,6 +28,10 @@ RUN_HOUR_UTC = 2
 
 
 # -- addresses ---------------------------------------------------------------------------------
+#: What transfers between addresses need; leaves the long call data out of scans, sorts and shuffles.
+_TRANSFER_COLUMNS = ("hash", "block_number", "from_address", "to_address", "value", "ingested_at")
+
+
 def daily_active_addresses(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Truly distinct senders, receivers and active addresses per header day."""
     tx = with_header_day(transactions.select("block_number", "from_address", "to_address"), blocks)
@@ -88,8 +92,8 @@ def top_receivers_by_day(transactions: DataFrame, blocks: DataFrame, k: int = 10
     counts = (tx.select("day", "to_address", "hash").distinct()
               .groupBy("day", "to_address").agg(F.count(F.lit(1)).alias("tx_count")))
     day_total = tx.select("day", "hash").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("_day_tx"))
-    first = with_header_day(first_deliveries(transactions).where(F.col("to_address").isNotNull())
-                            .select("block_number", F.lower("to_address").alias("to_address"), "value"), blocks)
+    first = with_header_day(first_deliveries(transactions.select(*_TRANSFER_COLUMNS))
+                            .where(F.col("to_address").isNotNull()).select("block_number", F.lower("to_address").alias("to_address"), "value"), blocks)
     values = first.groupBy("day", "to_address").agg(F.sum("value").alias("value_wei"))
     w = Window.partitionBy("day").orderBy(F.col("tx_count").desc(), F.col("to_address").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -101,7 +105,7 @@ def top_receivers_by_day(transactions: DataFrame, blocks: DataFrame, k: int = 10
 
 def address_daily_flows(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per (lower-cased address, day): transactions and wei sent and received, and the net."""
-    tx = with_header_day(first_deliveries(transactions)
+    tx = with_header_day(first_deliveries(transactions.select(*_TRANSFER_COLUMNS))
                          .select("block_number", F.lower("from_address").alias("f"),
                                  F.lower("to_address").alias("t"), "value"), blocks)
     zero = F.lit(0).cast(WEI)
@@ -126,8 +130,8 @@ def sender_activity_sessions(transactions: DataFrame, blocks: DataFrame,
     spread over one task per day; sessions that continue across midnight are
     then stitched over the much smaller list of per-day sessions.
     """
-    tx = with_header_day(first_deliveries(transactions).select("hash", "block_number", "from_address", "to_address"),
-                         blocks).where(F.col("from_address").isNotNull())
+    tx = with_header_day(first_deliveries(transactions.select(*_TRANSFER_COLUMNS))
+                         .select("hash", "block_number", "from_address", "to_address"), blocks).where(F.col("from_address").isNotNull())
     tx = tx.withColumn("t", F.col("block_time")).withColumn("d", F.col("day"))
     w_local = Window.partitionBy("from_address", "d").orderBy("t", "hash")
     tx = tx.withColumn("_gap", F.col("t") - F.lag("t").over(w_local))
