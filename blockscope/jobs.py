@@ -3,7 +3,8 @@
 Every job takes ``(spark, root)``, where ``root`` is a folder holding one
 Parquet dataset per raw table (``blocks.parquet``, ``transactions.parquet``, ...).
 Jobs that publish tables write them to a new warehouse folder under the
-session's shared ``spark.checkpoint.dir`` and return what was published.
+session's shared ``spark.checkpoint.dir`` and return what was published; those
+with a ``location`` add to the warehouse that lies there instead.
 Jobs with parameters take them as keyword arguments; the defaults are example
 values inside the chain's covered period (2019-01-01 to 2019-03-31 UTC).
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blockscope.catalog import ChainSource
 from blockscope.functions.time import day_bounds, utc_date
-from blockscope.operators import approx, chain, cleaning, market, metrics, tokens
+from blockscope.operators import approx, chain, cleaning, market, metrics, tokens, trends
 from blockscope.plans import lake, loading, maintenance, sql
 from blockscope.session import fresh_dir
 from blockscope.sources import landing, quality, rpc
@@ -30,6 +31,7 @@ EXAMPLE_LAST_DAY = "2019-02-28"
 EXAMPLE_BACKFILL_CUTOFF = "2019-02-20 00:00:00"
 EXAMPLE_REPAIR_CUTOFF = "2019-03-15 00:00:00"
 EXAMPLE_LOAD_RUN = 1
+EXAMPLE_RUNS = ("2019-03-25", "2019-03-31")
 
 
 # -- the two aggregate tables ---------------------------------------------------------------
@@ -115,6 +117,27 @@ def repair_late_days(spark: SparkSession, root: str, cutoff: str = EXAMPLE_REPAI
     return wh.snapshot(DAY_TABLE)
 
 
+def scheduled_daily_runs(spark: SparkSession, root: str, first_ds: str = EXAMPLE_RUNS[0],
+                         last_ds: str = EXAMPLE_RUNS[1], location: str | None = None) -> DataFrame:
+    """Run the daily job once per date on a warehouse that persists; returns the day table after the last run.
+
+    Each run opens the warehouse by its ``location`` alone, stores the rows that
+    arrived since the run before, and increments its date over the stored rows.
+    """
+    src = ChainSource(spark, root)
+    location = location or fresh_dir(spark, "warehouse")
+    maintenance.start_warehouse(Warehouse(spark, location), src.transactions, src.blocks,
+                                f"{first_ds} {maintenance.RUN_TIME}")
+    for ds in maintenance.dates_between(first_ds, last_ds):
+        maintenance.scheduled_run(Warehouse(spark, location), src.transactions, src.blocks, ds)
+    return Warehouse(spark, location).snapshot(DAY_TABLE)
+
+
+def stale_published_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Days and metrics that scheduled runs published and that later arrivals have made out of date."""
+    return maintenance.changed_metrics(scheduled_daily_runs(spark, root), daily_metrics(spark, root))
+
+
 # -- cleaning and chain analyses ------------------------------------------------------------
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
     """One row per transaction hash, its latest delivery, with the number of copies seen."""
@@ -145,6 +168,14 @@ sender_activity_sessions = _tx_blocks(chain.sender_activity_sessions)
 late_arrival_report = _tx_blocks(chain.late_arrival_report)
 
 
+fee_price_elasticity = _tx_blocks(trends.fee_price_elasticity)
+
+
+def address_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the addresses first active in a week are active again in each later week."""
+    return trends.address_cohort_retention(address_daily_flows(spark, root))
+
+
 def decode_call_methods(spark: SparkSession, root: str) -> DataFrame:
     """Contract calls per called address and four-byte method selector, with distinct senders."""
     return chain.decode_call_methods(ChainSource(spark, root).transactions)
@@ -300,24 +331,27 @@ def clustered_layout_rewrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- landing-area loads -----------------------------------------------------------------------
-def load_transactions_csv(spark: SparkSession, root: str, max_errors: int | None = None) -> DataFrame:
+def load_transactions_csv(spark: SparkSession, root: str, max_errors: int | None = None,
+                          location: str | None = None) -> DataFrame:
     """Load landed transaction files into ``ethereum.transactions``; rejects go to the quarantine table."""
-    return loading.load_landing(Warehouse(spark), ChainSource(spark, root).export_lines, "transactions", max_errors)
+    return loading.load_landing(Warehouse(spark, location), ChainSource(spark, root).export_lines, "transactions", max_errors)
 
 
-def load_blocks_csv(spark: SparkSession, root: str, max_errors: int | None = None) -> DataFrame:
+def load_blocks_csv(spark: SparkSession, root: str, max_errors: int | None = None,
+                    location: str | None = None) -> DataFrame:
     """Load landed block CSV files into ``ethereum.blocks``; rejects go to the quarantine table."""
-    return loading.load_landing(Warehouse(spark), ChainSource(spark, root).export_lines, "blocks", max_errors)
+    return loading.load_landing(Warehouse(spark, location), ChainSource(spark, root).export_lines, "blocks", max_errors)
 
 
-def load_logs_json(spark: SparkSession, root: str, max_errors: int | None = None) -> DataFrame:
+def load_logs_json(spark: SparkSession, root: str, max_errors: int | None = None,
+                   location: str | None = None) -> DataFrame:
     """Load landed JSON-lines log files into ``ethereum.logs``; rejects go to the quarantine table."""
-    return loading.load_landing(Warehouse(spark), ChainSource(spark, root).export_lines, "logs", max_errors)
+    return loading.load_landing(Warehouse(spark, location), ChainSource(spark, root).export_lines, "logs", max_errors)
 
 
-def quarantine_export_rejects(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_export_rejects(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Quarantine every rejected landing line; returns them (the quarantine table also keeps the type)."""
-    bad = loading.quarantine_all(Warehouse(spark), ChainSource(spark, root).export_lines)
+    bad = loading.quarantine_all(Warehouse(spark, location), ChainSource(spark, root).export_lines)
     return bad.select("starttime", "filename", "line_number", "colname", "pos", "raw_line", "raw_field_value",
                       "err_reason")
 
@@ -342,19 +376,19 @@ def chain_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- market downloads -------------------------------------------------------------------------
-def load_price_history(spark: SparkSession, root: str) -> DataFrame:
+def load_price_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load the daily ETH/USD price download into its keyed table, quarantining rejected lines."""
-    return loading.load_market(Warehouse(spark), ChainSource(spark, root).market_lines, "coinmarketcap")
+    return loading.load_market(Warehouse(spark, location), ChainSource(spark, root).market_lines, "coinmarketcap")
 
 
-def load_network_history(spark: SparkSession, root: str) -> DataFrame:
+def load_network_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load the daily network and valuation download into its keyed table."""
-    return loading.load_market(Warehouse(spark), ChainSource(spark, root).market_lines, "coinmetrics")
+    return loading.load_market(Warehouse(spark, location), ChainSource(spark, root).market_lines, "coinmetrics")
 
 
-def load_shiller_pe(spark: SparkSession, root: str) -> DataFrame:
+def load_shiller_pe(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load the monthly Shiller P/E download into its keyed table."""
-    return loading.load_market(Warehouse(spark), ChainSource(spark, root).market_lines, "multpl")
+    return loading.load_market(Warehouse(spark, location), ChainSource(spark, root).market_lines, "multpl")
 
 
 def market_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -419,6 +453,11 @@ def metcalfe_regression(spark: SparkSession, root: str) -> DataFrame:
     return market.metcalfe_regression(daily_active_addresses(spark, root), _prices(spark, root))
 
 
+def metric_price_correlations(spark: SparkSession, root: str, max_lag: int = 7) -> DataFrame:
+    """Which network metrics move with the ETH price, or up to ``max_lag`` days ahead of it."""
+    return trends.metric_price_correlations(daily_metrics(spark, root), price_returns_volatility(spark, root), max_lag)
+
+
 def whale_transfers(spark: SparkSession, root: str, min_wei: int = 10 ** 21) -> DataFrame:
     """Transactions moving at least ``min_wei``, with block time and dollar value."""
     src = ChainSource(spark, root)
@@ -438,15 +477,19 @@ def approx_top_receivers(spark: SparkSession, root: str) -> DataFrame:
 
 # -- ad hoc SQL -------------------------------------------------------------------------------
 def analyst_sql(spark: SparkSession, root: str, text: str = sql.DAILY_VALUE_USD_SQL,
-                first_day: str = EXAMPLE_FIRST_DAY, **params) -> DataFrame:
-    """Publish the aggregate and market tables, expose the raw tables, then run ``text`` with parameters."""
+                first_day: str = EXAMPLE_FIRST_DAY, location: str | None = None, **params) -> DataFrame:
+    """Publish the aggregate and market tables, then run ``text`` with parameters.
+
+    Chain tables that were loaded into the warehouse at ``location`` are read as
+    loaded; the others are read from the raw files.
+    """
     import datetime as _dt
 
     src = ChainSource(spark, root)
-    wh = Warehouse(spark)
+    wh = Warehouse(spark, location)
     maintenance.refresh(wh, src.transactions, src.blocks)
     for source in ("coinmarketcap", "coinmetrics", "multpl"):
         loading.load_market(wh, src.market_lines, source)
-    sql.expose_raw_tables(spark, root, wh.root)
+    sql.expose_raw_tables(wh, root)
     day = _dt.datetime.fromisoformat(first_day)
     return sql.run_sql(spark, text, first_day=day, **params)

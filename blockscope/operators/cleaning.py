@@ -60,16 +60,17 @@ def with_header_day(df: DataFrame, blocks: DataFrame, number_col: str = "block_n
     return (df.join(h, df[number_col] == h["_number"], how).drop("_number"))
 
 
-def canonical_blocks(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
+def canonical_blocks(blocks: DataFrame, transactions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One canonical header per block number, dropping orphaned siblings.
 
     Preference for the hash: one that the next block's ``parent_hash`` names;
     else one that loaded transactions of that number carry as ``block_hash``;
     else the hash of the latest-ingested row. Remaining ties go to the
-    smallest hash. The values are those of the latest-ingested row with that hash.
+    smallest hash. The values are those of the latest-ingested row with that hash;
+    ``extra`` names further header columns to return.
     """
     cols = ["number", "hash", "parent_hash", "miner", "difficulty", "total_difficulty", "size",
-            "gas_used", "timestamp", "transaction_count", "ingested_at"]
+            "gas_used", "timestamp", "transaction_count", "ingested_at", *extra]
     b = blocks.select(*cols)
     per_hash = pick_per_key(b, ["number", "hash"], _ingest_order(), latest=True,
                             extra={"_rows": F.count(F.lit(1))})

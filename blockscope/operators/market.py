@@ -107,10 +107,13 @@ def metcalfe_regression(active: DataFrame, prices: DataFrame) -> DataFrame:
 
 def whale_transfers(transactions: DataFrame, blocks: DataFrame, prices: DataFrame,
                     min_wei: int = 10 ** 21) -> DataFrame:
-    """Transactions moving at least ``min_wei``, with block time and dollar value at that day's close."""
-    tx = first_deliveries(transactions.select("hash", "block_number", "from_address", "to_address", "value",
-                                              "ingested_at"))
-    tx = tx.where(F.col("value") >= F.lit(Decimal(min_wei)).cast("decimal(38,0)"))
+    """Transactions moving at least ``min_wei``, with block time and dollar value at that day's close.
+
+    Repeats are resolved only for hashes that reach the threshold in some delivery.
+    """
+    large = F.col("value") >= F.lit(Decimal(min_wei)).cast("decimal(38,0)")
+    tx = transactions.select("hash", "block_number", "from_address", "to_address", "value", "ingested_at")
+    tx = first_deliveries(tx.join(tx.where(large).select("hash").distinct(), "hash", "left_semi")).where(large)
     h = header_times(blocks).select(F.col("number").alias("block_number"), "block_time", "day")
     tx = tx.join(h, "block_number", "left")
     tx = join_small(tx, prices.select("day", "close"), "day")

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockscope.functions.time import day_bounds, parse_cutoff, range_bounds, utc_day
 from blockscope.operators.metrics import (BlockRange, block_metrics, block_metrics_between, block_range,
                                           daily_metrics, daily_metrics_between)
-from blockscope.plans.tables import BLOCK_TABLE, DAY_TABLE, Warehouse
+from blockscope.plans.tables import BLOCK_TABLE, BLOCKS_TABLE, DAY_TABLE, TRANSACTIONS_TABLE, TableSpec, Warehouse
+
+#: Block numbers are looked up in runs of this many when late rows are absorbed.
+NUMBER_RUN = 1_000
+
+#: UTC time of day at which the run for the previous date takes place.
+RUN_TIME = "02:00:00"
 
 
 def refresh(wh: Warehouse, transactions: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -75,6 +81,52 @@ def arrived_since(df: DataFrame, cutoff) -> DataFrame:
     return df.where(F.col("ingested_at") >= F.lit(parse_cutoff(cutoff)))
 
 
+def run_time(ds: str) -> str:
+    """When the run for date ``ds`` takes place: early on the next day."""
+    return f"{_dt.date.fromisoformat(ds) + _dt.timedelta(days=1)} {RUN_TIME}"
+
+
+def append_arrivals(wh: Warehouse, spec: TableSpec, rows: DataFrame, cutoff) -> None:
+    """Append the rows that arrived before ``cutoff`` and after everything stored so far.
+
+    A run takes all rows before its cutoff, so the newest stored arrival marks
+    where it ended: a repeated run appends nothing, and a run after a missed
+    one catches up.
+    """
+    wh.ensure(spec)
+    newest = wh.read(spec).agg(F.max("ingested_at").cast("string")).first()[0]
+    new = arrived_before(rows, cutoff)
+    if newest is not None:
+        new = new.where(F.col("ingested_at") > F.lit(newest).cast("timestamp_ntz"))
+    wh.append(spec, new)
+
+
+def start_warehouse(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, cutoff) -> None:
+    """Store the rows that arrived before ``cutoff`` and build both aggregate tables over them."""
+    append_arrivals(wh, TRANSACTIONS_TABLE, transactions, cutoff)
+    append_arrivals(wh, BLOCKS_TABLE, blocks, cutoff)
+    refresh(wh, wh.read(TRANSACTIONS_TABLE), wh.read(BLOCKS_TABLE))
+
+
+def scheduled_run(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, ds: str) -> BlockRange:
+    """The daily run for ``ds`` on a warehouse that persists: store new arrivals, then increment the date."""
+    append_arrivals(wh, TRANSACTIONS_TABLE, transactions, run_time(ds))
+    append_arrivals(wh, BLOCKS_TABLE, blocks, run_time(ds))
+    return increment(wh, wh.read(TRANSACTIONS_TABLE), wh.read(BLOCKS_TABLE), ds)
+
+
+def changed_metrics(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Days and metrics whose values differ between two day tables, as exact text; null where a day is missing."""
+    def as_text(df: DataFrame, side: str) -> DataFrame:
+        return df.select("day", F.struct(*[F.col(c).cast("string").alias(c) for c in names]).alias(side))
+
+    names = [c for c in rebuilt.columns if c != "day"]
+    both = as_text(published, "p").join(as_text(rebuilt, "r"), "day", "full_outer")
+    each = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"p.{c}").alias("published"),
+                              F.col(f"r.{c}").alias("rebuilt")) for c in names])
+    return (both.select("day", F.inline(each)).where(~F.col("published").eqNullSafe(F.col("rebuilt"))))
+
+
 def touched_days(blocks: DataFrame, new_blocks: DataFrame, new_transactions: DataFrame) -> DataFrame:
     """UTC days (as dates) that late rows touch: a new header's day, or the day of any header
     (old or new) of a block that received a new transaction."""
@@ -97,6 +149,21 @@ def day_spans(days: list[_dt.date]) -> list[tuple[int, int]]:
     return spans
 
 
+def in_number_runs(column: str, numbers: DataFrame, run: int = NUMBER_RUN) -> Column:
+    """A filter on ``column`` that covers ``numbers`` by a few ranges, so scans skip the history between them."""
+    runs = sorted(r[0] for r in numbers.select(F.floor(F.col("number") / F.lit(run)).alias("r")).distinct().collect())
+    spans: list[list[int]] = []
+    for r in runs:
+        if spans and spans[-1][1] + 1 == r:
+            spans[-1][1] = r
+        else:
+            spans.append([r, r])
+    inside = F.lit(False)
+    for first, last in spans:
+        inside = inside | F.col(column).between(F.lit(first * run), F.lit(last * run + run - 1))
+    return inside
+
+
 def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_transactions: DataFrame,
                 new_blocks: DataFrame) -> list:
     """Recompute exactly the days that new rows touch, from all stored rows.
@@ -104,8 +171,8 @@ def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_t
     Block rows are recomputed for every block of a touched day and every block
     that received a new transaction; then each touched day is recomputed from
     its headers and the updated block table. Only the touched days' headers
-    and the affected block-number range of transactions are read. Returns the
-    touched days (as UTC midnights).
+    and the affected runs of block numbers are read, so one old late row does
+    not bring in all history since. Returns the touched days (as UTC midnights).
     """
     wh.create_tables(BLOCK_TABLE, DAY_TABLE)
     days = sorted(r["day"] for r in touched_days(blocks, new_blocks, new_transactions).collect())
@@ -115,10 +182,9 @@ def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_t
         in_days = in_days | F.col("timestamp").between(F.lit(start), F.lit(end))
     day_blocks = blocks.where(in_days)
     numbers = day_blocks.select("number").unionByName(new_numbers).distinct().checkpoint(eager=True)
-    bounds = numbers.agg(F.min("number").alias("lo"), F.max("number").alias("hi")).first()
-    if bounds["lo"] is None:
+    if numbers.isEmpty():
         return days
-    in_range = F.col("block_number").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    in_range = in_number_runs("block_number", numbers)
     tx = transactions.where(in_range).join(numbers.withColumnRenamed("number", "block_number"), "block_number",
                                            "left_semi")
     wh.upsert(BLOCK_TABLE, block_metrics(tx))
@@ -176,3 +242,15 @@ def increment_sql(ds: str, cutoff: str) -> str:
 
 def backfill_sql(first_ds: str, last_ds: str, cutoff: str) -> str:
     return upserted_days_sql(cutoff, *range_bounds(first_ds, last_ds))
+
+
+def scheduled_runs_sql(first_ds: str, last_ds: str) -> str:
+    """Day table after one scheduled run per date, each knowing only the rows that had arrived by then."""
+    from blockscope.operators.metrics import daily_metrics_sql
+    start = f"{first_ds} {RUN_TIME}"
+    runs = [daily_metrics_window_sql(*day_bounds(ds), _before("blocks", run_time(ds)), _before("transactions", run_time(ds)))
+            for ds in dates_between(first_ds, last_ds)]
+    fresh = " UNION ALL ".join(f"({r})" for r in runs)
+    return (f"WITH prior AS ({daily_metrics_sql(_before('blocks', start), _before('transactions', start))}), "
+            f"fresh AS ({fresh}) "
+            f"SELECT * FROM prior WHERE day NOT IN (SELECT day FROM fresh) UNION ALL SELECT * FROM fresh")

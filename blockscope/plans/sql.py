@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockscope.plans.tables import NAMESPACES
+from blockscope.plans.tables import BLOCKS_TABLE, LOGS_TABLE, TRANSACTIONS_TABLE, Warehouse
 
 #: Raw tables exposed to SQL as ``ethereum.<name>`` views over their files.
 RAW_CHAIN_TABLES = ("blocks", "transactions", "receipts", "logs", "contract_code", "token_metadata")
@@ -21,13 +21,14 @@ WHERE d.day >= :first_day
 """
 
 
-def expose_raw_tables(spark: SparkSession, root: str, location: str) -> None:
-    """Register the raw chain files of ``root`` as ``ethereum.*`` views (no data is copied)."""
-    for ns in NAMESPACES:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{location}/{ns}.db'")
+def expose_raw_tables(wh: Warehouse, root: str) -> None:
+    """Register the raw chain files of ``root`` as ``ethereum.*`` views, except tables loaded into ``wh``."""
+    wh.create_namespaces()
+    loaded = {spec.name for spec in (BLOCKS_TABLE, TRANSACTIONS_TABLE, LOGS_TABLE) if wh.exists(spec)}
     for name in RAW_CHAIN_TABLES:
-        spark.sql(f"CREATE OR REPLACE VIEW ethereum.{name} AS "
-                  f"SELECT * FROM parquet.`{root.rstrip('/')}/{name}.parquet`")
+        if f"ethereum.{name}" not in loaded:
+            wh.spark.sql(f"CREATE OR REPLACE VIEW ethereum.{name} AS "
+                         f"SELECT * FROM parquet.`{root.rstrip('/')}/{name}.parquet`")
 
 
 def run_sql(spark: SparkSession, text: str, **params) -> DataFrame:

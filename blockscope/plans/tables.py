@@ -10,6 +10,9 @@ folder is complete are the catalog's partition locations pointed at it. No
 stored file is overwritten or deleted, so a crash at any moment loses no row,
 and the session's overwrite mode plays no part. Partitions are switched one by
 one; after a crash between two switches, rerun the same (idempotent) upsert.
+
+A warehouse with a given root also notes there where each table's rows lie, so
+a later session, whose catalog may be empty, opens it by that location alone.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +89,15 @@ LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"),
 LOAD_ERRORS_TABLE = TableSpec("ethereum.load_errors", LOAD_ERRORS, ())
 
 
+#: Where published rows lie: a whole table (``part`` null), or one partition moved since.
+PLACES = T.StructType([T.StructField("name", T.StringType()), T.StructField("at", T.LongType()),
+                       T.StructField("backing", T.StringType()), T.StructField("part", T.StringType()),
+                       T.StructField("folder", T.StringType())])
+
+#: How partition folders spell a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _is_one_of(column: Column, values: set) -> Column:
     """Membership in a small set of values that may include null."""
     known = column.isin([v for v in values if v is not None])
@@ -95,12 +108,14 @@ class Warehouse:
     """Published tables below one shared folder, exposed as catalog views.
 
     ``root`` should be a shared, durable folder; by default a new folder under
-    the session's ``spark.checkpoint.dir`` is used.
+    the session's ``spark.checkpoint.dir`` is used. A warehouse under a given
+    root can be opened again by later sessions.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  block_bucket: int = DEFAULT_BLOCK_BUCKET):
         self.spark = spark
+        self.durable = root is not None
         self.root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
         self.block_bucket = block_bucket
         self.id = hashlib.sha1(self.root.encode()).hexdigest()[:8]
@@ -124,14 +139,61 @@ class Warehouse:
         """
         if spec.name in self._current:
             return True
-        if not self.spark.catalog.tableExists(spec.name):
+        if self.spark.catalog.tableExists(spec.name):
+            props = self.spark.sql(f"SHOW TBLPROPERTIES {spec.name} ('blockscope.backing')").collect()
+            backing = props[0]["value"] if props else ""
+            if f"__w{self.id}_" in backing and self.spark.catalog.tableExists(backing):
+                self._current[spec.name] = backing
+                return True
+        return self.durable and self._reopen(spec)
+
+    def _note_places(self, spec: TableSpec, backing: str, places: dict[str | None, str]) -> None:
+        """Write down, in one small file, where a published table or its moved partitions lie."""
+        if self.durable:
+            now = time.time_ns()
+            rows = [(spec.name, now, backing, part, folder) for part, folder in places.items()]
+            self.spark.createDataFrame(rows, PLACES).coalesce(1).write.mode("append").parquet(f"{self.root}/places")
+
+    def _reopen(self, spec: TableSpec) -> bool:
+        """Register a table that an earlier session published under this root; false when none did."""
+        try:
+            noted = self.spark.read.schema(PLACES).parquet(f"{self.root}/places")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {spec.name} ('blockscope.backing')").collect()
-        backing = props[0]["value"] if props else ""
-        if f"__w{self.id}_" in backing and self.spark.catalog.tableExists(backing):
-            self._current[spec.name] = backing
-            return True
-        return False
+        places = noted.where(F.col("name") == spec.name).orderBy("at").collect()
+        if not places:
+            return False
+        whole = [p for p in places if p["part"] is None][-1]
+        backing = whole["backing"]
+        self.create_namespaces()
+        if not self.spark.catalog.tableExists(backing):
+            stored = self._with_partition(spec, self.spark.createDataFrame([], spec.schema)).schema
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored)
+            layout = f"PARTITIONED BY (`{spec.partition}`) " if spec.partition else ""
+            self.spark.sql(f"CREATE TABLE {backing} ({columns}) USING parquet {layout}LOCATION '{whole['folder']}'")
+            if spec.partition:
+                self.spark.sql(f"ALTER TABLE {backing} RECOVER PARTITIONS")
+                self._switch(spec, backing, {p["part"]: p["folder"] for p in places
+                                             if p["part"] is not None and p["backing"] == backing})
+        self._point_view(spec, backing)
+        return True
+
+    def _switch(self, spec: TableSpec, backing: str, folders: dict[str, str]) -> None:
+        """Make each partition's rows those of its folder; a folder that was never written holds none."""
+        for value, folder in folders.items():
+            part = f"PARTITION ({spec.partition} = {'NULL' if value == NULL_PARTITION else repr(value)})"
+            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {backing} {part} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(backing)
+
+    def _point_view(self, spec: TableSpec, backing: str) -> None:
+        cols = ", ".join(f"`{c}`" for c in spec.columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {spec.name} TBLPROPERTIES ('blockscope.backing' = '{backing}') "
+            f"AS SELECT {cols} FROM {backing}")
+        self._current[spec.name] = backing
 
     def backing(self, spec: TableSpec) -> str:
         """Name of the backing table the view currently points at.
@@ -201,11 +263,8 @@ class Warehouse:
         if spec.partition:
             writer = writer.partitionBy(spec.partition)
         writer.option("path", path).saveAsTable(backing)
-        cols = ", ".join(f"`{c}`" for c in spec.columns)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {spec.name} TBLPROPERTIES ('blockscope.backing' = '{backing}') "
-            f"AS SELECT {cols} FROM {backing}")
-        self._current[spec.name] = backing
+        self._point_view(spec, backing)
+        self._note_places(spec, backing, {None: path})
         return self.snapshot(spec)
 
     def upsert(self, spec: TableSpec, df: DataFrame, prefer: Column | None = None) -> int:
@@ -261,25 +320,18 @@ class Warehouse:
         """Make ``rows`` the whole content of the partitions named in ``values``.
 
         ``rows`` may read the partitions it replaces. They are written to a
-        fresh folder first; then each partition's location is switched, and a
-        partition left without rows is unregistered.
+        fresh folder first; then each partition's location is switched. A
+        partition left without rows points at a folder that was not written.
         """
         backing = self.backing(spec)
         db, table = spec.name.split(".")
         path = f"{self.root}/{db}/{table}/p{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
-        columns = self.spark.table(backing).schema
-        self._laid_out(spec, rows.select(*columns.names)).write.partitionBy(spec.partition).parquet(path)
-        filled = {r[0] for r in self.spark.read.schema(columns).parquet(path)
-                  .select(spec.partition).distinct().collect()}
-        for value in values | filled:
-            part = f"PARTITION ({spec.partition} = {'NULL' if value is None else repr(str(value))})"
-            if value in filled:
-                folder = f"{path}/{spec.partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-                self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
-                self.spark.sql(f"ALTER TABLE {backing} {part} SET LOCATION '{folder}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {backing} DROP IF EXISTS {part}")
-        self.spark.catalog.refreshTable(backing)
+        columns = self.spark.table(backing).columns
+        self._laid_out(spec, rows.select(*columns)).write.partitionBy(spec.partition).parquet(path)
+        names = [NULL_PARTITION if v is None else str(v) for v in values]
+        folders = {name: f"{path}/{spec.partition}={name}" for name in names}
+        self._switch(spec, backing, folders)
+        self._note_places(spec, backing, folders)
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows to the table (creating it with these rows when absent)."""

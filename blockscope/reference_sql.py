@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from blockscope import jobs
 from blockscope.functions.time import day_bounds
-from blockscope.operators import chain, cleaning, market, metrics, tokens
+from blockscope.operators import chain, cleaning, market, metrics, tokens, trends
 from blockscope.plans import lake, maintenance
 from blockscope.sources import landing, quality, rpc
 from blockscope.sources import market as market_files
@@ -30,6 +30,11 @@ REFERENCE_SQL: dict[str, str] = {
     "replay_daily_increments": maintenance.backfill_sql(jobs.EXAMPLE_FIRST_DAY, jobs.EXAMPLE_LAST_DAY,
                                                         jobs.EXAMPLE_BACKFILL_CUTOFF),
     "repair_late_days": _DAILY,
+    "scheduled_daily_runs": maintenance.scheduled_runs_sql(*jobs.EXAMPLE_RUNS),
+    "address_cohort_retention": trends.ADDRESS_COHORT_RETENTION_SQL,
+    "fee_price_elasticity": trends.FEE_PRICE_ELASTICITY_SQL,
+    "metric_price_correlations": trends.metric_price_correlations_sql(
+        _DAILY, market.price_returns_volatility_sql(market_files.LOAD_PRICE_HISTORY_SQL)),
     "dedupe_transactions": cleaning.DEDUPE_TRANSACTIONS_SQL,
     "canonical_blocks": cleaning.CANONICAL_BLOCKS_SQL,
     "daily_active_addresses": chain.DAILY_ACTIVE_ADDRESSES_SQL,

@@ -32,10 +32,15 @@ def _latest() -> Column:
     return F.coalesce(F.col("ingested_at"), F.lit("0001-01-01").cast("timestamp_ntz"))
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files landing in ``path``, oldest first, ``files_per_batch`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(path))
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over Parquet files landing in ``path``, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files, or with ``None`` all that have landed.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -56,7 +61,7 @@ def absorb_batch(wh: Warehouse, new_transactions: DataFrame, new_blocks: DataFra
 
 
 def maintain_aggregates(spark: SparkSession, wh: Warehouse, landing_root: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Keep both aggregate tables current as block and transaction files land.
 
     ``landing_root`` holds ``transactions/`` and ``blocks/`` folders of Parquet
@@ -85,7 +90,7 @@ def maintain_aggregates(spark: SparkSession, wh: Warehouse, landing_root: str, c
 
 # -- first-seen dedupe --------------------------------------------------------------------------
 def dedupe_first_seen(spark: SparkSession, wh: Warehouse, landing_path: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = 1) -> DataFrame:
     """Pass each transaction hash through once, as its earliest-ingested row, as files land.
 
     Batch ``n`` writes only partition ``batch_id = n`` of the output, holding
@@ -110,12 +115,12 @@ def dedupe_first_seen(spark: SparkSession, wh: Warehouse, landing_path: str, che
 
 # -- landed CSV files ---------------------------------------------------------------------------
 def load_landing_stream(spark: SparkSession, wh: Warehouse, landing_path: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Load transaction CSV files as they land, each file once, upserting rows by hash.
 
     Files arrive as Parquet files of export lines (file name, line number,
-    line, arrival time). Rejected lines go to the quarantine table; accepted
-    rows take their file's arrival time as ``ingested_at`` and replace a stored
+    line, arrival time). Rejected lines go to the quarantine table, once also
+    when a batch or file is processed again; accepted rows take their file's arrival time as ``ingested_at`` and replace a stored
     row of the same hash only when they arrived later.
     """
     wh.create_tables(TRANSACTIONS_TABLE, LOAD_ERRORS_TABLE)
@@ -123,8 +128,9 @@ def load_landing_stream(spark: SparkSession, wh: Warehouse, landing_path: str, c
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = landing.parse_kind(df, "transactions").checkpoint(eager=True)
-        bad = landing.rejects(parsed)
-        if bad.limit(1).count():
+        known = wh.read(LOAD_ERRORS_TABLE).select("filename", "line_number")
+        bad = landing.rejects(parsed).join(known, ["filename", "line_number"], "left_anti").checkpoint(eager=True)
+        if not bad.isEmpty():
             wh.append(LOAD_ERRORS_TABLE, bad.withColumn("query", F.lit(batch_id).cast("bigint"))
                       .withColumnRenamed("pos", "position"))
         good = (parsed.where(~F.col("_skip") & ~F.col("_rejected"))
@@ -151,7 +157,7 @@ def hourly_block_stats(blocks: DataFrame) -> DataFrame:
 
 
 def hourly_block_stats_stream(spark: SparkSession, wh: Warehouse, landing_path: str, checkpoint: str,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = 1) -> DataFrame:
     """Maintain hourly block stats from a stream of header files; late headers reopen their hour."""
     wh.create_tables(BLOCKS_TABLE, HOURLY_TABLE)
 

@@ -14,7 +14,7 @@ from tests.compare import rows_of_spark
 
 def test_raw_tables_answer_parameterised_sql(spark, sf001):
     wh = Warehouse(spark)
-    expose_raw_tables(spark, sf001, wh.root)
+    expose_raw_tables(wh, sf001)
     got = run_sql(spark, "SELECT block_number, COUNT(*) AS n FROM ethereum.transactions "
                          "WHERE block_number >= :lo GROUP BY block_number", lo=7200050)
     tx = read_table(spark, sf001, "transactions")
@@ -29,3 +29,11 @@ def test_dashboard_query_sees_published_tables(spark, sf001):
     want = {r["day"] for r in daily_metrics(blocks, block_metrics(tx)).collect() if r["day"] >= dt.datetime(2019, 3, 1)}
     assert days == want
     assert "value_transferred_usd" in out.columns and DAILY_VALUE_USD_SQL.count(":first_day") == 1
+
+
+def test_loaded_tables_are_not_hidden_by_raw_files(spark, sf001, tmp_path):
+    location = str(tmp_path / "warehouse")
+    once = jobs.load_transactions_csv(spark, sf001, location=location).count()
+    jobs.load_transactions_csv(spark, sf001, location=location)
+    got = jobs.analyst_sql(spark, sf001, "SELECT COUNT(*) AS n FROM ethereum.transactions", location=location)
+    assert got.first()["n"] == 2 * once

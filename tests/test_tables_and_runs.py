@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blockscope.catalog import read_table
 from blockscope.operators.metrics import block_metrics, daily_metrics
 from blockscope.plans import maintenance
-from blockscope.plans.tables import BLOCK_TABLE, DAY_TABLE, Warehouse
+from blockscope.plans.tables import BLOCK_TABLE, BLOCKS_TABLE, DAY_TABLE, TRANSACTIONS_TABLE, Warehouse
 from tests.compare import rows_of_spark
 
 
@@ -153,3 +153,44 @@ def test_a_failed_partition_write_loses_no_stored_row(spark):
     assert wh.read(BLOCK_TABLE).count() == 30
     wh.upsert(BLOCK_TABLE, rows.where("block_number < 3"))
     assert wh.read(BLOCK_TABLE).count() == 30
+
+
+def test_a_warehouse_opens_by_its_location_when_the_catalog_has_forgotten_it(spark, chain, tmp_path):
+    tx, blocks = chain
+    location = str(tmp_path / "warehouse")
+    wh = Warehouse(spark, location, block_bucket=40)
+    maintenance.start_warehouse(wh, tx, blocks, "2019-03-25 02:00:00")
+    maintenance.scheduled_run(wh, tx, blocks, "2019-03-25")
+    specs = (BLOCK_TABLE, DAY_TABLE, TRANSACTIONS_TABLE, BLOCKS_TABLE)
+    stored = [rows_of_spark(wh.read(s)) for s in specs]
+    for spec in specs:
+        backing = wh.backing(spec)
+        spark.sql(f"DROP VIEW {spec.name}")
+        spark.sql(f"DROP TABLE {backing}")
+    again = Warehouse(spark, location, block_bucket=40)
+    assert [rows_of_spark(again.read(s)) for s in specs] == stored
+    maintenance.scheduled_run(again, tx, blocks, "2019-03-25")
+    assert [rows_of_spark(again.read(s)) for s in specs] == stored
+    assert not Warehouse(spark, str(tmp_path / "other")).exists(DAY_TABLE)
+
+
+def test_an_emptied_partition_stays_empty_when_rows_are_added(spark):
+    """Rows that left a partition do not return with the next append to it."""
+    wh = Warehouse(spark, block_bucket=10)
+    rows = spark.range(20).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in BLOCK_TABLE.schema.fields])
+    wh.replace(BLOCK_TABLE, rows)
+    wh.replace_partitions(BLOCK_TABLE, wh._with_partition(BLOCK_TABLE, rows.where("false")), {0})
+    assert wh.read(BLOCK_TABLE).count() == 10
+    wh.append(BLOCK_TABLE, rows.where("block_number = 3"))
+    assert wh.read(BLOCK_TABLE).count() == 11
+
+
+def test_changed_metrics(spark, chain):
+    tx, blocks = chain
+    daily = daily_metrics(blocks, block_metrics(tx)).persist()
+    assert maintenance.changed_metrics(daily, daily).count() == 0
+    first = daily.agg(F.min("day")).first()[0]
+    fewer = daily.where(F.col("day") != F.lit(str(first)).cast("timestamp_ntz"))
+    rows = maintenance.changed_metrics(fewer, daily).collect()
+    assert len(rows) == 14 and {r["published"] for r in rows} == {None}
+    daily.unpersist()
