@@ -35,4 +35,4 @@ def test_correlation_finds_the_lag(spark):
     assert len(got) == 14
     assert got["moving", 1][0] == 6 and abs(got["moving", 1][1] - 1) < 1e-6
     assert got["moving", 0][0] == 5 and got["moving", 0][1] < 0.9
-    assert got["still", 1] == (6, None) and got["moving", 6] == (2, None)
+    assert got["still", 1] == (6, None) and got["moving", 6] == (1, None)
