@@ -151,7 +151,8 @@ def day_spans(days: list[_dt.date]) -> list[tuple[int, int]]:
 
 def in_number_runs(column: str, numbers: DataFrame, run: int = NUMBER_RUN) -> Column:
     """A filter on ``column`` that covers ``numbers`` by a few ranges, so scans skip the history between them."""
-    runs = sorted(r[0] for r in numbers.select(F.floor(F.col("number") / F.lit(run)).alias("r")).distinct().collect())
+    known = numbers.where(F.col("number").isNotNull())
+    runs = sorted(r[0] for r in known.select(F.floor(F.col("number") / F.lit(run)).alias("r")).distinct().collect())
     spans: list[list[int]] = []
     for r in runs:
         if spans and spans[-1][1] + 1 == r:
