@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from blockscope.catalog import ChainSource
 from blockscope.functions.time import day_bounds, utc_date
-from blockscope.operators import approx, chain, cleaning, market, metrics, tokens, trends
-from blockscope.plans import lake, loading, maintenance, sql
+from blockscope.operators import approx, chain, cleaning, funds, market, metrics, tokens, trends
+from blockscope.plans import export, lake, loading, maintenance, sql
 from blockscope.session import fresh_dir
 from blockscope.sources import landing, quality, rpc
 from blockscope.sources import market as market_files
@@ -231,6 +231,12 @@ def miner_fees_by_day(spark: SparkSession, root: str) -> DataFrame:
     return chain.miner_fees_by_day(src.blocks, src.transactions, src.receipts)
 
 
+def trace_funds_forward(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """Every address that ether from ``source`` may have reached through later transfers, and how it first got there."""
+    src = ChainSource(spark, root)
+    return funds.trace_funds_forward(src.transactions, src.receipts, source)
+
+
 # -- tokens and contracts -------------------------------------------------------------------
 def extract_token_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Standard fungible-token Transfer events decoded from logs, with exact amounts."""
@@ -242,6 +248,11 @@ def token_balances(spark: SparkSession, root: str) -> DataFrame:
     return tokens.token_balances(extract_token_transfers(spark, root))
 
 
+def token_holder_register(spark: SparkSession, root: str) -> DataFrame:
+    """Dated register of every token's holders: who held how much over which blocks."""
+    return tokens.token_holder_register(extract_token_transfers(spark, root))
+
+
 def top_token_holders(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest positive holders of each token, with its holder count and their shares."""
     return tokens.top_token_holders(token_balances(spark, root))
@@ -324,6 +335,13 @@ def export_transactions_by_day(spark: SparkSession, root: str) -> DataFrame:
     return lake.export_transactions_by_day(spark, src.transactions, src.blocks, fresh_dir(spark, "export"))
 
 
+def export_chain_by_day(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Export saved node responses as all seven chain tables; returns the rows read back per table and date."""
+    src = ChainSource(spark, root)
+    return export.exported_rows(export.export_chain(spark, src.rpc_responses, src.contract_code, src.token_metadata,
+                                                    path or fresh_dir(spark, "chain-export")))
+
+
 def clustered_layout_rewrite(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite transactions clustered by block number (and blocks by timestamp); return them read back."""
     src = ChainSource(spark, root)
@@ -349,6 +367,11 @@ def load_logs_json(spark: SparkSession, root: str, max_errors: int | None = None
     return loading.load_landing(Warehouse(spark, location), ChainSource(spark, root).export_lines, "logs", max_errors)
 
 
+def load_export_folder(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load all exported files below ``folder`` into the chain tables; returns an account of every file's lines."""
+    return loading.load_folder(Warehouse(spark, location), folder)
+
+
 def quarantine_export_rejects(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Quarantine every rejected landing line; returns them (the quarantine table also keeps the type)."""
     bad = loading.quarantine_all(Warehouse(spark, location), ChainSource(spark, root).export_lines)

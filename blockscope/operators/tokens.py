@@ -82,6 +82,37 @@ def token_balances(transfers: DataFrame) -> DataFrame:
                       F.col("transfers").cast("bigint"))
 
 
+def token_holder_register(transfers: DataFrame) -> DataFrame:
+    """Who held what when: one row per token, holder and block range with an unchanged, non-zero balance.
+
+    ``to_block`` is null while the balance still stands. Transfers are first summed per holder and block,
+    combined map-side, so the running sums see at most one row per block however busy a holder is.
+    Transfers without a block number cannot be dated and are left out.
+    """
+    t = transfers.where(F.col("block_number").isNotNull()).select(
+        "token_address", "from_address", "to_address", "block_number",
+        hex_limbs(F.col("value_hex"), LIMBS).alias("limbs"))
+    t = t.where(F.col("from_address") != F.col("to_address"))
+    legs = t.select("token_address", F.col("to_address").alias("holder"), "block_number", F.lit(1).alias("sign"),
+                    "limbs").unionByName(
+        t.select("token_address", F.col("from_address").alias("holder"), "block_number", F.lit(-1).alias("sign"),
+                 "limbs"))
+    moved = legs.groupBy("token_address", "holder", "block_number").agg(*[
+        F.sum(F.col("sign") * F.get(F.col("limbs"), i).cast("decimal(20,0)")).cast(WEI).alias(f"l{i}")
+        for i in range(LIMBS)])
+    by_block = Window.partitionBy("token_address", "holder").orderBy("block_number")
+    so_far = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = moved.select("token_address", "holder", "block_number",
+                           *[F.sum(f"l{i}").over(so_far).cast(WEI).alias(f"l{i}") for i in range(LIMBS)])
+    held = running.select("token_address", "holder", "block_number",
+                          limbs_to_text(*[F.col(f"l{i}") for i in range(LIMBS)]).alias("balance"))
+    changes = (held.withColumn("_before", F.lag("balance", 1, "0").over(by_block))
+               .where(F.col("balance") != F.col("_before")))
+    return (changes.withColumn("to_block", F.lead("block_number").over(by_block) - 1)
+            .where(F.col("balance") != "0")
+            .select("token_address", "holder", F.col("block_number").alias("from_block"), "to_block", "balance"))
+
+
 def top_token_holders(balances: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest positive holders per token, with the token's positive-holder count and share."""
     pos = balances.where(~F.col("balance").startswith("-") & (F.col("balance") != "0"))

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from blockscope.catalog import read_table
 from blockscope.operators.tokens import (TRANSFER_TOPIC, extract_token_transfers, token_balances,
-                                         top_token_holders)
+                                         token_holder_register, top_token_holders)
 from blockscope.schemas import LOGS
 
 ZERO = "0x" + "0" * 40
@@ -81,3 +81,29 @@ def test_holder_concentration_matches_brute_force(spark, sf001):
         assert got[token]["holders"] == len(values)
         assert abs(got[token]["hhi"] - sum(s * s for s in shares)) < 1e-9
         assert abs(got[token]["top_share"] - sum(shares[:10])) < 1e-9
+
+
+def test_register_gives_the_balances_at_every_block(spark, sf001):
+    transfers = extract_token_transfers(read_table(spark, sf001, "logs"))
+    rows = transfers.collect()
+    register = token_holder_register(transfers).collect()
+    numbers = sorted({r["block_number"] for r in rows})
+    for block in [numbers[0] - 1, numbers[0], numbers[len(numbers) // 2], numbers[len(numbers) // 2] + 1, numbers[-1]]:
+        want = {k: v[0] for k, v in _brute_balances([r for r in rows if r["block_number"] <= block]).items()
+                if v[0] != "0"}
+        got = {(r["token_address"], r["holder"]): r["balance"] for r in register
+               if r["from_block"] <= block and (r["to_block"] is None or r["to_block"] >= block)}
+        assert got == want
+
+
+def test_register_rows_begin_only_where_a_balance_changes(spark):
+    a, b, token = "0xa", "0xb", "0xt"
+    wide = 2 ** 32
+    moves = [(token, ZERO, a, 5, wide), (token, a, b, 7, 1), (token, b, a, 7, 1),    # cancels out within block 7
+             (token, a, a, 8, 3), (token, a, b, 9, wide), (token, b, a, 12, 2)]
+    transfers = spark.createDataFrame([(*m[:4], f"0x{m[4]:064x}") for m in moves],
+                                      "token_address string, from_address string, to_address string, "
+                                      "block_number long, value_hex string")
+    got = {tuple(r)[1:] for r in token_holder_register(transfers).collect()}
+    assert got == {(ZERO, 5, None, str(-wide)), (a, 5, 8, str(wide)), (b, 9, 11, str(wide)),
+                   (a, 12, None, "2"), (b, 12, None, str(wide - 2))}
