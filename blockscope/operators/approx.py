@@ -30,19 +30,20 @@ def approx_gas_price_percentiles(transactions: DataFrame, blocks: DataFrame, acc
                                     for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def top_receivers(transactions: DataFrame, share: float = 0.01, limit: int = 50) -> DataFrame:
-    """Receivers (lower-cased) holding more than ``share`` of all rows with a receiver, most frequent first.
+def top_receivers(transactions: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Receivers (lower-cased) of more than ``share`` of all rows with a receiver, however many there are.
 
-    Counts are combined map-side per partition before one shuffle, so memory
-    per task is bounded by the distinct receivers it sees and the hottest
-    address costs one row per partition. Counts are exact.
+    One pass keeps a sketch of at most ``tracked`` frequent receivers per task. Its counts are off by less
+    than 4 / ``tracked`` of all rows, so receivers are reported from three quarters of ``share``: none above
+    ``share`` is missed, and none below half of it appears.
     """
+    at_most = int(1 / (0.7 * share)) + 1
     to = transactions.where(F.col("to_address").isNotNull()).select(F.lower("to_address").alias("to_address"))
-    counts = to.groupBy("to_address").agg(F.count(F.lit(1)).alias("est_count"))
-    total = to.count()
-    heavy = counts.where(F.col("est_count") > F.lit(total * share))
-    return heavy.select("to_address", F.col("est_count").cast("bigint")).orderBy(
-        F.col("est_count").desc(), "to_address").limit(limit)
+    found = to.agg(F.count(F.lit(1)).alias("total"),
+                   F.expr(f"approx_top_k(to_address, {at_most}, {tracked})").alias("top"))
+    return (found.select("total", F.inline("top").alias("to_address", "est_count"))
+            .where(F.col("est_count") > F.col("total") * F.lit(0.75 * share))
+            .select("to_address", F.col("est_count").cast("bigint")))
 
 
 def sample_transactions(transactions: DataFrame, blocks: DataFrame, fraction: float = 0.1,

@@ -67,17 +67,20 @@ def canonical_blocks(blocks: DataFrame, transactions: DataFrame, extra: tuple[st
     else one that loaded transactions of that number carry as ``block_hash``;
     else the hash of the latest-ingested row. Remaining ties go to the
     smallest hash. The values are those of the latest-ingested row with that hash;
-    ``extra`` names further header columns to return.
+    ``extra`` names further header columns to return. Children and transactions are
+    only consulted for numbers with rival hashes.
     """
     cols = ["number", "hash", "parent_hash", "miner", "difficulty", "total_difficulty", "size",
             "gas_used", "timestamp", "transaction_count", "ingested_at", *extra]
     b = blocks.select(*cols)
     per_hash = pick_per_key(b, ["number", "hash"], _ingest_order(), latest=True,
                             extra={"_rows": F.count(F.lit(1))})
+    contested = (blocks.groupBy("number").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b"))
+                 .where(F.col("_a") != F.col("_b")).select("number"))
     children = (blocks.select((F.col("number") - 1).alias("number"), F.col("parent_hash").alias("hash"))
-                .distinct().withColumn("_named_by_child", F.lit(1)))
+                .join(contested, "number", "left_semi").distinct().withColumn("_named_by_child", F.lit(1)))
     carried = (transactions.select(F.col("block_number").alias("number"), F.col("block_hash").alias("hash"))
-               .distinct().withColumn("_carried_by_tx", F.lit(1)))
+               .join(contested, "number", "left_semi").distinct().withColumn("_carried_by_tx", F.lit(1)))
     scored = (per_hash.join(children, ["number", "hash"], "left")
               .join(carried, ["number", "hash"], "left")
               .fillna(0, ["_named_by_child", "_carried_by_tx"]))

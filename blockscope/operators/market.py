@@ -1,9 +1,7 @@
 """Chain metrics beside market series: prices, network history, Shiller P/E, returns and valuation ratios.
 
 Market series have one row per calendar day or month, so their size is bounded
-by the calendar, not by chain activity. They are joined with
-:func:`join_small`, which broadcasts a side only after counting it against a
-bound and otherwise leaves the plan to a shuffle join.
+by the calendar, not by chain activity; Spark picks the join by their size.
 """
 
 from __future__ import annotations
@@ -18,20 +16,10 @@ from blockscope.functions.units import round_half_up, wei_to_eth
 from blockscope.operators.cleaning import first_deliveries, header_times
 from blockscope.functions.time import epoch_to_timestamp
 
-#: Largest side, in rows, that :func:`join_small` broadcasts (a century of daily rows fits).
-BROADCAST_ROWS = 100_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(side, on, how)
-
-
 def daily_metrics_with_price(daily: DataFrame, prices: DataFrame) -> DataFrame:
     """Each day's metrics with that day's close and market cap, and the transferred ether in dollars."""
     p = prices.select("day", "close", "market_cap")
-    j = join_small(daily.select("day", "transactions_cnt", "unique_senders", "value_transferred_eth"), p, "day")
+    j = daily.select("day", "transactions_cnt", "unique_senders", "value_transferred_eth").join(p, "day", "left")
     return j.withColumn("value_transferred_usd",
                         round_half_up(F.col("value_transferred_eth") * F.col("close"), 6))
 
@@ -39,7 +27,7 @@ def daily_metrics_with_price(daily: DataFrame, prices: DataFrame) -> DataFrame:
 def daily_metrics_with_network_history(daily: DataFrame, network: DataFrame) -> DataFrame:
     """The chain's own daily counts beside the downloaded network series for the same day."""
     n = network.select("day", "tx_count", "block_count", "active_addresses", "nvt")
-    j = join_small(daily.select("day", "transactions_cnt", "blocks_cnt"), n, "day")
+    j = daily.select("day", "transactions_cnt", "blocks_cnt").join(n, "day", "left")
     return j.select("day", "transactions_cnt", "blocks_cnt", "tx_count", "block_count", "active_addresses", "nvt",
                     (F.col("transactions_cnt") - F.col("tx_count")).alias("tx_count_gap"),
                     (F.col("blocks_cnt") - F.col("block_count")).alias("block_count_gap"))
@@ -49,7 +37,7 @@ def daily_metrics_with_shiller_pe(daily: DataFrame, shiller: DataFrame) -> DataF
     """Each day's metrics with the Shiller P/E of its month."""
     d = daily.select("day", month_start(F.col("day")).alias("month"), "transactions_cnt", "value_transferred_wei")
     s = shiller.select("month", F.col("value").alias("shiller_pe"))
-    return join_small(d, s, "month").select("day", "month", "transactions_cnt", "value_transferred_wei", "shiller_pe")
+    return d.join(s, "month", "left").select("day", "month", "transactions_cnt", "value_transferred_wei", "shiller_pe")
 
 
 def monthly_metrics_with_pe(daily: DataFrame, prices: DataFrame, shiller: DataFrame) -> DataFrame:
@@ -64,7 +52,7 @@ def monthly_metrics_with_pe(daily: DataFrame, prices: DataFrame, shiller: DataFr
         F.sum("close").alias("_s"), F.count("close").alias("_n"))
     closes = closes.select("month", round_half_up(F.col("_s") / F.col("_n"), 6).alias("avg_close"))
     s = shiller.select("month", F.col("value").alias("shiller_pe"))
-    return join_small(join_small(m, closes, "month"), s, "month")
+    return m.join(closes, "month", "left").join(s, "month", "left")
 
 
 def price_returns_volatility(prices: DataFrame, window_days: int = 30) -> DataFrame:
@@ -86,7 +74,7 @@ def network_value_to_transactions(daily: DataFrame, prices: DataFrame, network:
     """Market cap over the dollar value transferred on chain, beside the downloaded ratio."""
     j = daily.select("day", "value_transferred_eth").join(prices.select("day", "close", "market_cap"), "day")
     j = j.withColumn("transferred_usd", F.col("value_transferred_eth").cast("double") * F.col("close").cast("double"))
-    j = join_small(j, network.select("day", F.col("nvt").cast("double").alias("nvt_reported")), "day")
+    j = j.join(network.select("day", F.col("nvt").cast("double").alias("nvt_reported")), "day", "left")
     return j.select("day", F.col("market_cap").cast("double").alias("market_cap"), "transferred_usd",
                     F.when(F.col("transferred_usd") != 0, F.col("market_cap").cast("double") / F.col("transferred_usd"))
                     .alias("nvt_chain"), "nvt_reported")
@@ -116,7 +104,7 @@ def whale_transfers(transactions: DataFrame, blocks: DataFrame, prices: DataFram
     tx = first_deliveries(tx.join(tx.where(large).select("hash").distinct(), "hash", "left_semi")).where(large)
     h = header_times(blocks).select(F.col("number").alias("block_number"), "block_time", "day")
     tx = tx.join(h, "block_number", "left")
-    tx = join_small(tx, prices.select("day", "close"), "day")
+    tx = tx.join(prices.select("day", "close"), "day", "left")
     eth = wei_to_eth(F.col("value"))
     return tx.select("hash", "block_number", epoch_to_timestamp(F.col("block_time")).alias("block_time"),
                      "from_address", "to_address", "value", eth.alias("value_eth"),

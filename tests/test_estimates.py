@@ -40,7 +40,6 @@ def test_heavy_receivers(spark, sf001):
     to = [r[0].lower() for r in tx.select("to_address").collect() if r[0] is not None]
     counts, n = Counter(to), len(to)
     got = {r["to_address"]: r["est_count"] for r in approx.top_receivers(tx).collect()}
-    assert len(got) <= 50
     for a, c in counts.items():
         if c > 0.01 * n:
             assert a in got and abs(got[a] - c) <= 0.001 * n
@@ -48,6 +47,16 @@ def test_heavy_receivers(spark, sf001):
             assert a not in got
 
 
+def test_every_heavy_receiver_is_found_among_many_rare_ones(spark):
+    """Ninety receivers just above the share, and more rare ones than the sketch keeps."""
+    heavy = spark.range(90 * 10_500).selectExpr("concat('0xH', id % 90) AS to_address")
+    rare = spark.range(1_000_000 - 90 * 10_500).selectExpr("concat('0xr', id) AS to_address")
+    got = {r["to_address"]: r["est_count"] for r in approx.top_receivers(heavy.unionByName(rare).repartition(5)).collect()}
+    assert set(got) == {f"0xh{i}" for i in range(90)}
+    assert all(abs(c - 10_500) <= 1_000 for c in got.values())
+    assert approx.top_receivers(heavy.limit(0)).collect() == []
+
+
 def test_sample_is_reproducible_and_covers_days(spark, sf001):
     tx, blocks = read_table(spark, sf001, "transactions"), read_table(spark, sf001, "blocks")
     a = sorted(r["hash"] for r in approx.sample_transactions(tx, blocks).collect())
