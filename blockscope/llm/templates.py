@@ -17,9 +17,6 @@ from blockscope.llm.rows import KEY, key_columns, without
 
 WINDOW = 6
 
-#: Documents hash every third window, so that any eight words in a row that agree are noticed.
-STRIDE = 3
-
 #: Share of an item's words that must agree.
 SHARE = 0.8
 
@@ -45,10 +42,10 @@ def template(word: Column) -> Column:
     return F.when(word >= ":", word).when(word < _NUMBER, F.substring(word, 1, 1)).otherwise(_NUMBER)
 
 
-def _windows(words: Column, step: int) -> Column:
-    """Hashes of the template windows that start at every ``step``-th word."""
+def _windows(words: Column) -> Column:
+    """Hashes of the template windows that start at each word."""
     last = F.size(words) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(1)))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW)))
 
 
@@ -64,15 +61,15 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     blocks = -(-items.count() // BLOCK_ITEMS)
     words = (documents.select(*key_columns(), marked_words(F.col("text")).alias("words"))
              .select(*KEY, "words", F.transform("words", template).alias("templates"))
-             .select(*KEY, "words", _windows(F.col("templates"), STRIDE).alias("windows"))
+             .select(*KEY, "words", _windows(F.col("templates")).alias("windows"))
              # Outer, or else Spark computes all windows a second time to filter out documents without any.
              .select(*KEY, "words", F.posexplode_outer("windows").alias("number", "window")))
     found = None
     for block in range(max(1, blocks)):
         part = (items.where(F.pmod(F.xxhash64("item_id"), F.lit(max(1, blocks))) == block)
-                .select("item_id", "item", F.posexplode(_windows(F.col("item_template"), 1)).alias("offset", "window")))
+                .select("item_id", "item", F.posexplode(_windows(F.col("item_template"))).alias("offset", "window")))
         hits = words.join(F.broadcast(part), "window").select(
-            *KEY, "item_id", "item", "words", (F.col("number") * STRIDE - F.col("offset")).alias("start"))
+            *KEY, "item_id", "item", "words", (F.col("number") - F.col("offset")).alias("start"))
         found = hits if found is None else found.unionByName(hits)
     # Where the item hangs over either end of the document, only the part within it is compared.
     skipped = F.greatest(-F.col("start"), F.lit(0))

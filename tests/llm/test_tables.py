@@ -101,6 +101,15 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark, make_docu
     assert templates.remove_contaminated(make_documents(rows), benchmark.limit(0)).count() == len(rows)
 
 
+def test_short_items_are_found_at_every_position(spark, make_documents):
+    draw = random.Random(16)
+    item = sentence(draw, 6)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(i, f"{sentence(draw, 20 + i)} {item} {sentence(draw, 9)}") for i in range(6)]
+    found = templates.find_benchmark_items(make_documents(rows), benchmark).collect()
+    assert {(r["doc_id"], r["start"]) for r in found} == {(i, 20 + i) for i in range(6)}
+
+
 def test_poisson_distribution_and_source_shares(spark, make_documents, odd_rows):
     sums = spark.range(1).select(mixing.poisson_distribution(F.lit(2.5)).alias("s")).first()["s"]
     assert sums[:6] == pytest.approx(np.cumsum([exp(-2.5) * 2.5 ** k / factorial(k) for k in range(6)]).tolist())
