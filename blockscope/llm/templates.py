@@ -1,7 +1,7 @@
 """Benchmark decontamination by templates, which also finds questions asked again with other values.
 
 Words are compared without case and punctuation. Numbers, names (capitalised words within a sentence) and units
-after numbers become typed placeholders. Hashes of six-word template windows are looked up among those of the
+after numbers become typed placeholders; 1,200.50 is one number and Anna Maria one name. Hashes of six-word template windows are looked up among those of the
 benchmark; each hit aligns a whole benchmark item with the document. The item is found if most of its words
 agree there and every replaced value is replaced in the same way throughout.
 
@@ -29,11 +29,16 @@ UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "min", "h", "ho
 # A placeholder's word starts with its mark and still holds the value. Numbers are told by their first digit.
 _NAME, _UNIT, _NUMBER = "\x01", "\x02", "\x03"
 
+#: Joins the parts of one number or name.
+_JOINT = "\x04"
+
 
 def marked_words(text: Column) -> Column:
     """The words of a text in lower case, names and units behind their marks; null counts as empty."""
     names = F.regexp_replace(F.coalesce(text, F.lit("")), r" (?<=[\p{Ll}\p{N},] )(?=\p{Lu})", f" {_NAME}")
-    units = F.regexp_replace(names, rf" (?<=[0-9] )(?=(?:{'|'.join(UNITS)})\b)", f" {_UNIT}")
+    names = F.regexp_replace(names, rf" {_NAME}(?<={_NAME}[\p{{L}}\p{{M}}'-]{{1,40}} {_NAME})", _JOINT)
+    numbers = F.regexp_replace(names, r"[.,](?<=[0-9][.,])(?=[0-9])", _JOINT)
+    units = F.regexp_replace(numbers, rf" (?<=[0-9] )(?=(?:{'|'.join(UNITS)})\b)", f" {_UNIT}")
     return F.array_remove(F.split(F.lower(F.regexp_replace(units, r"[\s\p{Punct}]+", " ")), " "), "")
 
 

@@ -110,6 +110,16 @@ def test_short_items_are_found_at_every_position(spark, make_documents):
     assert {(r["doc_id"], r["start"]) for r in found} == {(i, 20 + i) for i in range(6)}
 
 
+def test_values_of_several_parts_count_as_one_word(spark, make_documents):
+    draw = random.Random(17)
+    asked = "every week the baker sells bread for 4.50 to Anna and then pays 900 for flour at the mill"
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    changes = [("4.50", "5"), ("900", "1,200"), ("Anna", "Carla Maria Jones")]
+    rows = [(i, f"{sentence(draw, 20)} {asked.replace(*change)} {sentence(draw, 20)}") for i, change in enumerate(changes)]
+    found = templates.find_benchmark_items(make_documents(rows), benchmark).collect()
+    assert {r["doc_id"]: r["share"] for r in found} == {0: 1.0, 1: 1.0, 2: 1.0}
+
+
 def test_poisson_distribution_and_source_shares(spark, make_documents, odd_rows):
     sums = spark.range(1).select(mixing.poisson_distribution(F.lit(2.5)).alias("s")).first()["s"]
     assert sums[:6] == pytest.approx(np.cumsum([exp(-2.5) * 2.5 ** k / factorial(k) for k in range(6)]).tolist())
