@@ -1,7 +1,7 @@
 """Benchmark decontamination by templates, which also finds questions asked again with other values.
 
-Words are compared without case and punctuation. Numbers, names (capitalised words within a sentence) and units
-after numbers become typed placeholders; 1,200.50 is one number and Anna Maria one name. Hashes of six-word template windows are looked up among those of the
+Words are compared without case and punctuation. Numbers, names (capitalised words, but no common words that
+open a sentence) and units after numbers become typed placeholders; 1,200.50 is one number and Anna Maria one name. Hashes of six-word template windows are looked up among those of the
 benchmark; each hit aligns a whole benchmark item with the document. The item is found if most of its words
 agree there and every replaced value is replaced in the same way throughout.
 
@@ -26,6 +26,12 @@ BLOCK_ITEMS = 50_000
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "min", "h", "hours", "minutes", "seconds", "days",
          "weeks", "years", "miles", "feet", "inches", "pounds", "dollars", "euros", "cents", "percent", "degrees")
 
+#: Words that are no names where they open a sentence.
+OPENERS = ("A", "After", "All", "An", "And", "Are", "As", "At", "Before", "But", "By", "Can", "Do", "Does", "Each", "Every",
+           "Find", "For", "From", "Give", "He", "Her", "His", "How", "I", "If", "In", "Is", "It", "Its", "Let", "No", "Of",
+           "On", "One", "Or", "She", "So", "Some", "That", "The", "Their", "Then", "There", "These", "They", "This", "To",
+           "We", "What", "When", "Where", "Which", "While", "Who", "Why", "With", "You")
+
 # A placeholder's word starts with its mark and still holds the value. Numbers are told by their first digit.
 _NAME, _UNIT, _NUMBER = "\x01", "\x02", "\x03"
 
@@ -36,6 +42,7 @@ _JOINT = "\x04"
 def marked_words(text: Column) -> Column:
     """The words of a text in lower case, names and units behind their marks; null counts as empty."""
     names = F.regexp_replace(F.coalesce(text, F.lit("")), r" (?<=[\p{Ll}\p{N},] )(?=\p{Lu})", f" {_NAME}")
+    names = F.regexp_replace(names, rf"(?<=^|\n|[.!?]\s)(?=\p{{Lu}})(?!(?:{'|'.join(OPENERS)})\b)", _NAME)
     names = F.regexp_replace(names, rf" {_NAME}(?<={_NAME}[\p{{L}}\p{{M}}'-]{{1,40}} {_NAME})", _JOINT)
     numbers = F.regexp_replace(names, r"[.,](?<=[0-9][.,])(?=[0-9])", _JOINT)
     units = F.regexp_replace(numbers, rf" (?<=[0-9] )(?=(?:{'|'.join(UNITS)})\b)", f" {_UNIT}")
@@ -47,6 +54,11 @@ def template(word: Column) -> Column:
     return F.when(word >= ":", word).when(word < _NUMBER, F.substring(word, 1, 1)).otherwise(_NUMBER)
 
 
+def plain(word: Column) -> Column:
+    """A word without its mark."""
+    return F.when(word < _NUMBER, F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
 def _windows(words: Column) -> Column:
     """Hashes of the template windows that start at each word."""
     last = F.size(words) - WINDOW
@@ -61,7 +73,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     share counts, then the first. Items or documents shorter than ``WINDOW`` words, null texts among them, are
     never found. Repeated rows give one result.
     """
-    items = (benchmark.where(F.col("item_id").isNotNull()).select("item_id", marked_words(F.col("text")).alias("item"))
+    # In lower case an item has no names; that form finds its lower-cased copies.
+    items = (benchmark.where(F.col("item_id").isNotNull())
+             .select("item_id", F.explode(F.array(F.col("text"), F.lower("text"))).alias("text"))
+             .select("item_id", marked_words(F.col("text")).alias("item")).distinct()
              .select("item_id", "item", F.transform("item", template).alias("item_template")))
     blocks = -(-items.count() // BLOCK_ITEMS)
     words = (documents.select(*key_columns(), marked_words(F.col("text")).alias("words"))
@@ -82,7 +97,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
         *KEY, "item_id", "start", F.size("item").alias("length"), F.arrays_zip(
             F.slice("item", skipped + 1, F.size("item")).alias("asked"),
             F.slice("words", F.greatest("start", F.lit(0)) + 1, F.size("item") - skipped).alias("given")).alias("pairs"))
-    equal = F.filter("pairs", lambda p: template(p["asked"]) == template(p["given"]))
+    equal = F.filter("pairs", lambda p: (template(p["asked"]) == template(p["given"]))
+                     | (plain(p["asked"]) == plain(p["given"])))
     values = F.array_distinct(F.filter("equal", lambda p: p["asked"] < ":"))
     consistent = F.size(values) == F.size(F.array_distinct(F.transform(values, lambda p: p["asked"])))
     share = F.size("equal") / F.col("length")

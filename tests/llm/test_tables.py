@@ -93,8 +93,7 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark, make_docu
     rows = [(20, around(question)), (21, around(other)), (22, around(mixed)), (23, question.upper().lower()),
             (24, around(sentence(draw, 30))), (21, None)]
     found = templates.find_benchmark_items(make_documents(rows + odd_rows), benchmark)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(20, 1), (21, 1)} | (
-        {(23, 1)} if found.where("doc_id = 23").count() else set())
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(20, 1), (21, 1), (23, 1)}
     kept = templates.remove_contaminated(make_documents(rows + odd_rows), benchmark)
     assert kept.columns == make_documents(rows).columns
     assert kept.where("doc_id in (20, 21)").count() == 1 and kept.where("doc_id < 20 or doc_id is null").count() == len(odd_rows)
@@ -120,6 +119,14 @@ def test_values_of_several_parts_count_as_one_word(spark, make_documents):
     assert {r["doc_id"]: r["share"] for r in found} == {0: 1.0, 1: 1.0, 2: 1.0}
 
 
+def test_names_that_open_sentences_can_change(spark, make_documents):
+    asked = "Tom has 3 apples. Tom buys 4 pears. Tom sells 5 figs."
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    rows = [(1, asked.replace("Tom", "Anna")), (2, asked.lower()), (3, asked.replace("Tom", "Anna", 1))]
+    found = templates.find_benchmark_items(make_documents(rows), benchmark).collect()
+    assert {r["doc_id"] for r in found} == {1, 2}
+
+
 def test_poisson_distribution_and_source_shares(spark, make_documents, odd_rows):
     sums = spark.range(1).select(mixing.poisson_distribution(F.lit(2.5)).alias("s")).first()["s"]
     assert sums[:6] == pytest.approx(np.cumsum([exp(-2.5) * 2.5 ** k / factorial(k) for k in range(6)]).tolist())
