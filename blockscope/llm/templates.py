@@ -1,9 +1,10 @@
 """Benchmark decontamination by templates, which also finds questions asked again with other values.
 
-Words are compared without case and punctuation. Numbers, names (capitalised words, but no common words that
-open a sentence) and units after numbers become typed placeholders; 1,200.50 is one number and Anna Maria one name. Hashes of six-word template windows are looked up among those of the
-benchmark; each hit aligns a whole benchmark item with the document. The item is found if most of its words
-agree there and every replaced value is replaced in the same way throughout.
+Words are compared without case and punctuation. Numbers, names (capitalised words, but no common words that open
+a sentence) and units after numbers become typed placeholders; 1,200.50 is one number and Anna Maria one name.
+Hashes of six-word template windows are looked up among those of the benchmark; each hit aligns a whole benchmark
+item with the document. The item is found if most of its words agree there and every replaced value is replaced in
+the same way throughout.
 
 Only DataFrame functions are used. Benchmark windows are broadcast in blocks of at most ``BLOCK_ITEMS`` items.
 """
@@ -71,13 +72,13 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     ``start`` is the item's first word in the document, from 0; of several places the one with the largest
     share counts, then the first. Items or documents shorter than ``WINDOW`` words, null texts among them, are
-    never found. Repeated rows give one result.
+    never found. Repeated rows give one result. Items without an id are told apart by their text.
     """
     # In lower case an item has no names; that form finds its lower-cased copies.
-    items = (benchmark.where(F.col("item_id").isNotNull())
-             .select("item_id", F.explode(F.array(F.col("text"), F.lower("text"))).alias("text"))
-             .select("item_id", marked_words(F.col("text")).alias("item")).distinct()
-             .select("item_id", "item", F.transform("item", template).alias("item_template")))
+    items = (benchmark.select("item_id", F.when(F.col("item_id").isNull(), F.xxhash64("text")).alias("unnamed"),
+                              F.explode(F.array(F.col("text"), F.lower("text"))).alias("text"))
+             .select("item_id", "unnamed", marked_words(F.col("text")).alias("item")).distinct()
+             .select("item_id", "unnamed", "item", F.transform("item", template).alias("item_template")))
     blocks = -(-items.count() // BLOCK_ITEMS)
     words = (documents.select(*key_columns(), marked_words(F.col("text")).alias("words"))
              .select(*KEY, "words", F.transform("words", template).alias("templates"))
@@ -86,15 +87,16 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
              .select(*KEY, "words", F.posexplode_outer("windows").alias("number", "window")))
     found = None
     for block in range(max(1, blocks)):
-        part = (items.where(F.pmod(F.xxhash64("item_id"), F.lit(max(1, blocks))) == block)
-                .select("item_id", "item", F.posexplode(_windows(F.col("item_template"))).alias("offset", "window")))
+        part = (items.where(F.pmod(F.xxhash64("item_id", "unnamed"), F.lit(max(1, blocks))) == block)
+                .select("item_id", "unnamed", "item",
+                        F.posexplode(_windows(F.col("item_template"))).alias("offset", "window")))
         hits = words.join(F.broadcast(part), "window").select(
-            *KEY, "item_id", "item", "words", (F.col("number") - F.col("offset")).alias("start"))
+            *KEY, "item_id", "unnamed", "item", "words", (F.col("number") - F.col("offset")).alias("start"))
         found = hits if found is None else found.unionByName(hits)
     # Where the item hangs over either end of the document, only the part within it is compared.
     skipped = F.greatest(-F.col("start"), F.lit(0))
     aligned = found.select(
-        *KEY, "item_id", "start", F.size("item").alias("length"), F.arrays_zip(
+        *KEY, "item_id", "unnamed", "start", F.size("item").alias("length"), F.arrays_zip(
             F.slice("item", skipped + 1, F.size("item")).alias("asked"),
             F.slice("words", F.greatest("start", F.lit(0)) + 1, F.size("item") - skipped).alias("given")).alias("pairs"))
     equal = F.filter("pairs", lambda p: (template(p["asked"]) == template(p["given"]))
@@ -105,7 +107,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     # The test is part of the aggregate: as a filter, Spark would make it a condition of the join above and
     # copy each document's words for every window.
     return (aligned.withColumn("equal", equal)
-            .groupBy(*KEY, "item_id").agg(F.max(F.when(
+            .groupBy(*KEY, "item_id", "unnamed").agg(F.max(F.when(
                 (share >= SHARE) & consistent,
                 F.struct(share.alias("share"), (-F.col("start")).alias("back")))).alias("best"))
             .where(F.col("best").isNotNull())

@@ -93,7 +93,8 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark, make_docu
     rows = [(20, around(question)), (21, around(other)), (22, around(mixed)), (23, question.upper().lower()),
             (24, around(sentence(draw, 30))), (21, None)]
     found = templates.find_benchmark_items(make_documents(rows + odd_rows), benchmark)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(20, 1), (21, 1), (23, 1)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {
+        (doc_id, item_id) for doc_id in (20, 21, 23) for item_id in (1, None)}
     kept = templates.remove_contaminated(make_documents(rows + odd_rows), benchmark)
     assert kept.columns == make_documents(rows).columns
     assert kept.where("doc_id in (20, 21)").count() == 1 and kept.where("doc_id < 20 or doc_id is null").count() == len(odd_rows)
