@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm import (language_model, line_windows, mixing, passages, quality_model, samples, similar_texts,
-                            templates, text_rules, token_files, url_rules)
+from blockscope.llm import (divergence, infill, language_model, line_windows, mixing, packing, passages, quality_model,
+                            samples, similar_texts, templates, text_rules, token_files, url_rules)
 from blockscope.session import fresh_dir
 
 #: Allowed and blocked sites; the longest rule that fits a URL decides.
@@ -92,3 +92,21 @@ def cut_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that repeat an earlier one, exactly or nearly, with both places."""
     return passages.repeated_passages(spark, table(spark, root, "documents"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; returns where each piece lies, with a digest of its ids."""
+    sequences = packing.pack_documents(spark, table(spark, root, "documents"), tokenizer_file(), END_OF_TEXT)
+    return packing.digest_pieces(sequences)
+
+
+def move_middles(spark: SparkSession, root: str) -> DataFrame:
+    """Turn all documents into fill-in-middle texts and back; returns digests of both texts."""
+    moved = infill.fill_in_middle(table(spark, root, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored_text("form", "output"), 256).alias("restored_sha256"))
+
+
+def compare_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return divergence.source_divergence(spark, table(spark, root, "documents"))
