@@ -28,6 +28,9 @@ TOP_TERMS = 10
 #: Everything in ASCII but letters separates terms.
 BREAKS = bytes(c for c in range(128) if not chr(c).isalpha())
 
+#: Texts are counted in slices of this many bytes; larger ones repeat fewer terms.
+SLICE_BYTES = 16 << 20
+
 COUNTS = "lang string, source string, term string, docs long, n long"
 
 
@@ -36,38 +39,45 @@ def _or_empty(name: str) -> Column:
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """``lang, text, copies``: each text of a language once, with its number of rows per source."""
-    return (documents.select(F.xxhash64("text").alias("hash"), *map(_or_empty, ("lang", "text", "source")))
-            .groupBy("hash", "lang", "text", "source").agg(F.count(F.lit(1)).alias("rows"))
-            .groupBy("hash", "lang", "text").agg(F.collect_list(F.struct("source", "rows")).alias("copies"))
-            .select("lang", "text", "copies"))
+    """``lang, text, source, rows``: how often each source has a text; equal texts of a language are neighbours.
+
+    Copies are added up before the texts are shuffled, so that a text with very many of them is no burden.
+    """
+    def add_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            distinct = pa.Table.from_batches([part]).group_by(["lang", "text", "source"]).aggregate([([], "count_all")])
+            yield from distinct.rename_columns(["lang", "text", "source", "rows"]).to_batches()
+
+    return (documents.select(*map(_or_empty, ("lang", "text", "source")))
+            .mapInArrow(add_copies, "lang string, text string, source string, rows long")
+            .withColumn("hash", F.xxhash64("lang", "text")).repartition("hash")
+            .sortWithinPartitions("hash", "lang", "text").drop("hash"))
 
 
 def _slice_counts(part: pa.RecordBatch) -> pa.RecordBatch:
-    """``COUNTS`` of one slice of distinct texts."""
-    words = split_pieces(pc.ascii_lower(part.column("text")), BREAKS)
+    """``COUNTS`` of one slice of ``distinct_texts``."""
+    lang, source = (part.column(c).dictionary_encode() for c in ("lang", "source"))
+    text = part.column("text")
+    lang_code = lang.indices.to_numpy().astype(np.int64)
+    new = np.append(True, pc.not_equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False) | (np.diff(lang_code) != 0))
+    words = split_pieces(pc.ascii_lower(text.filter(pa.array(new))), BREAKS)
     size = max(1, len(words.vocabulary))
-    found, times = np.unique(words.rows * size + words.codes, return_counts=True)
-    text, term = found // size, found % size
-    # Number the (lang, source) groups of the slice, and repeat each text's terms for all its sources.
-    copies = part.column("copies")
-    source, rows = copies.flatten().flatten()
-    per_text = np.diff(copies.offsets.to_numpy()).astype(np.int64)
-    source = source.dictionary_encode()
-    lang = part.column("lang").dictionary_encode()
-    group = np.repeat(lang.indices.to_numpy().astype(np.int64), per_text) * len(source.dictionary) + source.indices.to_numpy()
-    fan = per_text[text]
-    entry = (np.repeat((np.cumsum(per_text) - per_text)[text], fan)
-             + np.arange(fan.sum()) - np.repeat(np.cumsum(fan) - fan, fan))
-    key, weight = group[entry] * size + np.repeat(term, fan), rows.to_numpy()[entry]
+    found, times = np.unique(words.rows * size + words.codes, return_counts=True)  # sorted by text
+    # Repeat each text's terms for all sources that have the text.
+    of_text = np.searchsorted(found // size, np.arange(new.sum() + 1))
+    row_text = np.cumsum(new) - 1
+    terms = np.diff(of_text)[row_text]
+    at = np.arange(terms.sum()) - np.repeat(np.cumsum(terms) - terms - of_text[row_text], terms)
+    group = lang_code * len(source.dictionary) + source.indices.to_numpy()
+    key = np.repeat(group, terms) * size + found[at] % size
     order = np.argsort(key, kind="stable")
-    key, weight, times = key[order], weight[order], np.repeat(times, fan)[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    docs, n = (np.add.reduceat(v, first) if len(key) else np.zeros(0, np.int64) for v in (weight, weight * times))
+    key, rows = key[order], np.repeat(part.column("rows").to_numpy(), terms)[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    docs, n = (np.add.reduceat(v, first) if len(key) else v for v in (rows, rows * times[at][order]))
     group, term = key[first] // size, key[first] % size
     return pa.RecordBatch.from_arrays(
-        [lang.dictionary.take(pa.array(group // max(1, len(source.dictionary)))),
-         source.dictionary.take(pa.array(group % max(1, len(source.dictionary)))),
+        [lang.dictionary.take(pa.array(group // len(source.dictionary))),
+         source.dictionary.take(pa.array(group % len(source.dictionary))),
          words.vocabulary.cast(pa.string()).take(pa.array(term)), pa.array(docs), pa.array(n)],
         ["lang", "source", "term", "docs", "n"])
 
@@ -75,11 +85,12 @@ def _slice_counts(part: pa.RecordBatch) -> pa.RecordBatch:
 def term_counts(documents: DataFrame, fewest: int = FEWEST_DOCUMENTS) -> DataFrame:
     """``lang, source, term, n``: occurrences per source of the terms in at least ``fewest`` documents of a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_slice_counts, text_slices(batches))
+        return map(_slice_counts, text_slices(batches, size=SLICE_BYTES))
 
-    counts = (distinct_texts(documents).mapInArrow(count, COUNTS).groupBy("lang", "term", "source")
-              .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
-    return (counts.withColumn("in_lang", F.sum("docs").over(Window.partitionBy("lang", "term")))
+    # Slices are added up already; a second round before the shuffle would cost more than it saves.
+    counts = (distinct_texts(documents).mapInArrow(count, COUNTS).repartition("term", "lang")
+              .groupBy("term", "lang", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
+    return (counts.withColumn("in_lang", F.sum("docs").over(Window.partitionBy("term", "lang")))
             .where(F.col("in_lang") >= fewest).select("lang", "source", "term", "n"))
 
 
@@ -120,7 +131,7 @@ def source_divergence(spark: SparkSession, documents: DataFrame, fewest: int = F
 
     lang_terms = whole.join(langs, "lang").select("lang", "term", _probability(F.col("n")).alias("q"))
     best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    terms = (known.join(lang_terms, ["lang", "term"]).where("p > q")
+    terms = (known.join(lang_terms, ["term", "lang"]).where("p > q")
              .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                      _difference("p", "q").alias("value"))
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top))
@@ -136,7 +147,7 @@ def source_divergence(spark: SparkSession, documents: DataFrame, fewest: int = F
                _difference("p", "item_absent") - _difference("absent", "item_absent"))).alias("value")))
     theirs = known.select("lang", "term", F.col("source").alias("item"), F.col("absent").alias("item_absent"),
                           F.col("p").alias("item_p"))
-    both = (known.join(theirs, ["lang", "term"]).where("source < item")
+    both = (known.join(theirs, ["term", "lang"]).where("source < item")
             .select("lang", "source", "item", (
                 _difference("p", "item_p") - _difference("p", "item_absent") - _difference("absent", "item_p")
                 + _difference("absent", "item_absent")).alias("value"))
