@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blockscope.functions.time import day_bounds, parse_cutoff, range_bounds, utc_day
 from blockscope.operators.metrics import (BlockRange, block_metrics, block_metrics_between, block_range,
@@ -171,9 +172,12 @@ def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_t
 
     Block rows are recomputed for every block of a touched day and every block
     that received a new transaction; then each touched day is recomputed from
-    its headers and the updated block table. Only the touched days' headers
-    and the affected runs of block numbers are read, so one old late row does
-    not bring in all history since. Returns the touched days (as UTC midnights).
+    its headers and the updated block table. A block or day that has no rows
+    left is removed. Only the touched days' headers and the affected runs of
+    block numbers are read, so one old late row does not bring in all history
+    since. Returns the touched days (as UTC midnights).
+
+    Of ``new_transactions`` only ``block_number`` is used, of ``new_blocks`` only ``timestamp``.
     """
     wh.create_tables(BLOCK_TABLE, DAY_TABLE)
     days = sorted(r["day"] for r in touched_days(blocks, new_blocks, new_transactions).collect())
@@ -183,15 +187,14 @@ def repair_rows(wh: Warehouse, transactions: DataFrame, blocks: DataFrame, new_t
         in_days = in_days | F.col("timestamp").between(F.lit(start), F.lit(end))
     day_blocks = blocks.where(in_days)
     numbers = day_blocks.select("number").unionByName(new_numbers).distinct().checkpoint(eager=True)
-    if numbers.isEmpty():
-        return days
     in_range = in_number_runs("block_number", numbers)
-    tx = transactions.where(in_range).join(numbers.withColumnRenamed("number", "block_number"), "block_number",
-                                           "left_semi")
-    wh.upsert(BLOCK_TABLE, block_metrics(tx))
+    keys = numbers.withColumnRenamed("number", "block_number")
+    tx = transactions.where(in_range).join(keys, "block_number", "left_semi")
+    wh.upsert(BLOCK_TABLE, block_metrics(tx), gone=keys)
     if days:
         stored = wh.read(BLOCK_TABLE).where(in_range)
-        wh.upsert(DAY_TABLE, daily_metrics(day_blocks, stored))
+        touched = wh.spark.createDataFrame([(d,) for d in days], T.StructType([DAY_TABLE.schema["day"]]))
+        wh.upsert(DAY_TABLE, daily_metrics(day_blocks, stored), gone=touched)
     return days
 
 

@@ -1,15 +1,17 @@
 """Published tables on plain Parquet: creation, whole replacement and keyed upserts.
 
 Each published table is a view in the session catalog (``ethereum.*`` and the
-market namespaces) over a versioned backing table. Replacement writes a
-complete new version and then repoints the view in one catalog operation, so
-readers see the old or the new table and a failed build leaves the old one
-readable. Upserts rewrite only the partitions their keys fall in: the new and
-the carried rows of those partitions go to a fresh folder, and only when that
-folder is complete are the catalog's partition locations pointed at it. No
-stored file is overwritten or deleted, so a crash at any moment loses no row,
-and the session's overwrite mode plays no part. Partitions are switched one by
-one; after a crash between two switches, rerun the same (idempotent) upsert.
+market namespaces) over a versioned backing table. Every change writes its rows
+to fresh folders first and then repoints the view in one catalog operation, so
+readers see the old or the new table, never a mix, and a failed change leaves
+the old one readable. A replacement writes the whole table. An upsert rewrites
+only the partitions its keys fall in; the next version is made of these and of
+the folders of all other partitions. Only ``append`` adds files to the folders
+of the current version. No stored file is overwritten or deleted.
+
+Where a key does not tell its partition, as with hashes, a table of keys and
+partitions, bucketed by key, is kept beside the table, so that an upsert finds
+the stored rows of its keys without shuffling all stored keys.
 
 A warehouse with a given root also notes there where each table's rows lie, so
 a later session, whose catalog may be empty, opens it by that location alone.
@@ -21,7 +23,9 @@ import hashlib
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Callable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +93,7 @@ LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"),
 LOAD_ERRORS_TABLE = TableSpec("ethereum.load_errors", LOAD_ERRORS, ())
 
 
-#: Where published rows lie: a whole table (``part`` null), or one partition moved since.
+#: Where a version's rows lie, all noted ``at`` one time: a whole table (``part`` null), or each of its partitions.
 PLACES = T.StructType([T.StructField("name", T.StringType()), T.StructField("at", T.LongType()),
                        T.StructField("backing", T.StringType()), T.StructField("part", T.StringType()),
                        T.StructField("folder", T.StringType())])
@@ -97,6 +101,9 @@ PLACES = T.StructType([T.StructField("name", T.StringType()), T.StructField("at"
 #: How partition folders spell a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+#: Buckets of the tables that say in which partitions a key lies.
+KEY_BUCKETS = 16
+
 
 def _is_one_of(column: Column, values: set) -> Column:
     """Membership in a small set of values that may include null."""
@@ -148,7 +155,7 @@ class Warehouse:
         return self.durable and self._reopen(spec)
 
     def _note_places(self, spec: TableSpec, backing: str, places: dict[str | None, str]) -> None:
-        """Write down, in one small file, where a published table or its moved partitions lie."""
+        """Write down, in one small file, where the rows of a published version lie."""
         if self.durable:
             now = time.time_ns()
             rows = [(spec.name, now, backing, part, folder) for part, folder in places.items()]
@@ -162,31 +169,36 @@ class Warehouse:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             return False
-        places = noted.where(F.col("name") == spec.name).orderBy("at").collect()
+        of_table = noted.where(F.col("name") == spec.name)
+        places = of_table.join(of_table.agg(F.max("at").alias("at")), "at").collect()
         if not places:
             return False
-        whole = [p for p in places if p["part"] is None][-1]
-        backing = whole["backing"]
+        backing = places[0]["backing"]
         self.create_namespaces()
         if not self.spark.catalog.tableExists(backing):
-            stored = self._with_partition(spec, self.spark.createDataFrame([], spec.schema)).schema
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored)
-            layout = f"PARTITIONED BY (`{spec.partition}`) " if spec.partition else ""
-            self.spark.sql(f"CREATE TABLE {backing} ({columns}) USING parquet {layout}LOCATION '{whole['folder']}'")
-            if spec.partition:
-                self.spark.sql(f"ALTER TABLE {backing} RECOVER PARTITIONS")
-                self._switch(spec, backing, {p["part"]: p["folder"] for p in places
-                                             if p["part"] is not None and p["backing"] == backing})
+            self._register(spec, backing, {p["part"]: p["folder"] for p in places})
         self._point_view(spec, backing)
         return True
 
-    def _switch(self, spec: TableSpec, backing: str, folders: dict[str, str]) -> None:
-        """Make each partition's rows those of its folder; a folder that was never written holds none."""
-        for value, folder in folders.items():
-            part = f"PARTITION ({spec.partition} = {'NULL' if value == NULL_PARTITION else repr(value)})"
-            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {part} LOCATION '{folder}'")
-            self.spark.sql(f"ALTER TABLE {backing} {part} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(backing)
+    def _register(self, spec: TableSpec, backing: str, folders: dict[str | None, str]) -> None:
+        """Create a catalog table over rows that are written already: one folder, or one per partition."""
+        stored = self._with_partition(spec, self.spark.createDataFrame([], spec.schema)).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored)
+        layout = f"PARTITIONED BY (`{spec.partition}`) " if spec.partition else ""
+        location = folders.get(None, f"{self.root}/{backing.replace('.', '/')}")
+        self.spark.sql(f"CREATE TABLE {backing} ({columns}) USING parquet {layout}LOCATION '{location}'")
+        if spec.partition and None in folders:
+            self.spark.sql(f"ALTER TABLE {backing} RECOVER PARTITIONS")
+        elif folders:
+            parts = [f"PARTITION ({spec.partition} = {'NULL' if part == NULL_PARTITION else repr(part)}) LOCATION '{folder}'"
+                     for part, folder in folders.items()]
+            self.spark.sql(f"ALTER TABLE {backing} ADD {' '.join(parts)}")
+
+    @staticmethod
+    def _folders(stored: DataFrame) -> dict[str | None, str]:
+        """The folder of each partition that has files, by the value in the folder's name."""
+        folders = {unquote(file).rsplit("/", 1)[0] for file in stored.inputFiles()}
+        return {folder.rsplit("=", 1)[1]: folder for folder in folders}
 
     def _point_view(self, spec: TableSpec, backing: str) -> None:
         cols = ", ".join(f"`{c}`" for c in spec.columns)
@@ -226,7 +238,49 @@ class Warehouse:
         """The current backing version, unaffected by later replacements."""
         return self.spark.table(self.backing(spec)).select(*spec.columns)
 
+    def stored_rows(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """The rows stored now under the keys of ``df``, read from this version also after later changes."""
+        table = self.spark.table(self.backing(spec))
+        keys = df.select(*spec.key)
+        if spec.partition:
+            placed = self._with_partition(spec, df) if spec.key_fixes_partition else None
+            table = table.where(_is_one_of(F.col(spec.partition), self._partitions_of(spec, placed, keys)))
+        return table.join(keys, list(spec.key), "left_semi").select(*spec.columns)
+
     # -- writes ------------------------------------------------------------------
+    def _new_version(self, spec: TableSpec) -> tuple[str, str]:
+        """An unused backing table's name and folder."""
+        db, table = spec.name.split(".")
+        version = f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
+        return f"{db}.{table}__w{self.id}_{version}", f"{self.root}/{db}/{table}/{version}"
+
+    def _key_table(self, spec: TableSpec) -> str:
+        return f"{spec.name}__w{self.id}_keys"
+
+    def _keys(self, spec: TableSpec) -> DataFrame:
+        """The keys ever stored in the current content, with their partitions; made if it is missing."""
+        name = self._key_table(spec)
+        if not self.spark.catalog.tableExists(name):
+            folder = f"{self.root}/{spec.name.replace('.', '/')}/keys_{uuid.uuid4().hex[:8]}"
+            (self.spark.table(self.backing(spec)).select(*spec.key, spec.partition).repartition(KEY_BUCKETS, *spec.key)
+             .write.bucketBy(KEY_BUCKETS, *spec.key).option("path", folder).saveAsTable(name))
+        return self.spark.table(name)
+
+    def _note_keys(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add the keys of ``rows`` and their partitions to the key table, before the rows are published.
+
+        Entries are never removed: one that is out of date costs a look into a partition, no more.
+        """
+        self._keys(spec)
+        rows.select(*spec.key, spec.partition).repartition(KEY_BUCKETS, *spec.key).write.insertInto(self._key_table(spec))
+
+    def _partitions_of(self, spec: TableSpec, placed: DataFrame | None, keys: DataFrame) -> set:
+        """Partitions in which ``placed`` rows lie or in which rows with one of the ``keys`` may be stored."""
+        found = [] if placed is None else [placed.select(spec.partition)]
+        if not spec.key_fixes_partition:
+            found.append(self._keys(spec).join(keys, list(spec.key), "left_semi").select(spec.partition))
+        return {r[0] for r in reduce(DataFrame.unionByName, found).distinct().collect()}
+
     def _with_partition(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         if spec.partition:
@@ -255,26 +309,29 @@ class Warehouse:
         then is the view repointed, so readers never see a partial table.
         """
         self.create_namespaces()
-        db, table = spec.name.split(".")
-        version = f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
-        backing = f"{db}.{table}__w{self.id}_{version}"
-        path = f"{self.root}/{db}/{table}/{version}"
+        backing, path = self._new_version(spec)
         writer = self._laid_out(spec, self._with_partition(spec, df)).write.format("parquet").mode("error")
         if spec.partition:
             writer = writer.partitionBy(spec.partition)
         writer.option("path", path).saveAsTable(backing)
+        if not spec.key_fixes_partition:  # the keys' partitions are noted anew when they are needed
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._key_table(spec)}")
         self._point_view(spec, backing)
         self._note_places(spec, backing, {None: path})
         return self.snapshot(spec)
 
-    def upsert(self, spec: TableSpec, df: DataFrame, prefer: Column | None = None) -> int:
+    def upsert(self, spec: TableSpec, df: DataFrame, prefer: Column | None = None,
+               gone: DataFrame | None = None) -> int:
         """Replace stored rows whose key is in ``df`` and add the others; returns rows staged.
 
         With ``prefer``, a key keeps whichever of its stored and new rows has
         the largest ``prefer`` value (for raw rows: the latest delivery), so a
-        replayed or late batch never overwrites newer data. Keys absent from
-        ``df`` keep their stored rows, and an empty ``df`` changes nothing. The
-        staged rows are checkpointed once, so the later steps do not recompute them.
+        replayed or late batch never overwrites newer data. Stored rows whose
+        key is in ``gone`` but not in ``df`` are removed, all other keys keep
+        their rows, and an empty ``df`` changes nothing. Readers see all of
+        this at once.
+
+        The staged rows are checkpointed once, so the later steps do not recompute them.
         """
         from blockscope.operators.cleaning import pick_per_key
 
@@ -283,55 +340,54 @@ class Warehouse:
         if prefer is not None:
             staged = pick_per_key(staged, list(spec.key), prefer, latest=True)
         staged = staged.checkpoint(eager=True)
+        n = staged.count()
         if not self.exists(spec):
             self.replace(spec, staged.select(*spec.columns))
-            return staged.count()
+            return n
         table = self.spark.table(self.backing(spec))
-        if spec.partition:
-            per_part = staged.groupBy(spec.partition).count().collect()
-            n = sum(r["count"] for r in per_part)
-            touched = {r[0] for r in per_part}
-        else:
-            n = staged.count()
-        if n == 0:
+        placed, keys = staged, staged.select(*spec.key)
+        if gone is not None:
+            rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name not in spec.key]
+            removed = self._with_partition(spec, gone.select(*spec.key, *rest))
+            if spec.key_fixes_partition:
+                placed = staged.unionByName(removed)
+            keys = keys.unionByName(removed.select(*spec.key)).distinct().checkpoint(eager=True)
+        if keys.isEmpty():
             return 0
-        keys = staged.select(*spec.key)
         stored = table
         if spec.partition:
+            touched = self._partitions_of(spec, placed, keys)
             if not spec.key_fixes_partition:
-                moved = (table.select(spec.partition, *spec.key).join(keys, list(spec.key), "left_semi")
-                         .select(spec.partition).distinct())
-                touched |= {r[0] for r in moved.collect()}
+                self._note_keys(spec, staged)
             stored = table.where(_is_one_of(F.col(spec.partition), touched))
-        kept = stored.join(keys, list(spec.key), "left_anti")
+        before = stored.join(keys, list(spec.key), "left_semi").select(*table.columns)
         fresh = staged.select(*table.columns)
         if prefer is not None:
-            matched = stored.join(keys, list(spec.key), "left_semi")
-            fresh = pick_per_key(matched.unionByName(fresh), list(spec.key), prefer, latest=True)
-        merged = kept.unionByName(fresh.select(*table.columns))
-        if not spec.partition:
-            # An unpartitioned table is small: publish the merged rows as a new version.
+            fresh = pick_per_key(before.unionByName(fresh), list(spec.key), prefer, latest=True)
+        merged = stored.join(keys, list(spec.key), "left_anti").unionByName(fresh.select(*table.columns))
+        if spec.partition:
+            self.replace_partitions(spec, merged, touched)
+        else:  # such a table is small
             self.replace(spec, merged.checkpoint(eager=True).select(*spec.columns))
-            return n
-        self.replace_partitions(spec, merged, touched)
         return n
 
     def replace_partitions(self, spec: TableSpec, rows: DataFrame, values: set) -> None:
         """Make ``rows`` the whole content of the partitions named in ``values``.
 
         ``rows`` may read the partitions it replaces. They are written to a
-        fresh folder first; then each partition's location is switched. A
-        partition left without rows points at a folder that was not written.
+        fresh folder; the next version takes these partitions from there and
+        all others from where they lie.
         """
-        backing = self.backing(spec)
-        db, table = spec.name.split(".")
-        path = f"{self.root}/{db}/{table}/p{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
-        columns = self.spark.table(backing).columns
-        self._laid_out(spec, rows.select(*columns)).write.partitionBy(spec.partition).parquet(path)
-        names = [NULL_PARTITION if v is None else str(v) for v in values]
-        folders = {name: f"{path}/{spec.partition}={name}" for name in names}
-        self._switch(spec, backing, folders)
-        self._note_places(spec, backing, folders)
+        current = self.backing(spec)
+        backing, path = self._new_version(spec)
+        self._laid_out(spec, rows.select(*self.spark.table(current).columns)).write.partitionBy(
+            spec.partition).parquet(path)
+        replaced = {NULL_PARTITION if v is None else str(v) for v in values}
+        folders = {part: folder for part, folder in self._folders(self.spark.table(current)).items() if part not in replaced}
+        folders |= self._folders(self.spark.read.schema(self.spark.table(current).schema).parquet(path))
+        self._register(spec, backing, folders)
+        self._point_view(spec, backing)
+        self._note_places(spec, backing, folders or {None: path})
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows to the table (creating it with these rows when absent)."""
@@ -340,8 +396,14 @@ class Warehouse:
             return
         backing = self.backing(spec)
         cols = self.spark.table(backing).columns
-        self._with_partition(spec, df).select(*cols).write.insertInto(backing)
+        rows = self._with_partition(spec, df).select(*cols)
+        if spec.partition and not spec.key_fixes_partition and self.spark.catalog.tableExists(self._key_table(spec)):
+            rows = rows.checkpoint(eager=True)
+            self._note_keys(spec, rows)
+        rows.write.insertInto(backing)
         self.spark.catalog.refreshTable(backing)
+        if spec.partition:
+            self._note_places(spec, backing, self._folders(self.spark.table(backing)))
 
     def drop(self, spec: TableSpec) -> None:
         """Unpublish the table: drop its view and the backing versions this warehouse registered.

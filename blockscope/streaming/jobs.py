@@ -22,6 +22,10 @@ FIRST_SEEN_TABLE = TableSpec("ethereum.transactions_first_seen",
                              T.StructType(list(TRANSACTIONS.fields) + [T.StructField("batch_id", T.LongType())]),
                              ("hash",), "batch_id", lambda wh: F.col("batch_id"))
 
+#: Blocks and header times that rows have left, until the tables are corrected there.
+LEFT_PLACES_TABLE = TableSpec("ethereum.left_places", T.StructType([
+    T.StructField("block_number", T.LongType()), T.StructField("timestamp", T.LongType())]), ())
+
 HOURLY_TABLE = TableSpec("ethereum.hourly_block_stats", T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("window_end", T.TimestampNTZType()),
     T.StructField("blocks", T.LongType()), T.StructField("header_transactions", T.LongType()),
@@ -52,12 +56,31 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
 
 # -- aggregate maintenance ----------------------------------------------------------------------
 def absorb_batch(wh: Warehouse, new_transactions: DataFrame, new_blocks: DataFrame) -> list:
-    """Upsert raw rows by hash (latest delivery wins), then recompute the days they touch."""
-    wh.create_tables(TRANSACTIONS_TABLE, BLOCKS_TABLE)
+    """Upsert raw rows by hash (latest delivery wins), then recompute the days they touch.
+
+    A row delivered again may have moved to another block or day, as after a chain reorganisation. The
+    places it leaves are noted first and cleared last, so that they are corrected too, even if the job
+    stops midway and takes in the batch again.
+    """
+    wh.create_tables(TRANSACTIONS_TABLE, BLOCKS_TABLE, LEFT_PLACES_TABLE)
+    none = F.lit(None).cast("bigint")
+    blocks_left = (wh.stored_rows(TRANSACTIONS_TABLE, new_transactions).select("block_number").distinct()
+                   .join(new_transactions, "block_number", "left_anti").withColumn("timestamp", none))
+    times_left = (wh.stored_rows(BLOCKS_TABLE, new_blocks).select("timestamp").distinct()
+                  .join(new_blocks, "timestamp", "left_anti").select(none.alias("block_number"), "timestamp"))
+    left = blocks_left.unionByName(times_left).checkpoint(eager=True)
+    if not left.isEmpty():
+        wh.append(LEFT_PLACES_TABLE, left)
     wh.upsert(TRANSACTIONS_TABLE, new_transactions, prefer=_latest())
     wh.upsert(BLOCKS_TABLE, new_blocks, prefer=_latest())
-    return maintenance.repair_rows(wh, wh.read(TRANSACTIONS_TABLE), wh.read(BLOCKS_TABLE),
-                                   new_transactions, new_blocks)
+    left = wh.read(LEFT_PLACES_TABLE)
+    days = maintenance.repair_rows(
+        wh, wh.read(TRANSACTIONS_TABLE), wh.read(BLOCKS_TABLE),
+        new_transactions.select("block_number").unionByName(left.select("block_number").where("block_number IS NOT NULL")),
+        new_blocks.select("timestamp").unionByName(left.select("timestamp").where("timestamp IS NOT NULL")))
+    if not left.isEmpty():
+        wh.replace(LEFT_PLACES_TABLE, left.where(F.lit(False)))
+    return days
 
 
 def maintain_aggregates(spark: SparkSession, wh: Warehouse, landing_root: str, checkpoint: str,

@@ -7,9 +7,10 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 
 from blockscope.operators.metrics import block_metrics, daily_metrics
-from blockscope.plans.tables import Warehouse
+from blockscope.plans.tables import BLOCK_TABLE, DAY_TABLE, Warehouse
 from blockscope.schemas import BLOCKS, EXPORT_LINES, TRANSACTIONS
 from blockscope.streaming import jobs as stream_jobs
 from tests.compare import rows_of_spark
@@ -66,6 +67,29 @@ def test_maintained_tables_equal_batch_result(spark):
     assert rows_of_spark(again) == want
 
 
+def test_rows_that_move_leave_no_trace_in_their_old_block_and_day(spark):
+    """Made-up reorganisation: t1 moves to another block, t2 to another day, and header h3 to another day."""
+    first = [[_tx("t1", 1, "A", 0, 10, _t(1)), _tx("t2", 2, "B", 0, 20, _t(1)), _tx("t3", 3, "C", 0, 30, _t(1))],
+             [_block(1, "h1", DAY + 10, 1, _t(1)), _block(2, "h2", DAY + 20, 1, _t(1)), _block(3, "h3", DAY - 10, 1, _t(1)),
+              _block(4, "h4", DAY + 90000, 1, _t(1))]]
+    second = [[_tx("t1", 2, "A", 0, 10, _t(2)), _tx("t2", 4, "B", 0, 20, _t(2))], [_block(3, "h3", DAY + 180000, 1, _t(2))]]
+    latest = [[*second[0], first[0][2]], [*first[1][:2], first[1][3], *second[1]]]
+    schemas = TRANSACTIONS, BLOCKS
+    want = rows_of_spark(daily_metrics(spark.createDataFrame(latest[1], BLOCKS),
+                                       block_metrics(spark.createDataFrame(latest[0], TRANSACTIONS))))
+    wh = Warehouse(spark, block_bucket=2)
+    stream_jobs.absorb_batch(wh, *map(spark.createDataFrame, first, schemas))
+    moved = [spark.createDataFrame(rows, schema) for rows, schema in zip(second, schemas)]
+    with pytest.MonkeyPatch.context() as patch:  # the job stops after the raw rows are stored
+        patch.setattr(stream_jobs.maintenance, "repair_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream_jobs.absorb_batch(wh, *moved)
+    for _ in range(2):
+        stream_jobs.absorb_batch(wh, *moved)
+        assert rows_of_spark(wh.read(DAY_TABLE)) == want
+    assert {r[0] for r in wh.read(BLOCK_TABLE).select("block_number").collect()} == {2, 3, 4}
+
+
 def test_first_seen_dedupe_emits_each_hash_once(spark):
     folder = tempfile.mkdtemp(prefix="tx-landing-")
     _drop(spark, [_tx("t1", 1, "A", 0, 10, _t(1)), _tx("t1", 1, "A", 0, 11, _t(2)), _tx("t2", 1, "A", 1, 1, _t(1))],
