@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from blockscope.functions.time import epoch_to_timestamp
 from blockscope.operators.cleaning import pick_per_key
@@ -18,9 +20,9 @@ from blockscope.sources import landing
 
 HOUR_SECONDS = 3600
 
-FIRST_SEEN_TABLE = TableSpec("ethereum.transactions_first_seen",
-                             T.StructType(list(TRANSACTIONS.fields) + [T.StructField("batch_id", T.LongType())]),
-                             ("hash",), "batch_id", lambda wh: F.col("batch_id"))
+#: Keeps streaming state in RocksDB, on disk rather than on the heap, with its changes in the checkpoint.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 #: Blocks and header times that rows have left, until the tables are corrected there.
 LEFT_PLACES_TABLE = TableSpec("ethereum.left_places", T.StructType([
@@ -112,28 +114,39 @@ def maintain_aggregates(spark: SparkSession, wh: Warehouse, landing_root: str, c
 
 
 # -- first-seen dedupe --------------------------------------------------------------------------
-def dedupe_first_seen(spark: SparkSession, wh: Warehouse, landing_path: str, checkpoint: str,
+def _earliest_if_new(key: tuple, rows: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest row of a hash in a batch, unless an earlier batch had that hash."""
+    batch = pd.concat(list(rows))
+    if not seen.exists:
+        seen.update((True,))
+        yield batch.sort_values("ingested_at", na_position="last").head(1)
+
+
+def dedupe_first_seen(spark: SparkSession, landing_path: str, checkpoint: str,
                       files_per_batch: int | None = 1) -> DataFrame:
     """Pass each transaction hash through once, as its earliest-ingested row, as files land.
 
-    Batch ``n`` writes only partition ``batch_id = n`` of the output, holding
-    hashes not emitted by earlier batches; a replayed batch rewrites the same
-    partition with the same rows, so every hash is emitted exactly once.
-    No watermark is used: a hash delivered days late still passes if unseen.
+    The hashes seen so far are the stream's keyed state, so no batch reads earlier output. Rows are
+    appended to files beside that state, below ``checkpoint``; their log lists each batch once, also
+    after a restart. No watermark is used: a hash delivered days late still passes if unseen.
     """
-    wh.ensure(FIRST_SEEN_TABLE)
-    cols = [f.name for f in TRANSACTIONS.fields]
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        earliest = pick_per_key(df.select(*cols), ["hash"],
-                                F.coalesce(F.col("ingested_at"), F.lit("9999-12-31").cast("timestamp_ntz")),
-                                latest=False)
-        seen = wh.read(FIRST_SEEN_TABLE).where(F.col("batch_id") < F.lit(batch_id)).select("hash")
-        fresh = earliest.join(seen, "hash", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        wh.replace_partitions(FIRST_SEEN_TABLE, fresh, {batch_id})
-
-    run_available(file_stream(spark, landing_path, TRANSACTIONS, files_per_batch), batch, checkpoint)
-    return wh.snapshot(FIRST_SEEN_TABLE).select(*cols)
+    output = f"{checkpoint}/first_seen"
+    # Text keeps every value exact on its way through Python.
+    as_text = [F.col(f.name).cast("string").alias(f.name) for f in TRANSACTIONS.fields]
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in TRANSACTIONS.fields])
+    fresh = (file_stream(spark, landing_path, TRANSACTIONS, files_per_batch).select(*as_text).groupBy("hash")
+             .applyInPandasWithState(_earliest_if_new, text_schema, "seen boolean", "append", "NoTimeout")
+             .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.fields]))
+    name, store = STATE_STORE
+    before = spark.conf.get(name)
+    spark.conf.set(name, store)
+    try:
+        query = (fresh.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(name, before)
+    query.awaitTermination()
+    return spark.read.schema(TRANSACTIONS).parquet(output)
 
 
 # -- landed CSV files ---------------------------------------------------------------------------

@@ -95,10 +95,12 @@ def test_first_seen_dedupe_emits_each_hash_once(spark):
     _drop(spark, [_tx("t1", 1, "A", 0, 10, _t(1)), _tx("t1", 1, "A", 0, 11, _t(2)), _tx("t2", 1, "A", 1, 1, _t(1))],
           TRANSACTIONS, folder, "a")
     checkpoint = tempfile.mkdtemp(prefix="ckpt-")
-    wh = Warehouse(spark)
-    stream_jobs.dedupe_first_seen(spark, wh, folder, checkpoint)
-    _drop(spark, [_tx("t1", 1, "A", 0, 12, _t(30)), _tx("t3", 1, "A", 2, 3, _t(300))], TRANSACTIONS, folder, "b")
-    out = {r["hash"]: r["value"] for r in stream_jobs.dedupe_first_seen(spark, wh, folder, checkpoint).collect()}
+    stream_jobs.dedupe_first_seen(spark, folder, checkpoint)
+    late = _tx("t3", 1, "A", 2, 3, _t(300))
+    _drop(spark, [_tx("t1", 1, "A", 0, 12, _t(30)), (*late[:1], 2 ** 62 + 1, *late[2:])], TRANSACTIONS, folder, "b")
+    rows = stream_jobs.dedupe_first_seen(spark, folder, checkpoint).collect()  # a restart from the checkpoint
+    out = {r["hash"]: r["value"] for r in rows}
+    assert len(rows) == 3 and {r["nonce"] for r in rows} == {0, 1, 2 ** 62 + 1}
     assert out == {"t1": Decimal(10), "t2": Decimal(1), "t3": Decimal(3)}
 
 
