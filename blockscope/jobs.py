@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blockscope.catalog import ChainSource
 from blockscope.functions.time import day_bounds, utc_date
-from blockscope.operators import approx, chain, cleaning, funds, market, metrics, tokens, trends
+from blockscope.operators import approx, chain, cleaning, funds, market, metrics, rolling, tokens, trends
 from blockscope.plans import export, lake, loading, maintenance, sql
 from blockscope.session import fresh_dir
 from blockscope.sources import landing, quality, rpc
@@ -243,6 +243,11 @@ def extract_token_transfers(spark: SparkSession, root: str) -> DataFrame:
     return tokens.extract_token_transfers(ChainSource(spark, root).logs)
 
 
+def extract_item_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers of numbered items and multi-token batches, one row per item moved."""
+    return tokens.extract_item_transfers(ChainSource(spark, root).logs)
+
+
 def token_balances(spark: SparkSession, root: str) -> DataFrame:
     """Net balance of every (token, holder) from all transfers, exact for 256-bit amounts, as text."""
     return tokens.token_balances(extract_token_transfers(spark, root))
@@ -493,6 +498,12 @@ approx_gas_price_percentiles = _tx_blocks(approx.approx_gas_price_percentiles)
 sample_transactions = _tx_blocks(approx.sample_transactions)
 
 
+def rolling_active_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct addresses active in the last 7, 30 and 90 days, from one stored summary per day."""
+    src = ChainSource(spark, root)
+    return rolling.rolling_active_addresses(rolling.store_summaries(Warehouse(spark), src.transactions, src.blocks))
+
+
 def approx_top_receivers(spark: SparkSession, root: str) -> DataFrame:
     """Receivers with more than 1% of all rows that have a receiver, most frequent first."""
     return approx.top_receivers(ChainSource(spark, root).transactions)

@@ -1,4 +1,4 @@
-"""Fungible-token transfers, balances and holders, created contracts and token metadata.
+"""Token and item transfers, balances and holders, created contracts and token metadata.
 
 Token amounts are 256-bit. Sums that must stay exact beyond ``decimal(38,0)``
 are computed as eight ordinary sums over 32-bit limbs of the hex amount; only
@@ -9,18 +9,23 @@ helper, after all the heavy work has been aggregated on the JVM.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from blockscope.functions.hexcodec import hex_limbs, hex_to_decimal
+from blockscope.functions.hexcodec import hex_limbs, hex_to_decimal, hex_to_long
 from blockscope.operators.cleaning import with_header_day
 from blockscope.schemas import WEI
 
 #: Topic 0 of the standard Transfer(address,address,uint256) event (keccak-256 of its signature).
 TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 
+#: Topics 0 of the multi-token events TransferSingle(address,address,address,uint256,uint256) and
+#: TransferBatch(address,address,address,uint256[],uint256[]).
+SINGLE_TOPIC = "0xc3d58168c5ae7397731d063d5bbf3d657854427343f4c083240f7aacaa2d0f62"
+BATCH_TOPIC = "0x4a39dc06d4c0dbc64b70af90fd698a233a518aa5d07e595d983b8c0526c8f7fb"
+
 #: The six function selectors of the standard fungible-token interface:
 #: totalSupply, balanceOf, transfer, transferFrom, approve, allowance.
 ERC20_SELECTORS = ("18160ddd", "70a08231", "a9059cbb", "23b872dd", "095ea7b3", "dd62ed3e")
@@ -59,6 +64,68 @@ def limbs_to_text(*limb_sums: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+def _word(digits: Column, byte: Column | int) -> Column:
+    """The 32-byte word at a byte position of hex digits, as a ``0x`` quantity."""
+    at = F.lit(byte).cast("int") * 2 + 1
+    return F.concat(F.lit("0x"), F.substring(digits, at, F.lit(64)))
+
+
+def _listed_words(digits: Column, head: int) -> Column:
+    """The words of a list in event data; null if it does not lie within the data.
+
+    The word at byte ``head`` says where the list starts: with its length, which its words follow.
+    """
+    last = (F.length(digits) / 2 - 32).cast("bigint")  # where the data's last word starts
+    start = hex_to_long(_word(digits, head))
+    length = F.when(start <= last, hex_to_long(_word(digits, F.when(start <= last, start))))
+    fits = length <= F.floor((last - start) / 32)
+    words = F.transform(F.sequence(F.lit(1), F.when(fits & (length > 0), length)),
+                        lambda i: _word(digits, start + 32 * i))
+    return F.when(fits & (length == 0), F.array().cast("array<string>")).when(fits, words)
+
+
+def extract_item_transfers(logs: DataFrame) -> DataFrame:
+    """Decode transfers of numbered items and of multi-token contracts: one row per item moved.
+
+    Item transfers carry the item in a fourth topic, single multi-token transfers an item and an amount in
+    their data, batches two lists of the same length. Events with other data are left out, repeated logs
+    count once. Item numbers and amounts are exact base-10 text of up to 256 bits.
+    """
+    kind = F.lower(F.get("topics", 0))
+    once = (logs.where((F.size("topics") == 4) & F.forall("topics", lambda t: t.rlike("^0x[0-9a-fA-F]{64}$"))
+                       & kind.isin(TRANSFER_TOPIC, SINGLE_TOPIC, BATCH_TOPIC))
+            .groupBy("transaction_hash", "log_index")
+            .agg(F.first(F.struct("address", "topics", "data", "block_number")).alias("log"))
+            .select("transaction_hash", "log_index", "log.*").withColumn("kind", kind)
+            .withColumn("digits", F.when(F.col("data").rlike("^0x([0-9a-fA-F]{64})*$"), F.substring("data", 3, 1 << 30))))
+    item, digits = F.col("kind") == TRANSFER_TOPIC, F.col("digits")
+    single = (F.col("kind") == SINGLE_TOPIC) & (F.length(digits) == 128)
+    batch = (F.col("kind") == BATCH_TOPIC) & (F.length(digits) >= 128)
+
+    def moved(of_item: Column, byte: int) -> Column:
+        return (F.when(item, F.array(of_item)).when(single, F.array(_word(digits, byte)))
+                .when(batch, _listed_words(digits, byte)))
+
+    def party(of_item: int) -> Column:
+        topic = F.get("topics", F.when(item, of_item).otherwise(of_item + 1))
+        return F.concat(F.lit("0x"), F.lower(F.substring(topic, -40, 40)))
+
+    lists = once.select(
+        "transaction_hash", F.col("log_index").cast("bigint"), "block_number", F.col("address").alias("token_address"),
+        party(1).alias("from_address"), party(2).alias("to_address"),
+        moved(F.get("topics", 3), 0).alias("items"), moved(F.lit("0x1"), 32).alias("amounts"))
+    rows = lists.where(F.size("items") == F.size("amounts")).select(
+        *[c for c in lists.columns if c not in ("items", "amounts")],
+        F.posexplode(F.arrays_zip("items", "amounts")).alias("position", "moved"))
+
+    def text(quantity: str) -> Column:
+        limbs = hex_limbs(F.col(quantity), LIMBS)
+        return limbs_to_text(*[F.get(limbs, i) for i in range(LIMBS)])
+
+    return rows.select("transaction_hash", "log_index", "position", "block_number", "token_address", "from_address",
+                       "to_address", text("moved.items").alias("item_id"), text("moved.amounts").alias("amount"))
+
+
 def token_balances(transfers: DataFrame) -> DataFrame:
     """Net balance of every (token, holder) from all transfers, exact for 256-bit amounts.
 

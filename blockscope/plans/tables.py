@@ -101,9 +101,6 @@ PLACES = T.StructType([T.StructField("name", T.StringType()), T.StructField("at"
 #: How partition folders spell a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-#: Buckets of the tables that say in which partitions a key lies.
-KEY_BUCKETS = 16
-
 
 def _is_one_of(column: Column, values: set) -> Column:
     """Membership in a small set of values that may include null."""
@@ -259,11 +256,11 @@ class Warehouse:
 
     def _keys(self, spec: TableSpec) -> DataFrame:
         """The keys ever stored in the current content, with their partitions; made if it is missing."""
-        name = self._key_table(spec)
+        name, buckets = self._key_table(spec), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if not self.spark.catalog.tableExists(name):
             folder = f"{self.root}/{spec.name.replace('.', '/')}/keys_{uuid.uuid4().hex[:8]}"
-            (self.spark.table(self.backing(spec)).select(*spec.key, spec.partition).repartition(KEY_BUCKETS, *spec.key)
-             .write.bucketBy(KEY_BUCKETS, *spec.key).option("path", folder).saveAsTable(name))
+            (self.spark.table(self.backing(spec)).select(*spec.key, spec.partition).repartition(buckets, *spec.key)
+             .write.bucketBy(buckets, *spec.key).option("path", folder).saveAsTable(name))
         return self.spark.table(name)
 
     def _note_keys(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -272,7 +269,7 @@ class Warehouse:
         Entries are never removed: one that is out of date costs a look into a partition, no more.
         """
         self._keys(spec)
-        rows.select(*spec.key, spec.partition).repartition(KEY_BUCKETS, *spec.key).write.insertInto(self._key_table(spec))
+        rows.select(*spec.key, spec.partition).repartition(*spec.key).write.insertInto(self._key_table(spec))
 
     def _partitions_of(self, spec: TableSpec, placed: DataFrame | None, keys: DataFrame) -> set:
         """Partitions in which ``placed`` rows lie or in which rows with one of the ``keys`` may be stored."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from blockscope.catalog import read_table
-from blockscope.operators.tokens import (TRANSFER_TOPIC, extract_token_transfers, token_balances,
+from blockscope.operators.tokens import (BATCH_TOPIC, SINGLE_TOPIC, TRANSFER_TOPIC, extract_item_transfers, extract_token_transfers, token_balances,
                                          token_holder_register, top_token_holders)
 from blockscope.schemas import LOGS
 
@@ -107,3 +107,54 @@ def test_register_rows_begin_only_where_a_balance_changes(spark):
     got = {tuple(r)[1:] for r in token_holder_register(transfers).collect()}
     assert got == {(ZERO, 5, None, str(-wide)), (a, 5, 8, str(wide)), (b, 9, 11, str(wide)),
                    (a, 12, None, "2"), (b, 12, None, str(wide - 2))}
+
+
+def _items_of(topics, data):
+    """The (item, amount) pairs of one event, read byte by byte."""
+    if len(topics) != 4 or any(len(t) != 66 for t in topics):
+        return []
+    kind = topics[0].lower()
+    if kind == TRANSFER_TOPIC:
+        return [(int(topics[3], 16), 1)]
+    try:
+        raw = bytes.fromhex(data[2:])
+    except ValueError:
+        return []
+    if len(raw) % 32 or len(raw) < 64 or not data.startswith("0x"):
+        return []
+    words = [int.from_bytes(raw[i:i + 32]) for i in range(0, len(raw), 32)]
+    if kind == SINGLE_TOPIC:
+        return [tuple(words)] if len(words) == 2 else []
+    lists = []
+    for start in words[:2] if kind == BATCH_TOPIC else []:
+        length = int.from_bytes(raw[start:start + 32]) if start + 32 <= len(raw) else len(raw)
+        if start + 32 * (length + 1) > len(raw):
+            return []
+        lists.append([int.from_bytes(raw[start + 32 * i:start + 32 * (i + 1)]) for i in range(1, length + 1)])
+    return list(zip(*lists)) if lists and len(lists[0]) == len(lists[1]) else []
+
+
+def test_item_transfers_equal_a_reading_byte_by_byte(spark):
+    a, b, token = "0x" + "A" * 40, "0x" + "b" * 40, "0x" + "C" * 40
+    top = 2 ** 256 - 1
+
+    def words(*values):
+        return "0x" + "".join(f"{v:064x}" for v in values)
+
+    batches = [  # made-up event data
+        words(64, 160, 2, 7, 7, 2, top, 0), words(64, 96, 0, 0), words(64, 64, 1, 5), words(64, 160, 2, 7, 8, 1, 1, 1),
+        words(64, 160, 2, 7, 8, 3, 1, 1), words(top, 64, 1, 5), words(64, 2 ** 62, 1, 5), words(64, 64, top), words(64, 64),
+        words(64, 224, 4, 1, 2, 3, 4, 4, 5, 6, 7, 8), words(0, 0), words(65, 65, 1 << 8, 5 << 8, 0), words(64), "0x", "0x12", "", words(64, 64, 1, 5) + "0"]
+    events = [([BATCH_TOPIC, _topic(a), _topic(a), _topic(b)], data) for data in batches]
+    events += [([SINGLE_TOPIC.upper().replace("0X", "0x"), _topic(a), _topic(b), _topic(a)], d)
+               for d in (words(top, 3), words(1), words(1, 2, 3), "0x")]
+    events += [([TRANSFER_TOPIC, _topic(a), _topic(b), words(top)], "anything"), ([TRANSFER_TOPIC, _topic(a), _topic(b)], words(1)),
+               ([BATCH_TOPIC], words(64, 64, 1, 5)), ([], words(1, 2)), ([TRANSFER_TOPIC, _topic(a), _topic(b), "0x1"], "0x")]
+    rows = [(i, "t", 0, "bh", 9, token, data, topics) for i, (topics, data) in enumerate(events)]
+    got = extract_item_transfers(spark.createDataFrame(rows + rows, LOGS)).collect()
+    want = []
+    for i, (topics, data) in enumerate(events):
+        first = 1 if topics and topics[0] == TRANSFER_TOPIC else 2
+        want += [("t", i, position, 9, token, *["0x" + t[-40:].lower() for t in topics[first:first + 2]], str(item), str(n))
+                 for position, (item, n) in enumerate(_items_of(topics, data))]
+    assert sorted(map(tuple, got)) == sorted(want) and len(want) > 8
