@@ -110,6 +110,29 @@ def test_short_items_are_found_at_every_position(spark, make_documents):
     assert {(r["doc_id"], r["start"]) for r in found} == {(i, 20 + i) for i in range(6)}
 
 
+@pytest.mark.parametrize("size", [16, 40])
+def test_an_inserted_or_missing_word_hides_no_item(spark, make_documents, size):
+    draw = random.Random(size)
+    items = [sentence(draw, size).split() for _ in range(40)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    half = size // 2
+    rows = []
+    for i, words in enumerate(items):
+        changed = {0: words[:half] + ["zuzuzu"] + words[half:], 1: words[:half] + words[half + 1:],
+                   2: words[:half] + ["zuzuzu", "zazaza"] + words[half:], 3: words[:half] + words[:half]}
+        rows += [(4 * i + k, f"{sentence(draw, 9)} {' '.join(text)} {sentence(draw, 9)}") for k, text in changed.items()]
+    found = templates.find_benchmark_items(make_documents(rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"]) for r in found} == {
+        (4 * i + k, i, 9) for i in range(len(items)) for k in range(3)}
+
+
+def test_items_of_a_few_words_are_found_verbatim(spark, make_documents):
+    benchmark = spark.createDataFrame([(1, "Who wrote 3 plays?"), (2, "Paris")], "item_id long, text string")
+    rows = [(1, "so: who wrote 3 plays in Paris"), (2, "who wrote 4 plays"), (3, "Who wrote 3 plays"), (4, "wrote 3 plays")]
+    found = templates.find_benchmark_items(make_documents(rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"]) for r in found} == {(1, 1, 1), (3, 1, 0)}
+
+
 def test_values_of_several_parts_count_as_one_word(spark, make_documents):
     draw = random.Random(17)
     asked = "every week the baker sells bread for 4.50 to Anna and then pays 900 for flour at the mill"
