@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockscope.plans.tables import BLOCKS_TABLE, LOGS_TABLE, TRANSACTIONS_TABLE, Warehouse
+from blockscope.plans.tables import BLOCKS_TABLE, LOGS_TABLE, RECEIPTS_TABLE, TRANSACTIONS_TABLE, Warehouse
 
 #: Raw tables exposed to SQL as ``ethereum.<name>`` views over their files.
 RAW_CHAIN_TABLES = ("blocks", "transactions", "receipts", "logs", "contract_code", "token_metadata")
@@ -24,7 +24,7 @@ WHERE d.day >= :first_day
 def expose_raw_tables(wh: Warehouse, root: str) -> None:
     """Register the raw chain files of ``root`` as ``ethereum.*`` views, except tables loaded into ``wh``."""
     wh.create_namespaces()
-    loaded = {spec.name for spec in (BLOCKS_TABLE, TRANSACTIONS_TABLE, LOGS_TABLE) if wh.exists(spec)}
+    loaded = {spec.name for spec in (BLOCKS_TABLE, TRANSACTIONS_TABLE, RECEIPTS_TABLE, LOGS_TABLE) if wh.exists(spec)}
     for name in RAW_CHAIN_TABLES:
         if f"ethereum.{name}" not in loaded:
             wh.spark.sql(f"CREATE OR REPLACE VIEW ethereum.{name} AS "

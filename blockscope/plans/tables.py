@@ -32,8 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockscope.schemas import (BLOCK_METRICS, BLOCKS, DAILY_METRICS, LOAD_ERRORS, LOGS, NETWORK_HISTORY,
-                                PRICE_HISTORY, SHILLER_PE, TRANSACTIONS)
+from blockscope.schemas import (BLOCK_METRICS, BLOCKS, CONTRACTS, DAILY_METRICS, LOAD_ERRORS, LOGS, NETWORK_HISTORY,
+                                PRICE_HISTORY, RECEIPTS, SHILLER_PE, TOKEN_TRANSFERS, TOKENS, TRANSACTIONS)
 from blockscope.session import fresh_dir, shared_dir
 
 #: Namespaces of the published tables.
@@ -80,16 +80,23 @@ NETWORK_TABLE = TableSpec("coinmetrics.ethereum_usd_price_history", NETWORK_HIST
                           sort_by=("day",))
 SHILLER_TABLE = TableSpec("multpl.shiller_pe", SHILLER_PE, ("month",), sort_by=("month",))
 
+
+
+def _by_block(name: str, schema: T.StructType, key: tuple[str, ...], number: str = "block_number") -> TableSpec:
+    """A large chain table, stored by runs of block numbers."""
+    return TableSpec(f"ethereum.{name}", schema, key, "block_bucket",
+                     lambda wh: F.floor(F.col(number) / F.lit(wh.block_bucket)).cast("bigint"), (number,),
+                     range_layout=True)
+
+
 #: Loaded chain tables and the quarantine of rejected input lines.
-TRANSACTIONS_TABLE = TableSpec(
-    "ethereum.transactions", TRANSACTIONS, ("hash",), "block_bucket",
-    lambda wh: F.floor(F.col("block_number") / F.lit(wh.block_bucket)).cast("bigint"), ("block_number",),
-    range_layout=True)
-BLOCKS_TABLE = TableSpec(
-    "ethereum.blocks", BLOCKS, ("hash",), "block_bucket",
-    lambda wh: F.floor(F.col("number") / F.lit(wh.block_bucket)).cast("bigint"), ("number",), range_layout=True)
-LOGS_TABLE = TableSpec("ethereum.logs", LOGS, ("transaction_hash", "log_index"), sort_by=("block_number",),
-                       range_layout=True)
+TRANSACTIONS_TABLE = _by_block("transactions", TRANSACTIONS, ("hash",))
+BLOCKS_TABLE = _by_block("blocks", BLOCKS, ("hash",), "number")
+RECEIPTS_TABLE = _by_block("receipts", RECEIPTS, ("transaction_hash",))
+LOGS_TABLE = _by_block("logs", LOGS, ("transaction_hash", "log_index"))
+TOKEN_TRANSFERS_TABLE = _by_block("token_transfers", TOKEN_TRANSFERS, ("transaction_hash", "log_index"))
+CONTRACTS_TABLE = _by_block("contracts", CONTRACTS, ("address",))
+TOKENS_TABLE = TableSpec("ethereum.tokens", TOKENS, ("address",), sort_by=("address",))
 LOAD_ERRORS_TABLE = TableSpec("ethereum.load_errors", LOAD_ERRORS, ())
 
 

@@ -63,6 +63,34 @@ LOGS = T.StructType([
     T.StructField("topics", T.ArrayType(T.StringType())),
 ])
 
+TOKEN_TRANSFERS = T.StructType([
+    T.StructField("token_address", T.StringType()),
+    T.StructField("from_address", T.StringType()),
+    T.StructField("to_address", T.StringType()),
+    T.StructField("value", WEI),
+    T.StructField("value_hex", T.StringType()),
+    T.StructField("transaction_hash", T.StringType()),
+    T.StructField("log_index", T.LongType()),
+    T.StructField("block_number", T.LongType()),
+])
+
+CONTRACTS = T.StructType([
+    T.StructField("address", T.StringType()),
+    T.StructField("block_number", T.LongType()),
+    T.StructField("bytecode", T.StringType()),
+    T.StructField("is_erc20", T.BooleanType()),
+])
+
+TOKENS = T.StructType([
+    T.StructField("address", T.StringType()),
+    T.StructField("first_block", T.LongType()),
+    T.StructField("transfers", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("decimals", T.IntegerType()),
+    T.StructField("total_supply", T.StringType()),
+])
+
 CONTRACT_CODE = T.StructType([
     T.StructField("address", T.StringType()),
     T.StructField("bytecode", T.StringType()),
