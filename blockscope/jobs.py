@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blockscope.catalog import ChainSource
 from blockscope.functions.time import day_bounds, utc_date
 from blockscope.operators import approx, chain, cleaning, funds, market, metrics, rolling, tokens, trends
-from blockscope.plans import export, lake, loading, maintenance, sql
+from blockscope.plans import export, history, lake, loading, maintenance, sql
 from blockscope.session import fresh_dir
 from blockscope.sources import landing, quality, rpc
 from blockscope.sources import market as market_files
@@ -133,6 +133,12 @@ def scheduled_daily_runs(spark: SparkSession, root: str, first_ds: str = EXAMPLE
     return Warehouse(spark, location).snapshot(DAY_TABLE)
 
 
+def point_in_time_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of the day metrics with the nights on which it was current, for back-tests without hindsight."""
+    src = ChainSource(spark, root)
+    return history.extend_history(Warehouse(spark), src.transactions, src.blocks)
+
+
 def stale_published_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Days and metrics that scheduled runs published and that later arrivals have made out of date."""
     return maintenance.changed_metrics(scheduled_daily_runs(spark, root), daily_metrics(spark, root))
@@ -525,5 +531,6 @@ def analyst_sql(spark: SparkSession, root: str, text: str = sql.DAILY_VALUE_USD_
     for source in ("coinmarketcap", "coinmetrics", "multpl"):
         loading.load_market(wh, src.market_lines, source)
     sql.expose_raw_tables(wh, root)
+    sql.publish_functions(wh)
     day = _dt.datetime.fromisoformat(first_day)
     return sql.run_sql(spark, text, first_day=day, **params)

@@ -18,8 +18,8 @@ from blockscope.functions.units import exact_mean, wei_to_eth
 from blockscope.schemas import BLOCK_METRICS, DAILY_METRICS, WEI, column_names
 
 
-def block_metrics(transactions: DataFrame) -> DataFrame:
-    """Roll transactions up to one row of eight metrics per block number.
+def block_metrics(transactions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Roll transactions up to one row of eight metrics per block number, and per value of further ``keys`` if given.
 
     Rows are used as given: a repeated transaction counts once in the distinct
     counts and every time in sums and the average gas price. Catalyst plans the
@@ -27,9 +27,9 @@ def block_metrics(transactions: DataFrame) -> DataFrame:
     by (block, value), so a very large block is spread over many tasks; sums are
     combined map-side before the shuffle.
     """
-    tx = transactions.select("block_number", "hash", "nonce", "from_address", "to_address",
+    tx = transactions.select(*keys, "block_number", "hash", "nonce", "from_address", "to_address",
                              "value", "gas", "gas_price")
-    agg = tx.groupBy("block_number").agg(
+    agg = tx.groupBy(*keys, "block_number").agg(
         F.count_distinct("hash").alias("transactions_cnt"),
         F.count_distinct(F.when(F.col("nonce") == 0, F.col("from_address"))).alias("new_addresses"),
         F.count_distinct("from_address").alias("unique_senders"),
@@ -40,7 +40,7 @@ def block_metrics(transactions: DataFrame) -> DataFrame:
         F.count("gas_price").alias("_gas_price_n"),
     )
     return agg.select(
-        "block_number", "transactions_cnt", "new_addresses", "unique_senders", "unique_receivers",
+        *keys, "block_number", "transactions_cnt", "new_addresses", "unique_senders", "unique_receivers",
         F.col("value_transferred_wei").cast(WEI).alias("value_transferred_wei"),
         wei_to_eth(F.col("value_transferred_wei")).alias("value_transferred_eth"),
         "total_gas_provided",
@@ -57,8 +57,12 @@ def daily_metrics(blocks: DataFrame, metrics_by_block: DataFrame) -> DataFrame:
     b = blocks.select("number", "hash", "miner", "difficulty", "total_difficulty", "size",
                       "gas_used", "timestamp", "transaction_count")
     m = metrics_by_block.select(*column_names(BLOCK_METRICS))
-    joined = b.join(m, b["number"] == m["block_number"], "inner")
-    agg = joined.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+    return roll_up_days(b.join(m, b["number"] == m["block_number"], "inner"))
+
+
+def roll_up_days(joined: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Fourteen metrics per UTC day, and per value of further ``keys``, of headers joined to their block's metrics."""
+    agg = joined.groupBy(*keys, utc_day(F.col("timestamp")).alias("day")).agg(
         F.count_distinct("hash").alias("blocks_cnt"),
         F.count_distinct("miner").alias("unique_miners"),
         F.sum("difficulty").alias("_difficulty_sum"),
@@ -76,7 +80,7 @@ def daily_metrics(blocks: DataFrame, metrics_by_block: DataFrame) -> DataFrame:
         F.sum("total_gas_provided").alias("total_gas_provided"),
     )
     out = agg.withColumn("median_difficulty", exact_mean(F.col("_difficulty_sum"), F.col("_difficulty_n")))
-    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DAILY_METRICS.fields])
+    return out.select(*keys, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in DAILY_METRICS.fields])
 
 
 @dataclass(frozen=True)

@@ -166,7 +166,7 @@ def token_holder_register(transfers: DataFrame) -> DataFrame:
                  "limbs"))
     moved = legs.groupBy("token_address", "holder", "block_number").agg(*[
         F.sum(F.col("sign") * F.get(F.col("limbs"), i).cast("decimal(20,0)")).cast(WEI).alias(f"l{i}")
-        for i in range(LIMBS)])
+        for i in range(LIMBS)]).where(" OR ".join(f"l{i} <> 0" for i in range(LIMBS)))
     by_block = Window.partitionBy("token_address", "holder").orderBy("block_number")
     so_far = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = moved.select("token_address", "holder", "block_number",

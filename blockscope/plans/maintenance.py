@@ -133,8 +133,8 @@ def touched_days(blocks: DataFrame, new_blocks: DataFrame, new_transactions: Dat
     (old or new) of a block that received a new transaction."""
     by_header = new_blocks.select(utc_day("timestamp").alias("day"))
     new_numbers = new_transactions.select(F.col("block_number").alias("number")).distinct()
-    by_tx = (blocks.select("number", "timestamp").join(new_numbers, "number", "left_semi")
-             .select(utc_day("timestamp").alias("day")))
+    near = blocks.where(in_number_runs("number", new_numbers)).select("number", "timestamp")
+    by_tx = near.join(new_numbers, "number", "left_semi").select(utc_day("timestamp").alias("day"))
     return by_header.unionByName(by_tx).distinct()
 
 

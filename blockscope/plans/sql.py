@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from blockscope.plans.tables import BLOCKS_TABLE, LOGS_TABLE, RECEIPTS_TABLE, TRANSACTIONS_TABLE, Warehouse
+from blockscope.plans.tables import BLOCKS_TABLE, DAY_TABLE, LOGS_TABLE, RECEIPTS_TABLE, TRANSACTIONS_TABLE, Warehouse
 
 #: Raw tables exposed to SQL as ``ethereum.<name>`` views over their files.
 RAW_CHAIN_TABLES = ("blocks", "transactions", "receipts", "logs", "contract_code", "token_metadata")
@@ -31,6 +32,19 @@ def expose_raw_tables(wh: Warehouse, root: str) -> None:
                          f"SELECT * FROM parquet.`{root.rstrip('/')}/{name}.parquet`")
 
 
+def table_function(spark: SparkSession, name: str, parameters: str, schema: T.StructType, query: str) -> None:
+    """Give a query with parameters a name that the session's SQL can select from."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS TABLE ({columns}) RETURN {query}")
+
+
+def publish_functions(wh: Warehouse) -> None:
+    """Offer the day metrics of a range of dates, both included: ``SELECT * FROM day_metrics_between(first, last)``."""
+    table_function(wh.spark, "day_metrics_between", "first_date DATE, last_date DATE", DAY_TABLE.schema, f"""
+        SELECT {", ".join(DAY_TABLE.columns)} FROM {DAY_TABLE.name}
+        WHERE day >= CAST(first_date AS TIMESTAMP_NTZ) AND day < CAST(date_add(last_date, 1) AS TIMESTAMP_NTZ)""")
+
+
 def run_sql(spark: SparkSession, text: str, **params) -> DataFrame:
     """Run parameterised SQL (``:name`` markers bound from keyword arguments)."""
     return spark.sql(text, args=params or None)

@@ -37,3 +37,9 @@ def test_loaded_tables_are_not_hidden_by_raw_files(spark, sf001, tmp_path):
     jobs.load_transactions_csv(spark, sf001, location=location)
     got = jobs.analyst_sql(spark, sf001, "SELECT COUNT(*) AS n FROM ethereum.transactions", location=location)
     assert got.first()["n"] == 2 * once
+
+
+def test_day_metrics_of_a_range_have_a_name_in_sql(spark, sf0001):
+    found = jobs.analyst_sql(spark, sf0001, "SELECT * FROM day_metrics_between(DATE '2019-02-01', DATE '2019-02-10')")
+    whole = jobs.daily_metrics(spark, sf0001).where("day >= '2019-02-01' AND day < '2019-02-11'")
+    assert rows_of_spark(found) == rows_of_spark(whole) and found.schema.names == whole.schema.names
