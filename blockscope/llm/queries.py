@@ -60,10 +60,9 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_text_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the quality rules to every document, with well-rated documents as the trusted side."""
+    """Apply the quality rules to every document, with all well-rated documents as the trusted side."""
     documents = table(spark, root, "documents")
-    good = table(spark, root, "labels").where("quality = 1")
-    trusted = samples.labelled_texts(documents, good, "quality", quality_model.TRAINING_ROWS)
+    trusted = documents.join(table(spark, root, "labels").where("quality = 1"), "doc_id", "left_semi")
     return text_rules.apply_text_rules(documents, text_rules.likelihood_ratios(trusted, documents))
 
 
