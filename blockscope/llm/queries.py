@@ -59,10 +59,16 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
     return url_rules.judge_urls(table(spark, root, "pages"), (*SITE_RULES, *url_rules.SPAM_HOSTS))
 
 
+def well_rated(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with a label of good quality."""
+    # Labels grow with the corpus. Both sides are shuffled at any size, so that no task has to hold all ids.
+    return documents.join(labels.where("quality = 1").select("doc_id").hint("merge"), "doc_id", "left_semi")
+
+
 def check_text_rules(spark: SparkSession, root: str) -> DataFrame:
     """Apply the quality rules to every document, with all well-rated documents as the trusted side."""
     documents = table(spark, root, "documents")
-    trusted = documents.join(table(spark, root, "labels").where("quality = 1"), "doc_id", "left_semi")
+    trusted = well_rated(documents, table(spark, root, "labels"))
     return text_rules.apply_text_rules(documents, text_rules.likelihood_ratios(trusted, documents))
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from blockscope.llm import mixing, templates, token_files, url_rules
+from blockscope.llm import mixing, queries, templates, token_files, url_rules
 from blockscope.session import fresh_dir
 from tests.llm.conftest import sentence
 
@@ -172,3 +172,13 @@ def test_poisson_distribution_and_source_shares(spark, make_documents, odd_rows)
     many = mixing.mix_sources(make_documents([(1, "x", "en", "small")] + [(i, "x", "en", "big") for i in range(2, 1500)]),
                               spark.createDataFrame([("small", 1.0), ("big", 1.0)], "source string, weight double"))
     assert many.where("source = 'small'").count() == pytest.approx(750, abs=150)
+
+
+def test_well_rated_documents_are_joined_by_shuffling_both_sides(spark, make_documents, capsys):
+    documents = make_documents([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")])
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (4, 1), (None, 1)], "doc_id long, quality int")
+    rated = queries.well_rated(documents, labels)
+    assert [r["doc_id"] for r in rated.collect()] == [1, 1]
+    rated.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
