@@ -104,6 +104,26 @@ def test_first_seen_dedupe_emits_each_hash_once(spark):
     assert out == {"t1": Decimal(10), "t2": Decimal(1), "t3": Decimal(3)}
 
 
+def test_first_seen_dedupe_counts_a_batch_once_after_a_stop(spark):
+    """The job stops after a batch's rows are written and listed, before the stream notes the batch as done."""
+    folder, checkpoint = tempfile.mkdtemp(prefix="tx-landing-"), tempfile.mkdtemp(prefix="ckpt-")
+    _drop(spark, [_tx(f"t{i}", 1, "A", i, 1, _t(i)) for i in range(50)], TRANSACTIONS, folder, "a")
+    stream_jobs.dedupe_first_seen(spark, folder, checkpoint)
+    for file in ("0", ".0.crc"):
+        os.remove(f"{checkpoint}/commits/{file}")
+    _drop(spark, [_tx(f"t{i}", 1, "A", i, 2, _t(100)) for i in range(40, 60)], TRANSACTIONS, folder, "b")
+    rows = stream_jobs.dedupe_first_seen(spark, folder, checkpoint).collect()
+    assert sorted((r["hash"], int(r["value"])) for r in rows) == sorted((f"t{i}", 1 + (i >= 50)) for i in range(60))
+
+
+def test_first_seen_dedupe_makes_no_python_call_for_each_hash(spark):
+    folder, checkpoint = tempfile.mkdtemp(prefix="tx-landing-"), tempfile.mkdtemp(prefix="ckpt-")
+    _drop(spark, [_tx("t1", 1, "A", 0, 10, _t(1))], TRANSACTIONS, folder, "a")
+    stream_jobs.dedupe_first_seen(spark, folder, checkpoint)
+    state = spark.read.format("state-metadata").load(checkpoint).select("operatorName").distinct().collect()
+    assert [r[0] for r in state] == ["stateStoreSave"]
+
+
 def test_landed_files_upsert_by_hash(spark):
     folder = tempfile.mkdtemp(prefix="files-")
     header = "hash,nonce,block_hash,block_number,transaction_index,from_address,to_address,value,gas,gas_price,input"
