@@ -36,6 +36,10 @@ GAP_COST = 0.2
 #: Seeds with one shift and at most this many words between their starts form one run.
 RUN_GAP = 48
 
+#: Two seeds looked up as one key start at least this many words apart, so that documents with a short part of a
+#: passage don't hold both, and at most ``RUN_GAP``.
+WIDE = 30
+
 #: Words beyond a chain's outermost seeds that alignment may still add.
 MARGIN = 60
 
@@ -166,6 +170,36 @@ def _window_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(out, pa.list_(pa.struct([("word", pa.int32()), ("at", pa.int32())])))], ["doc", "base", "seeds"])
 
 
+def _wide_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each two seeds of a text that start ``WIDE`` to ``RUN_GAP`` words apart; ``missed`` if both lie outside passages.
+
+    Where a text repeats itself within ``SHORTEST`` words, the first of equal pairs stands for those that follow.
+    """
+    for batch in batches:
+        parts = [(np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),)]
+        for row, seeds in enumerate(batch.column("seeds")):
+            word, seed, missed = (seeds.values.field(c).to_numpy(zero_copy_only=False) for c in ("word", "seed", "missed"))
+            last = np.append(word[1:] != word[:-1], True)  # a missed seed is listed twice, as missed the second time
+            word, seed, missed = word[last].astype(np.int64), seed[last].view(np.uint64), missed[last]
+            start, end = np.searchsorted(word, word + WIDE), np.searchsorted(word, word + RUN_GAP, "right")
+            n = end - start
+            a = np.repeat(np.arange(len(word)), n)
+            b = np.arange(len(a)) + np.repeat(start - np.cumsum(n) + n, n)
+            gap = word[b] - word[a]
+            keys = ((seed[a] * np.uint64(0x9E3779B97F4A7C15)) ^ seed[b]) + gap.astype(np.uint64)
+            order = np.argsort(keys, kind="stable")
+            keys, at = keys[order], word[a][order]
+            kept = np.append(True, (keys[1:] != keys[:-1]) | (np.diff(at) > SHORTEST))[:len(keys)]
+            parts.append((np.full(kept.sum(), row), keys[kept].view(np.int64), at[kept], gap[order][kept],
+                          (missed[a] & missed[b])[order][kept]))
+        rows, keys, at, gap, missed = map(np.concatenate, zip(*parts))
+        taken = pa.array(rows)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys), batch.column("doc_id").take(taken), batch.column("doc").take(taken),
+             pa.array(at.astype(np.int32)), pa.array(gap.astype(np.int32)), pa.array(missed)],
+            ["pair", "doc_id", "doc", "word", "gap", "missed"])
+
+
 class BestBefore:
     """A Fenwick tree that keeps the best (score, item) over all places up to a given one."""
 
@@ -370,6 +404,26 @@ def _window_pairs(spark: SparkSession, rows: DataFrame, seeds: DataFrame, found:
         _window_seeds, "doc long, base long, seeds array<struct<word:int,at:int>>")
 
 
+def _changed_pairs(spark: SparkSession, seeds: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs by two seeds far apart and their first common occurrence, where repeated ``seeds`` lie outside ``found``."""
+    inside = ((F.col("s.doc") == F.col("p.doc")) & (F.col("s.word") >= F.col("p.start"))
+              & (F.col("s.word") + SEED_WORDS <= F.col("p.end")))
+    missed = _stored(spark, seeds.where(_place() > F.col("first")).select("doc_id", "doc", "word", "seed").alias("s")
+                     .join(found.select("doc", "start", "end").alias("p"), inside, "left_anti"), "missed")
+    wanted = _stored(spark, missed.select("seed").distinct(), "missed-seeds")
+    places = (seeds.join(wanted, "seed", "left_semi").select("doc_id", "doc", "word", "seed", F.lit(False).alias("missed"))
+              .unionByName(missed.withColumn("missed", F.lit(True))))
+    pairs = _stored(spark, places.groupBy("doc_id", "doc").agg(
+        F.sort_array(F.collect_set(F.struct("word", "seed", "missed"))).alias("seeds")).mapInArrow(
+        _wide_pairs, "pair long, doc_id long, doc long, word int, gap int, missed boolean"), "pairs")
+    at = F.col("first.word")
+    both = F.array(F.struct("word", at.alias("at")), F.struct((F.col("word") + F.col("gap")).alias("word"),
+                                                             (at + F.col("gap")).alias("at")))
+    return (_with_first(spark, pairs, "pair").where(F.col("missed") & (_place() > F.col("first")))
+            .groupBy("doc", F.col("first.doc").alias("base"))
+            .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set(both)))).alias("seeds")))
+
+
 def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Passages that occurred before: ``doc_id, start, end, first_doc_id, first_start, first_end, equal_words``.
 
@@ -382,5 +436,5 @@ def repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFrame:
     seeds = _stored(spark, _with_first(spark, rows.mapInArrow(_seeds, "seed long, doc_id long, doc long, word int"),
                                        "seed"), "seeds")
     found = _stored(spark, _aligned_pairs(rows, _pairs(seeds).where(F.size("seeds") > 1)), "passages")
-    more = _aligned_pairs(rows, _window_pairs(spark, rows, seeds, found))
+    more = _aligned_pairs(rows, _window_pairs(spark, rows, seeds, found).unionByName(_changed_pairs(spark, seeds, found)))
     return found.unionByName(more).drop("doc").distinct()

@@ -125,6 +125,21 @@ def test_whole_copies_are_found_behind_partial_ones(spark, make_documents):
     assert {(r["doc_id"], r["first_doc_id"]) for r in found} == {(i + 3, i + 2) for i in range(0, 400, 4)}
 
 
+def test_changed_copies_are_found_behind_partial_ones(spark, make_documents):
+    draw, rows = random.Random(16), []
+    vocabulary = [f"{sentence(draw, 1)}{i}" for i in range(5000)]
+    for i in range(0, 500, 5):
+        shared = draw.choices(vocabulary, k=60)
+        changed = list(shared)
+        for at in draw.sample(range(60), 6):
+            changed[at] = "other"
+        parts = shared[:38], shared[22:], shared[10:48], shared, changed
+        rows += [(i + k, " ".join(draw.choices(vocabulary, k=50) + part + draw.choices(vocabulary, k=50)))
+                 for k, part in enumerate(parts)]
+    found = {(r["doc_id"], r["first_doc_id"]) for r in passages.repeated_passages(spark, make_documents(rows)).collect()}
+    assert found <= {(i + 4, i + 3) for i in range(0, 500, 5)} and len(found) >= 90
+
+
 def test_covering_stretches_leave_out_no_word():
     draw = random.Random(14)
     for _ in range(200):
