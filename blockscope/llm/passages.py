@@ -13,6 +13,7 @@ occurrence, which always holds the full window.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockscope.llm.text_arrays import hash_pieces, split_pieces, text_slices, window_hashes
+from blockscope.llm.text_arrays import (piece_spans, split_pieces, text_slices, utf8, window_extremes, window_hashes,
+                                        word_hashes)
 from blockscope.session import fresh_dir
 
 SEED_WORDS = 4
@@ -46,26 +48,22 @@ MARGIN = 60
 
 def thinned(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places of the hashes that are the smallest of some ``SPREAD`` neighbours, or of a shorter row."""
-    if not len(hashes):
-        return np.zeros(0, np.int64)
-    sizes = np.diff(bounds)
-    end = np.repeat(bounds[1:], sizes)
-    at = np.arange(len(hashes))
-    lowest = hashes.copy()
-    for i in range(1, SPREAD):
-        inside = at[:-i] + i < end[:-i]
-        lowest[:-i] = np.where(inside, np.minimum(lowest[:-i], hashes[i:]), lowest[:-i])
-    whole = (at + SPREAD <= end) | (at == np.repeat(bounds[:-1], sizes))
-    chosen = whole & (lowest == hashes)
-    for i in range(1, SPREAD):
-        chosen[i:] |= whole[:-i] & (at[i:] < end[:-i]) & (lowest[:-i] == hashes[i:])
+    starts, ends = bounds[:-1], bounds[1:]
+    lowest = np.zeros(len(hashes) + SPREAD - 1, np.uint64)  # of the SPREAD hashes up to each place
+    lowest[SPREAD - 1:len(hashes)] = window_extremes(hashes, SPREAD, np.minimum)
+    for i in range(SPREAD - 1):  # neighbours from two rows don't count
+        across = starts + i
+        lowest[across[across < ends]] = 0
+    # A hash is the smallest of some neighbours if it equals the largest of their smallest ones.
+    chosen = hashes == window_extremes(lowest, SPREAD, np.maximum)
+    for start, end in zip(*(side[(starts < ends) & (ends - starts < SPREAD)].tolist() for side in (starts, ends))):
+        chosen[start:end] = hashes[start:end] == hashes[start:end].min()
     return np.flatnonzero(chosen)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        words = split_pieces(part.column("text"))
-        hashes, bounds = window_hashes(hash_pieces(words.vocabulary)[words.codes], words.bounds, SEED_WORDS)
+        hashes, bounds = window_hashes(*word_hashes(part.column("text")), SEED_WORDS)
         at = thinned(hashes, bounds)
         rows = np.searchsorted(bounds, at, "right") - 1
         taken = pa.array(rows)
@@ -106,16 +104,13 @@ def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows of ``SHORTEST`` words whose smallest seed is wanted; ``missed`` tells those in an uncovered stretch."""
     for part in text_slices(batches):
-        words = split_pieces(part.column("text"))
-        hashes = hash_pieces(words.vocabulary)[words.codes]
-        windows, bounds = window_hashes(hashes, words.bounds, SHORTEST)
-        seeds, seed_bounds = window_hashes(hashes, words.bounds, SEED_WORDS)
+        words = word_hashes(part.column("text"))
+        windows, bounds = window_hashes(*words, SHORTEST)
+        seeds, seed_bounds = window_hashes(*words, SEED_WORDS)
         rows = np.repeat(np.arange(part.num_rows), np.diff(bounds))
         word = np.arange(len(windows)) - bounds[rows]
         first = seed_bounds[rows] + word
-        lowest = seeds[first]
-        for i in range(1, SHORTEST - SEED_WORDS + 1):
-            lowest = np.minimum(lowest, seeds[first + i])
+        lowest = window_extremes(seeds, SHORTEST - SEED_WORDS + 1, np.minimum)[first]
         wanted = part.column("seeds").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         at = np.flatnonzero(np.isin(lowest.view(np.int64), wanted))
         missed = np.zeros(len(windows) + 1, np.int64)
@@ -170,33 +165,45 @@ def _window_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(out, pa.list_(pa.struct([("word", pa.int32()), ("at", pa.int32())])))], ["doc", "base", "seeds"])
 
 
+def _list_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about ``size`` list items, every row in exactly one slice."""
+    for batch in batches:
+        ends = np.cumsum(batch.column(column).value_lengths().to_numpy())
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _wide_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each two seeds of a text that start ``WIDE`` to ``RUN_GAP`` words apart; ``missed`` if both lie outside passages.
 
     Where a text repeats itself within ``SHORTEST`` words, the first of equal pairs stands for those that follow.
     """
-    for batch in batches:
-        parts = [(np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),)]
-        for row, seeds in enumerate(batch.column("seeds")):
-            word, seed, missed = (seeds.values.field(c).to_numpy(zero_copy_only=False) for c in ("word", "seed", "missed"))
-            last = np.append(word[1:] != word[:-1], True)  # a missed seed is listed twice, as missed the second time
-            word, seed, missed = word[last].astype(np.int64), seed[last].view(np.uint64), missed[last]
-            start, end = np.searchsorted(word, word + WIDE), np.searchsorted(word, word + RUN_GAP, "right")
-            n = end - start
-            a = np.repeat(np.arange(len(word)), n)
-            b = np.arange(len(a)) + np.repeat(start - np.cumsum(n) + n, n)
-            gap = word[b] - word[a]
-            keys = ((seed[a] * np.uint64(0x9E3779B97F4A7C15)) ^ seed[b]) + gap.astype(np.uint64)
-            order = np.argsort(keys, kind="stable")
-            keys, at = keys[order], word[a][order]
-            kept = np.append(True, (keys[1:] != keys[:-1]) | (np.diff(at) > SHORTEST))[:len(keys)]
-            parts.append((np.full(kept.sum(), row), keys[kept].view(np.int64), at[kept], gap[order][kept],
-                          (missed[a] & missed[b])[order][kept]))
-        rows, keys, at, gap, missed = map(np.concatenate, zip(*parts))
-        taken = pa.array(rows)
+    for part in _list_slices(batches, "seeds"):
+        seeds = part.column("seeds")
+        word, seed, missed = (seeds.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("word", "seed", "missed"))
+        row = np.repeat(np.arange(part.num_rows), seeds.value_lengths().to_numpy())
+        place = (row << 32) + word  # ascends, and keeps the texts apart
+        # A missed seed is listed twice, as missed the second time.
+        last = np.append(place[1:] != place[:-1], True)[:len(place)]
+        row, place, word, seed, missed = row[last], place[last], word[last], seed[last].view(np.uint64), missed[last]
+        start, end = np.searchsorted(place, place + WIDE), np.searchsorted(place, place + RUN_GAP, "right")
+        n = end - start
+        a = np.repeat(np.arange(len(place)), n)
+        b = np.arange(len(a)) + np.repeat(start - np.cumsum(n) + n, n)
+        gap = word[b] - word[a]
+        keys = ((seed[a] * np.uint64(0x9E3779B97F4A7C15)) ^ seed[b]) + gap.astype(np.uint64)
+        order = np.lexsort((keys, row[a]))
+        new = (np.diff(keys[order]) != 0) | (np.diff(place[a][order]) > SHORTEST)
+        kept = order[np.append(True, new)[:len(order)]]
+        a, b, gap = a[kept], b[kept], gap[kept]
+        taken = pa.array(row[a])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), batch.column("doc_id").take(taken), batch.column("doc").take(taken),
-             pa.array(at.astype(np.int32)), pa.array(gap.astype(np.int32)), pa.array(missed)],
+            [pa.array(keys[kept].view(np.int64)), part.column("doc_id").take(taken), part.column("doc").take(taken),
+             pa.array(word[a].astype(np.int32)), pa.array(gap.astype(np.int32)), pa.array(missed[a] & missed[b])],
             ["pair", "doc_id", "doc", "word", "gap", "missed"])
 
 
@@ -221,27 +228,37 @@ class BestBefore:
         return found
 
 
-def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """Chains of seeds at words ``x`` of one text and ``y`` of the other, as (first word, last word, shift) runs.
+def seed_runs(x: np.ndarray, y: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs (first word, last word, shift) of the seeds at words ``x`` of one text and ``y`` of the other.
 
-    ``x`` ascends. Seeds in a row with one shift ``x - y`` and small gaps form a run; runs are then chained.
+    Row i holds the seeds of one pair of texts, from ``bounds[i]`` to ``bounds[i + 1]``. Its seeds with one shift
+    ``x - y`` and small gaps form a run. Returns the runs, sorted within each row, and their own bounds.
     """
-    shift = x - y
-    order = np.lexsort((x, shift))
-    x, shift = x[order], shift[order]
-    new = np.flatnonzero(np.concatenate([[True], (shift[1:] != shift[:-1]) | (x[1:] - x[:-1] > RUN_GAP)]))
-    runs = sorted(zip(x[new].tolist(), x[np.append(new[1:], len(x)) - 1].tolist(), shift[new].tolist()))
+    if not len(x):
+        return np.zeros((0, 3), np.int64), np.zeros(len(bounds), np.int64)
+    row, shift = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), x - y
+    order = np.lexsort((x, shift, row))
+    row, x, shift = row[order], x[order], shift[order]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(shift) != 0) | (np.diff(x) > RUN_GAP)]))
+    row, runs = row[new], np.column_stack([x[new], x[np.append(new[1:], len(x)) - 1], shift[new]])
+    return runs[np.lexsort((*runs.T[::-1], row))], np.searchsorted(row, np.arange(len(bounds)))
+
+
+def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Chains of the sorted runs (first word, last word, shift) of two texts, in the same order in both."""
+    if len(runs) == 1:
+        return [runs] if runs[0][1] > runs[0][0] else []
     by_end = sorted(range(len(runs)), key=lambda i: runs[i][1])
-    ends = np.unique([end - shift for _, end, shift in runs])
+    ends = sorted({end - shift for _, end, shift in runs})
     tree, waiting = BestBefore(len(ends)), 0
     scores, previous = [], []
     for start, end, shift in runs:
         while waiting < len(by_end) and runs[by_end[waiting]][1] < start:
             i = by_end[waiting]
-            tree.add(int(np.searchsorted(ends, runs[i][1] - runs[i][2])),
+            tree.add(bisect_left(ends, runs[i][1] - runs[i][2]),
                      (scores[i] + GAP_COST * (2 * runs[i][1] - runs[i][2]), i))
             waiting += 1
-        best, before = tree.up_to(int(np.searchsorted(ends, start - shift)) - 1)
+        best, before = tree.up_to(bisect_left(ends, start - shift) - 1)
         gain = best - GAP_COST * (2 * start - shift)
         scores.append(end - start + SEED_WORDS + max(0.0, gain))
         previous.append(before if gain > 0 else -1)
@@ -260,10 +277,12 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for doc, base, seeds in zip(*(batch.column(c).to_pylist() for c in ("doc", "base")), batch.column("seeds")):
-            values = seeds.values
-            for chain in chains(values.field("word").to_numpy(), values.field("at").to_numpy()):
+        out, seeds = [], batch.column("seeds")
+        bounds = np.append(0, np.cumsum(seeds.value_lengths().to_numpy()))
+        runs, bounds = seed_runs(*(seeds.flatten().field(c).to_numpy().astype(np.int64) for c in ("word", "at")), bounds)
+        runs, bounds = list(map(tuple, runs.tolist())), bounds.tolist()
+        for doc, base, a, b in zip(*(batch.column(c).to_pylist() for c in ("doc", "base")), bounds, bounds[1:]):
+            for chain in chains(runs[a:b]):
                 out.append((doc, base, chain[0][0], chain[-1][1], chain[0][0] - chain[0][2], chain[-1][1] - chain[-1][2],
                             [v for run in chain for v in run]))
         columns = list(zip(*out)) or [[]] * 7
@@ -274,14 +293,27 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by the words that its chain asks for."""
-    for part in text_slices(batches):
-        first = np.maximum(part.column("start").to_numpy() - MARGIN, 0)
-        last = part.column("end").to_numpy() + SEED_WORDS + MARGIN
-        texts = [b" ".join((text or "").encode().split()[a:b]).decode()
-                 for text, a, b in zip(part.column("text").to_pylist(), first, last)]
-        yield pa.RecordBatch.from_arrays([part.column("chain"), part.column("later"), part.column("doc_id"),
-                                          part.column("doc"), pa.array(first.astype(np.int32)), pa.array(texts, pa.string()),
-                                          part.column("runs")], ["chain", "later", "doc_id", "doc", "first", "words", "runs"])
+    for batch in batches:
+        # The chains of one text follow each other, so that it is split once for all of them.
+        doc = batch.column("doc").to_numpy()
+        new = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[:len(doc)])
+        texts = pa.RecordBatch.from_arrays([batch.column("text").take(pa.array(new)), pa.array(new),
+                                            pa.array(np.append(new, len(doc))[1:])], ["text", "from", "to"])
+        for part in text_slices(iter([texts])):
+            begin, stop = (part.column(c).to_numpy() for c in ("from", "to"))
+            sides = batch.slice(begin[0], stop[-1] - begin[0])
+            data, bounds = utf8(part.column("text"))
+            starts = piece_spans(data, bounds)[0]
+            cuts, row = np.append(starts, len(data)), np.repeat(np.arange(part.num_rows), stop - begin)
+            head, tail = (np.searchsorted(starts, edge)[row] for edge in (bounds[:-1], bounds[1:]))
+            first = np.maximum(sides.column("start").to_numpy() - MARGIN, 0)
+            last = np.minimum(head + sides.column("end").to_numpy() + SEED_WORDS + MARGIN, tail)
+            raw = data.tobytes()
+            words = [raw[a:b] for a, b in zip(cuts[head + first].tolist(), cuts[last].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [*(sides.column(c) for c in ("chain", "later", "doc_id", "doc")), pa.array(first.astype(np.int32)),
+                 pa.array(words, pa.string()), sides.column("runs")],
+                ["chain", "later", "doc_id", "doc", "first", "words", "runs"])
 
 
 def align(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]]) -> tuple[int, int, int, int, int]:
@@ -291,15 +323,16 @@ def align(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]]) -> tup
     beyond the outermost runs as long as two of three words are equal.
     """
     def equal(start: int, end: int, shift: int) -> np.ndarray:
-        x = np.arange(start, end)
-        inside = (x >= 0) & (x < len(a)) & (x - shift >= 0) & (x - shift < len(b))
-        out = np.zeros(len(x), np.int64)
-        out[inside] = a[x[inside]] == b[x[inside] - shift]
+        out = np.zeros(max(0, end - start), np.int64)
+        x, stop = max(start, shift, 0), min(end, len(a), len(b) + shift)
+        if x < stop:
+            out[x - start:stop - start] = a[x:stop] == b[x - shift:stop - shift]
         return out
 
     def reach(hits: np.ndarray) -> int:
-        gain = np.concatenate([[0], np.cumsum(3 * hits - 2)])
-        return int(gain.argmax())
+        gain = np.cumsum(3 * hits - 2)
+        best = int(gain.argmax()) if len(gain) else 0
+        return best + 1 if len(gain) and gain[best] > 0 else 0
 
     (start, _, first), (_, end, last) = runs[0], runs[-1]
     end += SEED_WORDS
@@ -313,26 +346,26 @@ def align(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]]) -> tup
         at = turn
     matched += int(equal(at, end, last).sum())
     back = min(start, start - first)
-    left = reach(equal(start - back, start, first)[::-1])
-    right = reach(equal(end, max(end, min(len(a), len(b) + last)), last))
-    matched += int(equal(start - left, start, first).sum() + equal(end, end + right, last).sum())
+    before, after = equal(start - back, start, first)[::-1], equal(end, min(len(a), len(b) + last), last)
+    left, right = reach(before), reach(after)
+    matched += int(before[:left].sum() + after[:right].sum())
     return start - left, end + right, start - left - first, end + right - last, matched
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc", "doc_id", "start", "end", "first_doc_id", "first_start", "first_end", "equal_words"]
-    for batch in batches:
-        out = []
-        for later, earlier in zip(batch.column("later").to_pylist(), batch.column("earlier").to_pylist()):
-            codes: dict[str, int] = {}
-            a, b = (np.array([codes.setdefault(w, len(codes)) for w in side["words"].split(" ")], np.int64)
-                    for side in (later, earlier))
-            flat, x, y = later["runs"], later["first"], earlier["first"]
-            runs = [(flat[i] - x, flat[i + 1] - x, flat[i + 2] - x + y) for i in range(0, len(flat), 3)]
+    for part in text_slices(batches, "words"):
+        out, n = [], part.num_rows
+        words = split_pieces(pa.concat_arrays([part.column("words"), part.column("first_words")]))
+        at, ends = words.bounds.tolist(), np.cumsum(part.column("runs").value_lengths().to_numpy()).tolist()
+        flat = part.column("runs").flatten().to_pylist()
+        for i, (doc, doc_id, x, first_doc_id, y) in enumerate(zip(*(
+                part.column(c).to_pylist() for c in ("doc", "doc_id", "from", "first_doc_id", "first_from")))):
+            a, b = words.codes[at[i]:at[i + 1]], words.codes[at[n + i]:at[n + i + 1]]
+            runs = [(flat[j] - x, flat[j + 1] - x, flat[j + 2] - x + y) for j in range(ends[i - 1] if i else 0, ends[i], 3)]
             start, end, base_start, base_end, same = align(a, b, runs)
             if end - start >= SHORTEST and same >= SHARE * max(end - start, base_end - base_start):
-                out.append((later["doc"], later["doc_id"], start + x, end + x,
-                            earlier["doc_id"], base_start + y, base_end + y, same))
+                out.append((doc, doc_id, start + x, end + x, first_doc_id, base_start + y, base_end + y, same))
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*out)) or [[]] * 8)], names)
 
 
@@ -346,7 +379,8 @@ def _with_first(spark: SparkSession, places: DataFrame, key: str) -> DataFrame:
     firsts = places.groupBy(key).agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Read from files, first occurrences are no longer partitioned by key. Spark then shuffles both sides for
     # the join itself and can split a key that very many documents share.
-    return places.join(_stored(spark, firsts.select(key, "first"), "firsts"), key)
+    # Each key has one first occurrence, so that their hash table is small and the places needn't be sorted.
+    return places.join(_stored(spark, firsts.select(key, "first"), "firsts").hint("shuffle_hash"), key)
 
 
 def _stored(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
@@ -377,7 +411,9 @@ def _aligned_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     side = F.struct("doc_id", "doc", "first", "words", "runs")
     return (words.groupBy("chain").agg(F.max(F.when(F.col("later"), side)).alias("later"),
                                        F.max(F.when(~F.col("later"), side)).alias("earlier"))
-            .select("later", "earlier").mapInArrow(_aligned, (
+            .select("later.doc", "later.doc_id", F.col("later.first").alias("from"), "later.words", "later.runs",
+                    F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.first").alias("first_from"),
+                    F.col("earlier.words").alias("first_words")).mapInArrow(_aligned, (
                 "doc long, doc_id long, start long, end long, first_doc_id long, first_start long, first_end long, "
                 "equal_words long")))
 

@@ -72,21 +72,29 @@ class Pieces:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def piece_spans(data: np.ndarray, bounds: np.ndarray,
+                breaks: bytes = WORD_BREAKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each non-empty piece between the given bytes, and which bytes lie inside pieces."""
+    inside = ~byte_table(breaks)[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    heads = bounds[:-1][bounds[:-1] < len(data)]
+    first[heads] = inside[heads]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1, inside
+
+
 def split_pieces(column: pa.Array, breaks: bytes = WORD_BREAKS, longest: int | None = None) -> Pieces:
     """Split texts at the given bytes into non-empty pieces; ``longest`` cuts longer pieces further."""
     data, bounds = utf8(column)
     if not len(data):
         return Pieces(np.zeros(0, np.int64), pa.array([], pa.binary()), np.zeros(len(bounds), np.int64),
                       np.zeros(0, np.int64))
-    inside = ~byte_table(breaks)[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    heads = bounds[:-1][bounds[:-1] < len(data)]
-    first[heads] = inside[heads]
-    starts = np.flatnonzero(first)
+    starts, ends, inside = piece_spans(data, bounds, breaks)
     if not len(starts):
         return Pieces(np.zeros(0, np.int64), pa.array([], pa.binary()), np.zeros(len(bounds), np.int64), starts)
-    lengths = np.add.reduceat(inside, starts, dtype=np.int64)
+    lengths = ends - starts
     if longest is not None and lengths.max() > longest:
         parts = -(-lengths // longest)
         step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -128,6 +136,20 @@ def hash_pieces(vocabulary: pa.Array) -> np.ndarray:
     return mix(np.add.reduceat((data + np.uint64(1)) * powers[at], bounds[:-1]))
 
 
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts, as ``hash_pieces`` gives it, and the n + 1 word bounds of the rows."""
+    data, bounds = utf8(column)
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    starts, ends, _ = piece_spans(data, bounds)
+    powers = np.multiply.accumulate(np.full(len(data), _BASE, np.uint64))
+    # A word's sum is a difference of two running sums, shifted back to the word's own first byte.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers, out=sums[1:])
+    back = powers[len(data) - 1 - starts] * np.uint64(pow(_BASE, -len(data), 1 << 64))
+    return mix((sums[ends] - sums[starts]) * back), np.searchsorted(starts, bounds)
+
+
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``size`` consecutive pieces within a row; returns the hashes and their n + 1 row bounds.
 
@@ -136,9 +158,27 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     counts = np.maximum(np.diff(bounds) - size + 1, 0)
     if not counts.sum():
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    rolled = np.zeros(len(hashes) - size + 1, np.uint64)
-    for i in range(size):
-        rolled = rolled * np.uint64(_BASE) + hashes[i:len(hashes) - size + 1 + i]
+    # Runs of 1, 2, 4, ... pieces are put together to the wanted size.
+    rolled, done, part, span = np.zeros(len(hashes) + 1, np.uint64), 0, hashes, 1
+    while True:
+        power = np.uint64(pow(_BASE, span, 1 << 64))
+        if size & span:
+            rolled = rolled[:len(part) - done] * power + part[done:]
+            done += span
+        if done == size:
+            break
+        part = part[:-span] * power + part[span:]
+        span *= 2
     out = np.concatenate([[0], np.cumsum(counts)])
     at = np.arange(out[-1]) - np.repeat(out[:-1], counts) + np.repeat(bounds[:-1], counts)
     return mix(rolled[at]), out
+
+
+def window_extremes(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """The smallest (``np.minimum``) or largest (``np.maximum``) of every ``size`` consecutive values."""
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        values = pick(values[:-step], values[step:])
+        span += step
+    return values

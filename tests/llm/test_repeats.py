@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from blockscope.llm import line_windows, passages, similar_texts
+from blockscope.llm import line_windows, passages, similar_texts, text_arrays
 from tests.llm.conftest import sentence
 
 
@@ -171,3 +171,34 @@ def test_thinned_seeds_leave_no_gap():
         inside = at[(at >= a) & (at < b)]
         assert b == a or (len(inside) and np.diff(np.concatenate([[a - 1], inside, [b]])).max() <= passages.SPREAD)
     assert pa.array(at).null_count == 0
+
+
+def test_texts_with_many_chains_are_split_once(monkeypatch):
+    split = []
+    monkeypatch.setattr(passages, "piece_spans", lambda data, *rest: split.append(len(data)) or text_arrays.piece_spans(
+        data, *rest))
+    texts = [" ".join(f"{letter}{i}" for i in range(300)) for letter in "ab"]
+    sides = [{"chain": i, "later": True, "doc_id": i // 50, "doc": i // 50, "start": 70 + i % 50, "end": 130 + i % 50,
+              "runs": [i], "text": texts[i // 50]} for i in range(100)]
+    out = pa.Table.from_batches(passages._passages(iter(pa.Table.from_pylist(sides).to_batches()))).to_pylist()
+    assert sum(split) == sum(map(len, texts))
+    assert [r["chain"] for r in out] == list(range(100))
+    for side, row in zip(sides, out):
+        end = side["end"] + passages.SEED_WORDS + passages.MARGIN
+        assert row["first"] == side["start"] - passages.MARGIN
+        assert row["words"].split() == side["text"].split()[row["first"]:end]
+
+
+def test_hashes_of_words_and_windows_equal_their_plain_definition():
+    texts = pa.array(["", None, " a b\n\nc  d a b", "é ü\tx ", "b", " \n", "a b c d e f g"])
+    words = text_arrays.split_pieces(texts)
+    hashes, bounds = text_arrays.word_hashes(texts)
+    assert (hashes == text_arrays.hash_pieces(words.vocabulary)[words.codes]).all() and (bounds == words.bounds).all()
+    rows = [(t or "").split() for t in texts.to_pylist()]
+    for size in range(1, 8):
+        windows, ends = text_arrays.window_hashes(hashes, bounds, size)
+        plain = [tuple(row[i:i + size]) for row in rows for i in range(len(row) - size + 1)]
+        assert len(plain) == len(windows) == ends[-1]
+        assert len(set(zip(plain, windows.tolist()))) == len(set(plain)) == len(set(windows.tolist()))
+        lowest = text_arrays.window_extremes(hashes, size, np.minimum)
+        assert lowest.tolist() == [min(hashes[i:i + size]) for i in range(len(hashes) - size + 1)]
